@@ -6,3 +6,11 @@ Streaming.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# The pandas functions handed to applyInPandas / applyInPandasWithState are shipped to the
+# Python workers by value, so executors run them without neurolap installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,7 +30,7 @@ from neurolap.sources.bus import parse_payloads
 GATED_COLUMNS = ("rig_id", "seq", "session_id", "kind", "player", "payload")
 
 
-def _messages(bus: DataFrame, block: int) -> DataFrame:
+def gate_messages(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
     """Parsable messages of the three gated channels with the gate's flags (copies kept)."""
     parsed = parse_payloads(bus.filter(F.col("channel").isin("gameEvent", "eSense", "hasFinished"))).filter("parse_ok")
     session = F.col("g.sessionId")
@@ -75,7 +75,7 @@ def race_openings(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
 
     ``close_seq`` is the first end signal naming the race before the next start, or NULL.
     """
-    messages = _messages(bus, block)
+    messages = gate_messages(bus, block)
     carried = _carried_starts(messages)
     control = messages.filter(F.col("is_start") | F.col("is_end")).join(carried, ["rig_id", "block"])
     ends = control.withColumn("race", _race_of()).filter(
@@ -104,7 +104,7 @@ def gate_states(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
     race, open_session (the race open when the message arrives, after a start opens it),
     kept and kind.
     """
-    messages = _messages(bus, block)
+    messages = gate_messages(bus, block)
     carried = _carried_starts(messages)
     openings = race_openings(bus, block)
     # Closes a block may need: the race carried into it and the races opened inside it.
