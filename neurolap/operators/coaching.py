@@ -85,8 +85,10 @@ def refined_as_of(
     """Tiers of every player-race against the races up to and including its own.
 
     ``race_order``: (session_id, order_key); races are ordered by (order_key, session_id).
+    Only races with KPI rows are ranked, so ``race_rank`` counts the races scored so far.
     """
-    cuts = as_of_cut_points(kpis, race_order, races_per_bucket=races_per_bucket)
+    scored = race_order.join(kpis.select("session_id"), "session_id", "left_semi")
+    cuts = as_of_cut_points(kpis, scored, races_per_bucket=races_per_bucket)
     joined = kpis.join(cuts, "session_id")
     names = ("tzf_p50", "tzf_p75", "tzf_p90", "lfo_p25")
     return _with_tiers(joined, {n: F.col(n) for n in names}, decimals).select(

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurolap import params
-from neurolap.functions.ranking import global_rank
+from pyspark.sql.types import TimestampType
+
+from neurolap.functions.ranking import bucketed_rank
 
 STATS_COLUMNS = (
     "total_player_races",
@@ -159,12 +161,16 @@ def as_of_cut_points(
     """Quantiles of TZF and recovery over all races up to and including each race.
 
     ``race_order`` has (session_id, order_key) with a total order on (order_key, session_id).
-    Races are ranked in parallel and cut into buckets of ``races_per_bucket``. Each bucket's
+    ``order_key`` is a timestamp or epoch milliseconds. Races are ranked in parallel (in hour
+    buckets of the order key) and cut into buckets of ``races_per_bucket``. Each bucket's
     task starts from the histogram of all earlier buckets (exact, on the 2-decimal grid the
     KPIs are rounded to) and walks its own races in order, adding every player of a race
     before scoring it. Returns (session_id, race_rank, tzf_p.., lfo_p..), unrounded.
     """
-    ranked = global_rank(race_order, [F.col("order_key").asc_nulls_first(), F.col("session_id")], "race_rank")
+    key = F.col("order_key")
+    ms = F.unix_millis(key) if isinstance(race_order.schema["order_key"].dataType, TimestampType) else key
+    hour = F.coalesce(F.floor(ms / F.lit(3_600_000)), F.lit(-(2**62)))
+    ranked = bucketed_rank(race_order, [key.asc_nulls_first(), F.col("session_id")], hour, rank_col="race_rank")
     ranked = ranked.withColumn("bucket", F.floor((F.col("race_rank") - 1) / F.lit(races_per_bucket)))
     facts = kpis.select(
         "session_id",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurolap import params
-from neurolap.functions.ranking import global_rank
+from neurolap.functions.ranking import bucketed_rank, day_bucket, prefix_bucket
 
 HISTORY_TYPE = (
     "array<struct<session_id:string,race_ts:timestamp,tzf:double,tzc:double,fatigue_slope:double,lfo_seconds:double>>"
@@ -44,32 +44,52 @@ def evolution(history: Column, sample: int = params.EVOLUTION_SAMPLE) -> Column:
     )
 
 
+# Race order of a user's races: race time, race id, and the seat when one email holds two.
+def _race_order(descending: bool = False) -> list[Column]:
+    if descending:
+        return [F.col("race_ts").desc_nulls_last(), F.col("session_id").desc(), F.col("player").desc()]
+    return [F.col("race_ts").asc_nulls_first(), F.col("session_id").asc(), F.col("player").asc()]
+
+
 def last_races(races: DataFrame, n: int) -> DataFrame:
     """The last ``n`` user-races of each email in race order, with ``back`` = 1 for the latest.
 
     ``row_number() <= n`` lets Spark cut each email to n rows before the shuffle, so a
     frequent player costs no more than any other.
     """
-    w = Window.partitionBy("email").orderBy(F.col("race_ts").desc_nulls_last(), F.col("session_id").desc())
+    w = Window.partitionBy("email").orderBy(*_race_order(descending=True))
     return races.withColumn("back", F.row_number().over(w)).filter(F.col("back") <= n)
 
 
 def resolve_user_ids(emails: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(email, user_id, is_new): existing ids by exact email; new ids above the largest one.
+    """(email, user_id, is_new) for the distinct ``emails``: existing ids by exact email, and
+    new ids above the largest existing one.
 
-    New ids are the largest existing id plus the email's rank among new emails, so they are
-    distinct and stable for the same inputs.
+    A new id is the largest existing id plus the email's rank, in string order, among the
+    new emails, so ids are distinct and the same for the same inputs. Pass every email that
+    may need an id (the roster emails), so all jobs give an email the same new id.
     """
-    known = emails.join(accounts.select("email", "user_id"), "email", "left")
+    known = emails.select("email").distinct().join(accounts.select("email", "user_id"), "email", "left")
     new = known.filter(F.col("user_id").isNull()).select("email")
     base = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
-    ranked = global_rank(new, [F.col("email")], "_r").select("email", (base + F.col("_r")).alias("user_id"))
+    ranked = bucketed_rank(new, [F.col("email")], prefix_bucket(F.col("email")), rank_col="_r").select(
+        "email", (base + F.col("_r")).alias("user_id")
+    )
     existing = known.filter(F.col("user_id").isNotNull()).select("email", "user_id")
     return existing.withColumn("is_new", F.lit(False)).unionByName(ranked.withColumn("is_new", F.lit(True)))
 
 
-def user_profiles(races: DataFrame, accounts: DataFrame, history_length: int = params.HISTORY_LENGTH) -> DataFrame:
-    """Per email: races, wins, win fraction, bests, the last races oldest first, evolution."""
+def user_profiles(
+    races: DataFrame,
+    accounts: DataFrame,
+    roster_emails: DataFrame | None = None,
+    history_length: int = params.HISTORY_LENGTH,
+) -> DataFrame:
+    """Per email: races, wins, win fraction, bests, the last races oldest first, evolution.
+
+    ``roster_emails`` (column ``email``) are the emails new ids are numbered among; by
+    default the emails of ``races``.
+    """
     totals = races.groupBy("email").agg(
         F.count(F.lit(1)).alias("total_races"),
         F.count_if("is_winner").alias("total_wins"),
@@ -93,7 +113,7 @@ def user_profiles(races: DataFrame, accounts: DataFrame, history_length: int = p
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("_h"))
         .select("email", F.transform("_h", lambda e: e["race"]).cast(HISTORY_TYPE).alias("history"))
     )
-    ids = resolve_user_ids(totals.select("email"), accounts)
+    ids = resolve_user_ids(totals.select("email") if roster_emails is None else roster_emails, accounts)
     return (
         totals.join(history, "email")
         .join(ids.select("email", "user_id"), "email")
@@ -143,16 +163,17 @@ def recent_session_comparison(races: DataFrame, attention: DataFrame, sessions:
 def user_tzf_trend(races: DataFrame) -> DataFrame:
     """Per email over all its races: count, first and last TZF, and the slope on race position.
 
-    Positions come from a distributed global rank over (email, race order), so a user with a
-    very large share of races is not funnelled through one window task.
+    Positions are ranked per email in day buckets of race time, so a user with a very large
+    share of races is not funnelled through one window task.
     """
-    ranked = global_rank(
-        races.select("email", "race_ts", "session_id", "tzf_pct"),
-        [F.col("email"), F.col("race_ts").asc_nulls_first(), F.col("session_id")],
-        "_r",
+    ranked = bucketed_rank(
+        races.select("email", "race_ts", "session_id", "player", "tzf_pct"),
+        _race_order(),
+        day_bucket(F.col("race_ts")),
+        keys=["email"],
+        rank_col="_r",
     )
-    first_rank = ranked.groupBy("email").agg(F.min("_r").alias("_r0"))
-    positioned = ranked.join(first_rank, "email").withColumn("pos", (F.col("_r") - F.col("_r0")).cast("double"))
+    positioned = ranked.withColumn("pos", (F.col("_r") - 1).cast("double"))
     return positioned.groupBy("email").agg(
         F.count(F.lit(1)).alias("races"),
         F.min_by("tzf_pct", "pos").alias("first_tzf"),

@@ -135,7 +135,8 @@ def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.user_profiles(_user_races(spark, folder), read_table(spark, folder, "player_accounts"))
+    emails = results.rosters(read_table(spark, folder, "race_events")).select("email")
+    return profiles.user_profiles(_user_races(spark, folder), read_table(spark, folder, "player_accounts"), emails)
 
 
 def register_new_players(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,8 +33,9 @@ def build_serving_layer(spark: SparkSession, folder: str, root: str) -> dict[str
     refined = coaching.refined_as_of(facts, race_order.withColumnRenamed("race_ts", "order_key"))
     write_documents(race_documents(refined, facts), f"{root}/documents")
 
-    races = profiles.user_races(facts, results.rosters(events), results.race_results(events), race_order)
-    users = profiles.user_profiles(races, read_table(spark, folder, "player_accounts"))
+    seats = results.rosters(events)
+    races = profiles.user_races(facts, seats, results.race_results(events), race_order)
+    users = profiles.user_profiles(races, read_table(spark, folder, "player_accounts"), seats.select("email"))
     users.write.mode("overwrite").parquet(f"{root}/profiles")
 
     documents = spark.read.text(f"{root}/documents").select("session_id", F.col("value").alias("document"))
