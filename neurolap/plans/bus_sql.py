@@ -236,3 +236,5 @@ FROM (
            list(attention ORDER BY seq) FILTER (WHERE back <= 100) AS recent
     FROM streams GROUP BY rig_id, player
 )"""
+
+STREAM_SESSION_GATE = COLLECT_RACE_RAW

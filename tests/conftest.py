@@ -4,10 +4,12 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+os.environ.setdefault("TZ", "UTC")
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("neurolap-tests")
         .config("spark.sql.shuffle.partitions", "8")
@@ -15,11 +17,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="neurolap-tests-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    # The checkpoint folder is a static setting: a new one per test run, unless one is set.
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="neurolap-tests-", dir="/tmp"))
+    session = builder.getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
@@ -31,4 +34,4 @@ def data_dir():
 
 @pytest.fixture()
 def scratch():
-    return tempfile.mkdtemp(prefix="neurolap-run-")
+    return tempfile.mkdtemp(prefix="neurolap-run-", dir="/tmp")
