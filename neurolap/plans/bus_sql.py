@@ -238,3 +238,72 @@ FROM (
 )"""
 
 STREAM_SESSION_GATE = COLLECT_RACE_RAW
+
+# Races triggered by an end signal on the bus, and the timeline built from their gated rows.
+_STREAM_TIMELINE = f"""
+triggers AS (
+    SELECT sid AS session_id, min(recv_ms) AS first_end_ms
+    FROM gate_input WHERE channel = 'hasFinished' AND sid IS NOT NULL AND sid <> '' GROUP BY sid
+),
+triggered AS (
+    SELECT * FROM gated WHERE kept AND open_race IN (SELECT session_id FROM triggers)
+),
+timeline AS (
+    SELECT open_race AS session_id, seq, epoch_ms({_int('timeStamp')}) AS ts, {_int('timeStamp')} AS ts_ms, player,
+           CAST({_int('attention')} AS INTEGER) AS attention, CAST({_int('meditation')} AS INTEGER) AS meditation,
+           CAST({_int('poorSignalLevel')} AS INTEGER) AS poorSignalLevel,
+           coalesce({_int('poorSignalLevel')} = 0, false) AS is_signal_valid,
+           CAST(NULL AS VARCHAR) AS game_event_type,
+           {_int('eegPower.delta')} AS delta, {_int('eegPower.theta')} AS theta,
+           {_int('eegPower.lowAlpha')} AS lowAlpha, {_int('eegPower.highAlpha')} AS highAlpha,
+           {_int('eegPower.lowBeta')} AS lowBeta, {_int('eegPower.highBeta')} AS highBeta,
+           {_int('eegPower.lowGamma')} AS lowGamma, {_int('eegPower.highGamma')} AS highGamma
+    FROM triggered WHERE channel = 'eSense'
+    UNION ALL
+    SELECT open_race, seq, epoch_ms({_int('timestamp')}), {_int('timestamp')}, player, NULL, NULL, NULL, false,
+           event_type, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+    FROM triggered
+    WHERE channel = 'gameEvent' AND open_race IN (SELECT open_race FROM triggered WHERE channel = 'eSense')
+)"""
+
+
+def _stream_kpis() -> str:
+    from neurolap.plans import race_sql
+
+    return _with(_MESSAGES, _GATE, _STREAM_TIMELINE, race_sql._EVENT_STUDY, race_sql._KPIS)
+
+
+def _stream_refined() -> str:
+    from neurolap.plans import race_sql
+
+    return _stream_kpis() + f""",
+ranked_races AS (
+    SELECT session_id, row_number() OVER (ORDER BY first_end_ms, session_id) AS race_rank
+    FROM triggers WHERE session_id IN (SELECT session_id FROM kpis)
+),
+ranked_kpis AS (SELECT k.*, r.race_rank FROM kpis k JOIN ranked_races r USING (session_id)),
+cut_points AS (
+    SELECT r.race_rank,
+           {race_sql._round6('quantile_cont(k.tzf_pct, 0.5)')} AS p50,
+           {race_sql._round6('quantile_cont(k.tzf_pct, 0.75)')} AS p75,
+           {race_sql._round6('quantile_cont(k.tzf_pct, 0.9)')} AS p90,
+           {race_sql._round6('quantile_cont(k.lfo_avg_seconds, 0.25)')} AS p25
+    FROM ranked_races r JOIN ranked_kpis k ON k.race_rank <= r.race_rank
+    GROUP BY r.race_rank
+),
+tiered_input AS (SELECT k.*, c.p50, c.p75, c.p90, c.p25 FROM ranked_kpis k JOIN cut_points c USING (race_rank))
+SELECT session_id, player, race_rank, tzf_pct, lfo_avg_seconds, focus_tier, resilience_tier, coach_feedback
+FROM ({race_sql._tiers('p50', 'p75', 'p90', 'p25')})"""
+
+
+PROCESS_FINISHED_RACES = _stream_kpis() + "SELECT * FROM kpis"
+
+STREAM_GLOBAL_STATS = _stream_kpis() + """
+SELECT count(*) AS total_player_races, avg(tzf_pct) AS average_tzf, avg(lfo_avg_seconds) AS average_lfo_seconds,
+       quantile_cont(tzf_pct, 0.25) AS tzf_p25, quantile_cont(tzf_pct, 0.5) AS tzf_p50,
+       quantile_cont(tzf_pct, 0.75) AS tzf_p75, quantile_cont(tzf_pct, 0.9) AS tzf_p90,
+       quantile_cont(lfo_avg_seconds, 0.25) AS lfo_p25, quantile_cont(lfo_avg_seconds, 0.5) AS lfo_p50,
+       quantile_cont(lfo_avg_seconds, 0.75) AS lfo_p75, quantile_cont(lfo_avg_seconds, 0.9) AS lfo_p90
+FROM kpis"""
+
+STREAM_REFINED_SUMMARIES = _stream_refined()
