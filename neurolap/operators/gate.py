@@ -10,9 +10,10 @@ before it, and whether an end signal for that race came between. Both are prefix
 the gate runs as a blocked parallel scan instead of one ordered pass per rig (a busy rig
 holds a large share of all messages):
 
-1. Starts and end signals (a few per race) are reduced to one row per (rig, block of seq):
-   the block's latest start. A window over this small table carries the latest start into
-   every later block.
+1. Starts and end signals (a few per race) form a small control table, parsed from the two
+   control channels only. Its starts are reduced to one row per (rig, block of seq): the
+   block's latest start; a window over the rig's blocks (listed from (rig_id, seq) alone)
+   carries the latest start into every later block.
 2. Each end signal finds its race from the carried start and the starts before it in its
    block; the first matching end of a race is its close.
 3. Every message is shuffled once by (rig, block) and finds its race the same way; the
@@ -55,11 +56,30 @@ def gate_messages(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
     )
 
 
-def _carried_starts(messages: DataFrame) -> DataFrame:
-    """(rig_id, block, carry): the latest start before each block that holds messages."""
-    blocks = messages.groupBy("rig_id", "block").agg(F.max("start_key").alias("last_start"))
+def control_messages(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
+    """Accepted starts and end signals, one row per (rig_id, seq): a few rows per race.
+
+    Only the gameEvent and hasFinished channels are parsed. Jobs that use the gate several
+    times can checkpoint this small table and pass it to the functions below.
+    """
+    control = gate_messages(bus.filter(F.col("channel").isin("gameEvent", "hasFinished")), block)
+    return control.filter(F.col("is_start") | F.col("is_end")).dropDuplicates(["rig_id", "seq"])
+
+
+def _carried_starts(bus: DataFrame, control: DataFrame, block: int) -> DataFrame:
+    """(rig_id, block, carry): the latest start before each block of the rig's log.
+
+    The blocks come from (rig_id, seq) alone, so no payload is read for them; the starts come
+    from the small control table.
+    """
+    blocks = bus.select("rig_id", F.floor(F.col("seq") / F.lit(block)).alias("block")).distinct()
+    starts = control.filter("is_start").groupBy("rig_id", "block").agg(F.max("start_key").alias("last_start"))
     earlier = Window.partitionBy("rig_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.withColumn("carry", F.max("last_start").over(earlier)).select("rig_id", "block", "carry")
+    return (
+        blocks.join(starts, ["rig_id", "block"], "left")
+        .withColumn("carry", F.max("last_start").over(earlier))
+        .select("rig_id", "block", "carry")
+    )
 
 
 def _race_of(carry: str = "carry") -> F.Column:
@@ -70,23 +90,16 @@ def _race_of(carry: str = "carry") -> F.Column:
     return F.greatest(F.col(carry), in_block)
 
 
-def race_openings(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
-    """One row per accepted start: (rig_id, opened_seq, session_id, close_seq, close_recv_ms).
-
-    ``close_seq`` is the first end signal naming the race before the next start, or NULL.
-    """
-    messages = gate_messages(bus, block)
-    carried = _carried_starts(messages)
-    control = messages.filter(F.col("is_start") | F.col("is_end")).join(carried, ["rig_id", "block"])
-    ends = control.withColumn("race", _race_of()).filter(
+def _openings(control: DataFrame, carried: DataFrame) -> DataFrame:
+    ends = control.join(carried, ["rig_id", "block"]).withColumn("race", _race_of()).filter(
         F.col("is_end") & F.col("race").isNotNull() & (F.col("msg_session") == F.col("race.session"))
     )
     closes = ends.groupBy("rig_id", F.col("race.seq").alias("opened_seq")).agg(
         F.min(F.struct("seq", "recv_ms")).alias("close")
     )
-    starts = messages.filter("is_start").select(
+    starts = control.filter("is_start").select(
         "rig_id", F.col("seq").alias("opened_seq"), F.col("msg_session").alias("session_id")
-    ).dropDuplicates(["rig_id", "opened_seq"])
+    )
     return starts.join(closes, ["rig_id", "opened_seq"], "left").select(
         "rig_id",
         "opened_seq",
@@ -96,17 +109,28 @@ def race_openings(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
     )
 
 
-def gate_states(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
+def race_openings(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
+    """One row per accepted start: (rig_id, opened_seq, session_id, close_seq, close_recv_ms).
+
+    ``close_seq`` is the first end signal naming the race before the next start, or NULL.
+    """
+    control = control_messages(bus, block) if control is None else control
+    return _openings(control, _carried_starts(bus, control, block))
+
+
+def gate_states(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
     """Every distinct parsable gameEvent, eSense and hasFinished message with the gate's view.
 
     Columns: rig_id, seq, recv_ms, channel, payload, player, event_type, msg_session,
     sample_ms, opened_seq and race_session (latest start), close_seq and close_recv_ms of that
     race, open_session (the race open when the message arrives, after a start opens it),
-    kept and kind.
+    kept and kind. The messages are parsed and shuffled once, by (rig, block); everything
+    else is derived from the control table.
     """
+    control = control_messages(bus, block) if control is None else control
     messages = gate_messages(bus, block)
-    carried = _carried_starts(messages)
-    openings = race_openings(bus, block)
+    carried = _carried_starts(bus, control, block)
+    openings = _openings(control, carried)
     # Closes a block may need: the race carried into it and the races opened inside it.
     close_info = F.struct("close_seq", "close_recv_ms")
     inside = (
@@ -161,18 +185,18 @@ def gate_states(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
     )
 
 
-def collect_race_raw(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
+def collect_race_raw(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
     """Kept messages with their race: (rig_id, seq, session_id, kind, player, payload)."""
-    return gate_states(bus, block).filter("kept").select(
+    return gate_states(bus, block, control).filter("kept").select(
         "rig_id", "seq", F.col("open_session").alias("session_id"), "kind", "player", "payload"
     )
 
 
-def unclosed_races(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
+def unclosed_races(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
     """Openings that never got their end signal: replaced by a later start, or open at the end."""
-    openings = race_openings(bus, block)
+    openings = race_openings(bus, block, control)
     last = openings.groupBy("rig_id").agg(F.max("opened_seq").alias("_last"))
-    kept = gate_states(bus, block).filter("kept").groupBy("rig_id", "opened_seq").agg(
+    kept = gate_states(bus, block, control).filter("kept").groupBy("rig_id", "opened_seq").agg(
         F.count_if(F.col("kind") == "sample").alias("samples"), F.count_if(F.col("kind") == "event").alias("events")
     )
     return (
@@ -190,11 +214,11 @@ def unclosed_races(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
     )
 
 
-def orphan_game_events(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
+def orphan_game_events(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
     """Game events other than starts that the gate dropped, with the race open at the time."""
     not_start = F.col("event_type").isNull() | (F.col("event_type") != "raceStarted")
     return (
-        gate_states(bus, block)
+        gate_states(bus, block, control)
         .filter((F.col("channel") == "gameEvent") & not_start & ~F.col("kept"))
         .select(
             "rig_id",
@@ -207,13 +231,15 @@ def orphan_game_events(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFra
     )
 
 
-def late_samples_per_race(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
+def late_samples_per_race(
+    bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None
+) -> DataFrame:
     """Per race closure: samples after the end signal (before the next start), and how many of
     them were stamped before the end signal arrived (late rather than stray)."""
-    closures = race_openings(bus, block).filter(F.col("close_seq").isNotNull())
+    closures = race_openings(bus, block, control).filter(F.col("close_seq").isNotNull())
     seated = F.col("player").isNotNull() & (F.col("player") != 0)
     after = (
-        gate_states(bus, block)
+        gate_states(bus, block, control)
         .filter((F.col("channel") == "eSense") & seated & F.col("close_seq").isNotNull() & (F.col("seq") > F.col("close_seq")))
         .groupBy("rig_id", "opened_seq")
         .agg(

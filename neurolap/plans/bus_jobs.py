@@ -13,6 +13,13 @@ def _bus(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bus_log")
 
 
+def _gate_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The bus log and its control table (starts and end signals), checkpointed once so the
+    gate's several uses of it do not re-read and re-parse the log."""
+    bus = _bus(spark, folder)
+    return bus, gate.control_messages(bus).checkpoint(eager=True)
+
+
 def dedupe_bus_log(spark: SparkSession, folder: str) -> DataFrame:
     return bus.dedupe_bus_log(_bus(spark, folder))
 
@@ -26,19 +33,23 @@ def bus_data_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_race_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.collect_race_raw(_bus(spark, folder))
+    bus, control = _gate_inputs(spark, folder)
+    return gate.collect_race_raw(bus, control=control)
 
 
 def unclosed_races(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.unclosed_races(_bus(spark, folder))
+    bus, control = _gate_inputs(spark, folder)
+    return gate.unclosed_races(bus, control=control)
 
 
 def orphan_game_events(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.orphan_game_events(_bus(spark, folder))
+    bus, control = _gate_inputs(spark, folder)
+    return gate.orphan_game_events(bus, control=control)
 
 
 def late_samples_per_race(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.late_samples_per_race(_bus(spark, folder))
+    bus, control = _gate_inputs(spark, folder)
+    return gate.late_samples_per_race(bus, control=control)
 
 
 def rig_daily_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,16 +17,27 @@ def _kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.session_kpis(_timeline(spark, folder))
 
 
+def _kpi_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPI rows checkpointed to the session's checkpoint folder.
+
+    Jobs that use the KPIs several times (rankings, cut points, joins) read this small table
+    (one row per player and race) instead of repeating the pass over every sample.
+    """
+    return _kpis(spark, folder).checkpoint(eager=True)
+
+
 def _race_order(spark: SparkSession, folder: str) -> DataFrame:
     """(session_id, race_ts): the latest timeline instant of each race."""
     return timeline.race_end_times(_timeline(spark, folder)).withColumnRenamed("race_end_ts", "race_ts")
 
 
 def _user_races(spark: SparkSession, folder: str) -> DataFrame:
+    """User-races (one row per seat with an email and KPIs), checkpointed for reuse."""
     events = read_table(spark, folder, "race_events")
-    return profiles.user_races(
+    races = profiles.user_races(
         _kpis(spark, folder), results.rosters(events), results.race_results(events), _race_order(spark, folder)
     )
+    return races.checkpoint(eager=True)
 
 
 def build_trusted_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,12 +61,12 @@ def global_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refined_race_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    order = _race_order(spark, folder).withColumnRenamed("race_ts", "order_key")
-    return coaching.refined_as_of(_kpis(spark, folder), order)
+    order = _race_order(spark, folder).withColumnRenamed("race_ts", "order_key").checkpoint(eager=True)
+    return coaching.refined_as_of(_kpi_table(spark, folder), order)
 
 
 def refined_race_summaries_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return coaching.refined_latest(_kpis(spark, folder))
+    return coaching.refined_latest(_kpi_table(spark, folder))
 
 
 def focus_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:

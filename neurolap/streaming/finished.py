@@ -46,13 +46,23 @@ def gated_events(gated: DataFrame) -> DataFrame:
     return rows.select("session_id", "seq", *[F.col(f"p.{f.name}").alias(f.name) for f in schemas.GAME_EVENT_PAYLOAD.fields])
 
 
+ALL_OUTPUTS = frozenset({"stats", "profiles", "refined"})
+
+
 class FinishedRaces:
-    """``foreachBatch`` handler; ``root`` is a shared folder holding all of its tables."""
+    """``foreachBatch`` handler; ``root`` is a shared folder holding all of its tables.
+
+    The raw layer, trusted timeline and KPI facts are always kept; ``outputs`` chooses which
+    of the global statistics, user profiles and race documents are kept up to date too.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, accounts: DataFrame):
+    def __init__(
+        self, spark: SparkSession, root: str, accounts: DataFrame, outputs: frozenset[str] = ALL_OUTPUTS
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.accounts = accounts
+        self.outputs = frozenset(outputs)
         self.triggers = SnapshotTable(spark, f"{self.root}/triggers")
         self.processed = SnapshotTable(spark, f"{self.root}/processed")
         self.kpis = SnapshotTable(spark, f"{self.root}/kpis")
@@ -106,9 +116,12 @@ class FinishedRaces:
         new_kpis, status = self._process(fresh_ids, batch_id)
         self.processed.upsert(status, ["session_id"], batch_id)
         facts = self.kpis.upsert(new_kpis, ["session_id", "player"], batch_id)
-        self.stats.write(population.global_stats(facts), batch_id)
-        self._profiles(facts, triggers, fresh_ids, batch_id)
-        self._refined(facts, triggers, fresh_ids, batch_id)
+        if "stats" in self.outputs:
+            self.stats.write(population.global_stats(facts), batch_id)
+        if "profiles" in self.outputs:
+            self._profiles(facts, triggers, fresh_ids, batch_id)
+        if "refined" in self.outputs:
+            self._refined(facts, triggers, fresh_ids, batch_id)
 
     def _race_kpis(self, session_ids: list[str]) -> DataFrame:
         gated = self.gated_store().filter(F.col("session_id").isin(session_ids))

@@ -14,7 +14,7 @@ from neurolap.operators import kpis, population
 from neurolap.session import run_dir
 from neurolap.sources.tables import read_table, stream_table
 from neurolap.streaming import jobs
-from neurolap.streaming.finished import FinishedRaces
+from neurolap.streaming.finished import ALL_OUTPUTS, FinishedRaces
 
 
 def stream_headset_packets(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,35 +52,35 @@ def stream_gesture_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def finished_races_run(spark: SparkSession, folder: str) -> FinishedRaces:
+def finished_races_run(spark: SparkSession, folder: str, outputs: frozenset[str] = ALL_OUTPUTS) -> FinishedRaces:
     """Process every race finished on the bus stream; returns the processor and its tables."""
     root = run_dir(spark, "finished_races")
-    processor = FinishedRaces(spark, f"{root}/tables", read_table(spark, folder, "player_accounts"))
+    processor = FinishedRaces(spark, f"{root}/tables", read_table(spark, folder, "player_accounts"), outputs)
     jobs.run_to_end(jobs.finished_races(stream_table(spark, folder, "bus_log"), processor, f"{root}/ckpt"))
     return processor
 
 
 def process_finished_races(spark: SparkSession, folder: str) -> DataFrame:
     """KPI rows of every race triggered by an end signal on the bus stream."""
-    facts = finished_races_run(spark, folder).kpis.read()
+    facts = finished_races_run(spark, folder, frozenset()).kpis.read()
     return (facts if facts is not None else FinishedRaces.empty_kpis(spark)).select(*kpis.KPI_COLUMNS)
 
 
 def stream_global_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Population statistics after the last finished race of the bus stream."""
-    stats = finished_races_run(spark, folder).stats.read()
+    stats = finished_races_run(spark, folder, frozenset({"stats"})).stats.read()
     return stats if stats is not None else population.global_stats(FinishedRaces.empty_kpis(spark))
 
 
 def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """User profiles after the last finished race of the bus stream."""
-    run = finished_races_run(spark, folder)
+    run = finished_races_run(spark, folder, frozenset({"profiles"}))
     profiles = run.profiles.read()
     return profiles if profiles is not None else run.empty_profiles()
 
 
 def stream_refined_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Tiers and feedback of each finished race, ranked against the races finished before it."""
-    run = finished_races_run(spark, folder)
+    run = finished_races_run(spark, folder, frozenset({"refined"}))
     refined = run.refined.read()
     return refined if refined is not None else run.empty_refined()
