@@ -61,8 +61,9 @@ class FinishedRaces:
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.accounts = accounts
+        self.initial_accounts = accounts.select("user_id", "email", "created_at")
         self.outputs = frozenset(outputs)
+        self.accounts = SnapshotTable(spark, f"{self.root}/accounts")
         self.triggers = SnapshotTable(spark, f"{self.root}/triggers")
         self.processed = SnapshotTable(spark, f"{self.root}/processed")
         self.kpis = SnapshotTable(spark, f"{self.root}/kpis")
@@ -165,7 +166,7 @@ class FinishedRaces:
         events = self.spark.createDataFrame([], schemas.RACE_EVENTS)
         order = self.spark.createDataFrame([], "session_id string, race_ts timestamp")
         races = profiles.user_races(self.empty_kpis(self.spark), results.rosters(events), results.race_results(events), order)
-        return profiles.user_profiles(races, self.accounts)
+        return profiles.user_profiles(races, self.initial_accounts)
 
     def empty_refined(self) -> DataFrame:
         order = self.spark.createDataFrame([], "session_id string, order_key long")
@@ -181,9 +182,20 @@ class FinishedRaces:
                  "fatigue_slope", "lfo_avg_seconds")
         all_races = self.user_races.upsert(races, ["session_id", "player", "email"], batch_id)
         affected = races.select("email").distinct()
-        changed = profiles.user_profiles(all_races.join(affected, "email", "left_semi"), self.accounts)
+        accounts = self._register(affected, triggers, fresh_ids, batch_id)
+        changed = profiles.user_profiles(all_races.join(affected, "email", "left_semi"), accounts)
         self.profiles.upsert(changed, ["email"], batch_id)
 
+    def _register(self, emails: DataFrame, triggers: DataFrame, fresh_ids: list[str], batch_id: int) -> DataFrame:
+        """Account store after this batch: earlier accounts plus one per new email, created at
+        the first end signal of the batch's races, so a replayed batch writes the same rows."""
+        earlier = self.accounts.read(before=batch_id)
+        accounts = self.initial_accounts if earlier is None else earlier
+        new = profiles.resolve_user_ids(emails, accounts).filter("is_new")
+        created = triggers.filter(F.col("session_id").isin(fresh_ids)).agg(F.min("first_end_ms")).scalar()
+        self.accounts.write(accounts.unionByName(profiles.new_accounts(new, F.timestamp_millis(created))), batch_id)
+        return self.accounts.read()
+
     def _refined(self, facts: DataFrame, triggers: DataFrame, fresh_ids: list[str], batch_id: int) -> None:
         order = triggers.select("session_id", F.col("first_end_ms").alias("order_key"))
         ranked = coaching.refined_as_of(facts, order.join(facts.select("session_id").distinct(), "session_id", "left_semi"))
