@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from neurolap.operators import coaching, kpis, population, profiles, results, timeline
 from neurolap.session import run_dir
-from neurolap.sources.sinks import SnapshotTable, race_documents, write_documents, write_trusted
+from neurolap.sources.sinks import SnapshotTable, race_documents, read_documents, write_documents, write_trusted
 from neurolap.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def build_serving_layer(spark: SparkSession, folder: str, root: str) -> dict[str
     users = profiles.user_profiles(races, read_table(spark, folder, "player_accounts"), seats.select("email"))
     users.write.mode("overwrite").parquet(f"{root}/profiles")
 
-    documents = spark.read.text(f"{root}/documents").select("session_id", F.col("value").alias("document"))
+    documents = read_documents(spark, f"{root}/documents")
     return {
         "trusted": trusted,
         "kpis": facts,

@@ -205,4 +205,4 @@ class FinishedRaces:
             fresh = fresh.join(earlier.select("session_id"), "session_id", "left_anti")
         all_refined = self.refined.upsert(fresh, ["session_id", "player"], batch_id)
         docs = race_documents(all_refined.filter(F.col("session_id").isin(fresh_ids)), facts)
-        write_documents(docs, f"{self.root}/documents")
+        write_documents(docs, f"{self.root}/documents/batch={batch_id}")
