@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurolap.functions import signal_status
-from neurolap.sources.bus import dedupe_bus_log, esense_messages, parse_payloads
+from neurolap.sources.bus import esense_messages, parse_payloads
 
 
 def utc_day(ms: F.Column) -> F.Column:
@@ -15,8 +15,11 @@ def utc_day(ms: F.Column) -> F.Column:
 
 
 def rig_daily_usage(bus: DataFrame) -> DataFrame:
-    """Per rig and UTC day: messages, samples, races started, end signals, unparsable payloads."""
-    parsed = parse_payloads(dedupe_bus_log(bus))
+    """Per rig and UTC day: messages, samples, races started, end signals, unparsable payloads.
+
+    Payloads are parsed where they are read; copies are dropped on the typed columns.
+    """
+    parsed = parse_payloads(bus)
     session = F.col("g.sessionId")
     started = F.when(
         F.col("parse_ok")
@@ -26,10 +29,13 @@ def rig_daily_usage(bus: DataFrame) -> DataFrame:
         & (session != ""),
         session,
     )
-    return parsed.groupBy("rig_id", utc_day(F.col("recv_ms")).alias("day")).agg(
+    messages = parsed.select(
+        "rig_id", "seq", "recv_ms", "channel", "parse_ok", started.alias("started")
+    ).dropDuplicates(["rig_id", "seq"])
+    return messages.groupBy("rig_id", utc_day(F.col("recv_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("channel") == "eSense").alias("samples"),
-        F.count_distinct(started).alias("races_started"),
+        F.count_distinct("started").alias("races_started"),
         F.count_if(F.col("channel") == "hasFinished").alias("end_signals"),
         F.count_if(~F.col("parse_ok")).alias("unparsable"),
     )
@@ -91,7 +97,9 @@ def approx_distinct_players_daily(bus: DataFrame, lg_config_k: int = 14) -> Data
     A DataSketches HLL sketch (relative error about 1.04 / sqrt(2^lg_config_k), 0.8% by
     default) is merged map-side, so only one small sketch per day is shuffled.
     """
-    starts = parse_payloads(dedupe_bus_log(bus.filter(F.col("channel") == "gameEvent"))).filter(
+    # Copies of a message name the same emails, and a distinct count ignores repeats, so the
+    # log is not de-duplicated first.
+    starts = parse_payloads(bus.filter(F.col("channel") == "gameEvent")).filter(
         F.col("parse_ok") & (F.col("g.eventType") == "raceStarted")
     )
     emails = starts.select(utc_day(F.col("recv_ms")).alias("day"), F.explode("g.users").alias("u")).select(

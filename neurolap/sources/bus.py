@@ -37,8 +37,12 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
 
 
 def route_bus_channels(bus: DataFrame) -> DataFrame:
-    """Typed records of the six known channels, one per distinct (rig_id, seq)."""
-    parsed = parse_payloads(dedupe_bus_log(bus.filter(F.col("channel").isin(*CHANNELS))))
+    """Typed records of the six known channels, one per distinct (rig_id, seq).
+
+    Copies of a message are equal, so payloads are parsed where they are read and only the
+    typed columns (not the payload text) are shuffled to drop the copies.
+    """
+    parsed = parse_payloads(bus.filter(F.col("channel").isin(*CHANNELS)))
     esense = F.col("channel") == "eSense"
     event_ms = (
         F.when(F.col("channel").isin(*TIMESTAMPED), F.col("s.timeStamp"))
@@ -62,28 +66,46 @@ def route_bus_channels(bus: DataFrame) -> DataFrame:
         F.col("g.raceTimeSeconds").alias("race_time_seconds"),
         F.col("g.blink").alias("blink"),
         F.when(F.col("g.users").isNotNull(), F.size("g.users")).alias("roster_size"),
-    )
+    ).dropDuplicates(["rig_id", "seq"])
 
 
 def esense_messages(bus: DataFrame) -> DataFrame:
-    """Distinct parsable eSense messages with their sample fields flattened."""
-    parsed = parse_payloads(dedupe_bus_log(bus.filter(F.col("channel") == "eSense"))).filter("parse_ok")
-    return parsed.select("rig_id", "seq", "recv_ms", "payload", "s.*")
+    """Distinct parsable eSense messages with their sample fields flattened (no payload text).
+
+    Parsed before the copies are dropped, so the shuffle carries typed fields only.
+    """
+    parsed = parse_payloads(bus.filter(F.col("channel") == "eSense")).filter("parse_ok")
+    return parsed.select("rig_id", "seq", "recv_ms", "s.*").dropDuplicates(["rig_id", "seq"])
 
 
 def bus_data_quality(bus: DataFrame) -> DataFrame:
-    """Per channel: rows, distinct messages, repeats, unparsable payloads, missing ids, bad seats."""
-    messages = bus.groupBy("rig_id", "seq").agg(
-        F.first("channel").alias("channel"), F.first("payload").alias("payload"), F.count(F.lit(1)).alias("copies")
-    )
-    parsed = parse_payloads(messages)
+    """Per channel: rows, distinct messages, repeats, unparsable payloads, missing ids, bad seats.
+
+    Each row is checked where it is read; only (rig_id, seq), the channel and three flags are
+    shuffled to count copies, never the payload text.
+    """
+    parsed = parse_payloads(bus)
     session = F.col("g.sessionId")
-    missing_session = (
-        F.col("parse_ok") & F.col("channel").isin("gameEvent", "hasFinished") & (session.isNull() | (session == ""))
+    flags = parsed.select(
+        "rig_id",
+        "seq",
+        "channel",
+        F.col("parse_ok"),
+        (F.col("parse_ok") & F.col("channel").isin("gameEvent", "hasFinished") & (session.isNull() | (session == "")))
+        .alias("no_session"),
+        (F.col("parse_ok") & (F.col("channel") == "eSense") & (F.col("s.player").isNull() | (F.col("s.player") == 0)))
+        .alias("no_player"),
+    )
+    messages = flags.groupBy("rig_id", "seq").agg(
+        F.first("channel").alias("channel"),
+        F.first("parse_ok").alias("parse_ok"),
+        F.first("no_session").alias("no_session"),
+        F.first("no_player").alias("no_player"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    player = F.col("s.player")
-    bad_player = F.col("parse_ok") & (F.col("channel") == "eSense") & (player.isNull() | (player == 0))
-    return parsed.groupBy("channel").agg(
+    missing_session = F.coalesce(F.col("no_session"), F.lit(False))
+    bad_player = F.coalesce(F.col("no_player"), F.lit(False))
+    return messages.groupBy("channel").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("messages"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated"),
