@@ -230,3 +230,39 @@ def band_power_summary(timeline: DataFrame) -> DataFrame:
         *[F.avg(b).alias(f"mean_{b}") for b in BAND_NAMES],
         F.avg(ratio).alias("theta_high_beta"),
     )
+
+
+def signal_dropouts(timeline: DataFrame) -> DataFrame:
+    """Runs of consecutive samples without a perfect signal, per player and race.
+
+    Among a player's samples in (ts, seq) order, a dropout is a maximal run of samples whose
+    signal is not valid; events do not break or extend a run. Gaps and islands: a run's id
+    is the number of valid samples before it. One row per (session_id, player) with samples:
+    samples, dropouts (runs), dropout_samples, longest_dropout (samples in the longest run)
+    and longest_dropout_ms (first to last sample of the longest-lasting run; NULL if none).
+    """
+    rows = with_ts_ms(timeline).filter(F.col("player").isNotNull() & F.col("game_event_type").isNull())
+    order = Window.partitionBy(*KEY).orderBy(F.col("ts_ms").asc_nulls_last(), F.col("seq").asc())
+    runs = rows.withColumn(
+        "run_id", F.count(F.when(F.col("is_signal_valid"), F.lit(1))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    per_run = (
+        runs.filter(~F.col("is_signal_valid"))
+        .groupBy(*KEY, "run_id")
+        .agg(F.count(F.lit(1)).alias("run_samples"), (F.max("ts_ms") - F.min("ts_ms")).alias("run_ms"))
+    )
+    dropouts = per_run.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("dropouts"),
+        F.sum("run_samples").alias("dropout_samples"),
+        F.max("run_samples").cast("int").alias("longest_dropout"),
+        F.max("run_ms").alias("longest_dropout_ms"),
+    )
+    samples = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("samples"))
+    return samples.join(dropouts, list(KEY), "left").select(
+        *KEY,
+        "samples",
+        F.coalesce("dropouts", F.lit(0)).alias("dropouts"),
+        F.coalesce("dropout_samples", F.lit(0)).cast("bigint").alias("dropout_samples"),
+        F.coalesce("longest_dropout", F.lit(0)).alias("longest_dropout"),
+        "longest_dropout_ms",
+    )

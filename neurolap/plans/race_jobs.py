@@ -97,6 +97,10 @@ def focus_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.focus_streaks(_timeline(spark, folder))
 
 
+def signal_dropouts(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.signal_dropouts(_timeline(spark, folder))
+
+
 def band_power_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.band_power_summary(_timeline(spark, folder))
 

@@ -450,3 +450,24 @@ SELECT m.session_id, m.player, count(*) AS samples, max(gap) AS max_gap_ms,
        count(*) - max(d.n_distinct) AS repeated
 FROM marked m JOIN distinct_rows d USING (session_id, player)
 GROUP BY m.session_id, m.player"""
+
+SIGNAL_DROPOUTS = _with(_TIMELINE) + """,
+samples AS (
+    SELECT *, count(*) FILTER (WHERE is_signal_valid) OVER (
+                  PARTITION BY session_id, player ORDER BY ts_ms NULLS LAST, seq ROWS UNBOUNDED PRECEDING) AS run_id
+    FROM timeline WHERE player IS NOT NULL AND game_event_type IS NULL
+),
+runs AS (
+    SELECT session_id, player, run_id, count(*) AS run_samples, max(ts_ms) - min(ts_ms) AS run_ms
+    FROM samples WHERE NOT is_signal_valid GROUP BY ALL
+),
+per_player AS (
+    SELECT session_id, player, count(*) AS dropouts, sum(run_samples) AS dropout_samples,
+           max(run_samples) AS longest_dropout, max(run_ms) AS longest_dropout_ms
+    FROM runs GROUP BY ALL
+)
+SELECT s.session_id, s.player, s.samples, coalesce(p.dropouts, 0) AS dropouts,
+       CAST(coalesce(p.dropout_samples, 0) AS BIGINT) AS dropout_samples,
+       CAST(coalesce(p.longest_dropout, 0) AS INTEGER) AS longest_dropout, p.longest_dropout_ms
+FROM (SELECT session_id, player, count(*) AS samples FROM samples GROUP BY ALL) s
+LEFT JOIN per_player p USING (session_id, player)"""
