@@ -1,4 +1,4 @@
-"""Sequential reference implementations used to check the distributed operators."""
+"""Sequential brute-force versions of the distributed operators, used to check them."""
 
 import json
 
