@@ -17,6 +17,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(
+    input_bytes: int, shuffle_partition_bytes: int = 1 << 30, split_bytes: int = 256 << 20, cores: int = 8
+) -> dict[str, str]:
+    """Settings sized for ``input_bytes`` of input.
+
+    Shuffle partitions of about ``shuffle_partition_bytes`` (at least two per core), so a
+    partition fits an executor's memory with room to sort; scan splits of ``split_bytes``;
+    AQE's advisory size and skew threshold to match. AQE coalesces partitions that turn out
+    small, and the largest shuffles (the timeline on (session_id, player), the gate on
+    (rig, block)) carry less than the input, since only the columns a job reads are shuffled.
+    For 100 TB this gives about 93,000 shuffle partitions.
+    """
+    shuffle_partitions = max(2 * cores, -(-input_bytes // shuffle_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(shuffle_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "neurolap", **conf: str) -> SparkSession:
     """Create or get a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
