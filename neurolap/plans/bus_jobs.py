@@ -21,60 +21,74 @@ def _gate_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def dedupe_bus_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The bus log with every message once."""
     return bus.dedupe_bus_log(_bus(spark, folder))
 
 
 def route_bus_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of the six known bus channels, with a flag for unparsable payloads."""
     return bus.route_bus_channels(_bus(spark, folder))
 
 
 def bus_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: copies, unparsable payloads, missing race ids and bad seats."""
     return bus.bus_data_quality(_bus(spark, folder))
 
 
 def collect_race_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages kept by the race gate, with their race: the raw layer's rows."""
     bus, control = _gate_inputs(spark, folder)
     return gate.collect_race_raw(bus, control=control)
 
 
 def unclosed_races(spark: SparkSession, folder: str) -> DataFrame:
+    """Races opened on the bus that never got their end signal."""
     bus, control = _gate_inputs(spark, folder)
     return gate.unclosed_races(bus, control=control)
 
 
 def orphan_game_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Game events the gate dropped because they named a race other than the open one."""
     bus, control = _gate_inputs(spark, folder)
     return gate.orphan_game_events(bus, control=control)
 
 
 def late_samples_per_race(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples that reached the bus after their race's end signal, per race closure."""
     bus, control = _gate_inputs(spark, folder)
     return gate.late_samples_per_race(bus, control=control)
 
 
 def rig_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, samples, races and end signals per installation and UTC day."""
     return bus_metrics.rig_daily_usage(_bus(spark, folder))
 
 
 def signal_quality_by_rig(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of perfect, poor, absent and unknown signal per installation."""
     return bus_metrics.signal_quality_by_rig(_bus(spark, folder))
 
 
 def clock_lag_by_rig(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay between headset time and bus arrival per installation."""
     return bus_metrics.clock_lag_by_rig(_bus(spark, folder))
 
 
 def attention_percentiles_by_rig(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile of attention per installation."""
     return bus_metrics.attention_percentiles_by_rig(_bus(spark, folder))
 
 
 def approx_attention_quantiles_by_rig(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched attention quartiles per installation."""
     return bus_metrics.approx_attention_quantiles_by_rig(_bus(spark, folder))
 
 
 def approx_distinct_players_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched count of distinct users starting races per UTC day."""
     return bus_metrics.approx_distinct_players_daily(_bus(spark, folder))
 
 
 def approx_top_rigs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest installations by (sketched) message count."""
     return bus_metrics.approx_top_rigs(_bus(spark, folder))

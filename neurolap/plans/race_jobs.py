@@ -41,71 +41,88 @@ def _user_races(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_trusted_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples and game events of every race that has samples, one time-ordered timeline."""
     return _timeline(spark, folder)
 
 
 def session_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten focus, calm, consistency, fatigue and recovery indicators of every player-race."""
     return _kpis(spark, folder)
 
 
 def event_focus_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attention and meditation in the five seconds before and after each game event."""
     return kpis.event_focus_changes(_timeline(spark, folder))
 
 
 def collision_recovery_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from each focus-lowering collision to the next focused sample."""
     return kpis.collision_recovery_times(_timeline(spark, folder))
 
 
 def global_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Population count, means and interpolated quartiles of the indicators."""
     return population.global_stats(_kpis(spark, folder))
 
 
 def refined_race_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Focus and resilience tiers of each player-race against the races up to it, with feedback."""
     order = _race_order(spark, folder).withColumnRenamed("race_ts", "order_key").checkpoint(eager=True)
     return coaching.refined_as_of(_kpi_table(spark, folder), order)
 
 
 def refined_race_summaries_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Focus and resilience tiers of each player-race against all races, with feedback."""
     return coaching.refined_latest(_kpi_table(spark, folder))
 
 
 def focus_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Player-races per focus and resilience tier."""
     return coaching.focus_tier_distribution(refined_race_summaries(spark, folder))
 
 
 def approx_tzf_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched population quartiles of the focus-zone share."""
     return population.approx_tzf_percentiles(_kpis(spark, folder))
 
 
 def preview_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten timeline rows of every race, for inspection."""
     return timeline.preview_timeline(_timeline(spark, folder))
 
 
 def attention_by_player(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attention and count of valid readings per race and player."""
     return timeline.attention_by_player(_timeline(spark, folder))
 
 
 def attention_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sample's attention labelled with its UTC hour and minute."""
     return timeline.attention_history(_timeline(spark, folder))
 
 
 def race_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per race: time span, players, sample and event counts."""
     return timeline.race_overview(_timeline(spark, folder))
 
 
 def focus_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of consecutive focused samples per player and race."""
     return kpis.focus_streaks(_timeline(spark, folder))
 
 
 def signal_dropouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive samples without a perfect signal per player and race."""
     return kpis.signal_dropouts(_timeline(spark, folder))
 
 
 def band_power_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each EEG band over perfect-signal samples per player and race."""
     return kpis.band_power_summary(_timeline(spark, folder))
 
 
 def population_event_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attention and meditation change around each game event type, over all races."""
     changes = kpis.event_focus_changes(_timeline(spark, folder))
     return changes.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("events"),
@@ -115,6 +132,7 @@ def population_event_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_race_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Races, player-races, mean focus-zone share and signal validity per UTC day."""
     rows = _kpis(spark, folder).join(_race_order(spark, folder), "session_id")
     day = F.date_from_unix_date(F.floor(F.unix_millis("race_ts") / 86400000).cast("int"))
     return rows.groupBy(day.alias("day")).agg(
@@ -126,6 +144,7 @@ def daily_race_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bot_vs_human_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator means of simulated (bot) players against human players."""
     samples = read_table(spark, folder, "eeg_samples")
     bots = samples.groupBy("session_id", "player").agg(
         F.max(F.coalesce(F.col("source") == "bot", F.lit(False))).alias("is_bot")
@@ -142,36 +161,44 @@ def bot_vs_human_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish time of every seat and the winner of every race."""
     return results.race_results(read_table(spark, folder, "race_events"))
 
 
 def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Races and wins between every pair of users who raced each other."""
     return results.head_to_head_records(read_table(spark, folder, "race_events"))
 
 
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-term profile of each user: races, wins, bests, last ten races, evolution."""
     emails = results.rosters(read_table(spark, folder, "race_events")).select("email")
     return profiles.user_profiles(_user_races(spark, folder), read_table(spark, folder, "player_accounts"), emails)
 
 
 def register_new_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster emails without an account, with the first race naming them and a new id."""
     events = read_table(spark, folder, "race_events")
     return profiles.register_new_players(results.rosters(events), read_table(spark, folder, "player_accounts"))
 
 
 def recent_session_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's last seven races, numbered from the oldest, with focus share and attention."""
     return profiles.recent_session_comparison(
         _user_races(spark, folder), timeline.attention_by_player(_timeline(spark, folder))
     )
 
 
 def user_tzf_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's focus-zone share over all races: first, last and least-squares trend."""
     return profiles.user_tzf_trend(_user_races(spark, folder))
 
 
 def user_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Races, wins and mean focus-zone share of each user per calendar week."""
     return profiles.user_weekly_activity(_user_races(spark, folder))
 
 
 def leaderboard_best_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred users with the best personal race times."""
     return profiles.leaderboard_best_times(user_profiles(spark, folder))
