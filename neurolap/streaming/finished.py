@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from neurolap import schemas
 from neurolap.operators import coaching, kpis, population, profiles, results, timeline
 from neurolap.sources.sinks import (
+    BatchTable,
     SnapshotTable,
     race_documents,
     read_trusted,
@@ -63,14 +64,16 @@ class FinishedRaces:
         self.root = root.rstrip("/")
         self.initial_accounts = accounts.select("user_id", "email", "created_at")
         self.outputs = frozenset(outputs)
-        self.accounts = SnapshotTable(spark, f"{self.root}/accounts")
-        self.triggers = SnapshotTable(spark, f"{self.root}/triggers")
-        self.processed = SnapshotTable(spark, f"{self.root}/processed")
-        self.kpis = SnapshotTable(spark, f"{self.root}/kpis")
+        # Facts are appended per batch (a race is processed once); profiles are replaced per
+        # email, so they are read as the newest row per email; the statistics are one record.
+        self.new_accounts = BatchTable(spark, f"{self.root}/accounts")
+        self.trigger_log = BatchTable(spark, f"{self.root}/triggers")
+        self.processed = BatchTable(spark, f"{self.root}/processed")
+        self.kpis = BatchTable(spark, f"{self.root}/kpis")
         self.stats = SnapshotTable(spark, f"{self.root}/global_stats")
-        self.user_races = SnapshotTable(spark, f"{self.root}/user_races")
-        self.profiles = SnapshotTable(spark, f"{self.root}/profiles")
-        self.refined = SnapshotTable(spark, f"{self.root}/refined")
+        self.user_races = BatchTable(spark, f"{self.root}/user_races")
+        self.profile_log = BatchTable(spark, f"{self.root}/profiles")
+        self.refined = BatchTable(spark, f"{self.root}/refined")
 
     # -- stores -------------------------------------------------------------------------------
     def gated_store(self) -> DataFrame:
@@ -78,6 +81,20 @@ class FinishedRaces:
             "rig_id long, seq long, recv_ms long, session_id string, kind string, player int, payload string, batch long"
         ).parquet(f"{self.root}/gated")
 
+    def triggers(self, before: int | None = None) -> DataFrame | None:
+        """(session_id, first_end_ms): each triggered race with its first end signal."""
+        log = self.trigger_log.read(before)
+        return None if log is None else log.groupBy("session_id").agg(F.min("first_end_ms").alias("first_end_ms"))
+
+    def accounts(self, before: int | None = None) -> DataFrame:
+        """The account store: the initial accounts plus those created by earlier batches."""
+        created = self.new_accounts.read(before)
+        return self.initial_accounts if created is None else self.initial_accounts.unionByName(created)
+
+    def profiles(self) -> DataFrame | None:
+        """Current profiles: the newest record of every email."""
+        return self.profile_log.latest(["email"])
+
     def _race_order(self, triggers: DataFrame) -> DataFrame:
         return triggers.select("session_id", F.timestamp_millis("first_end_ms").alias("race_ts"))
 
@@ -99,11 +116,8 @@ class FinishedRaces:
         new_triggers = batch.filter(F.col("kind") == "trigger").groupBy("session_id").agg(
             F.min("recv_ms").alias("first_end_ms")
         )
-        old_triggers = self.triggers.read(before=batch_id)
-        merged = new_triggers if old_triggers is None else old_triggers.unionByName(new_triggers)
-        merged = merged.groupBy("session_id").agg(F.min("first_end_ms").alias("first_end_ms"))
-        self.triggers.write(merged, batch_id)
-        triggers = self.triggers.read()
+        self.trigger_log.write(new_triggers, batch_id)
+        triggers = self.triggers()
 
         done = self.processed.read(before=batch_id)
         fresh = new_triggers.select("session_id")
@@ -115,8 +129,9 @@ class FinishedRaces:
             return
 
         new_kpis, status = self._process(fresh_ids, batch_id)
-        self.processed.upsert(status, ["session_id"], batch_id)
-        facts = self.kpis.upsert(new_kpis, ["session_id", "player"], batch_id)
+        self.processed.write(status, batch_id)
+        self.kpis.write(new_kpis, batch_id)
+        facts = self.kpis.read()
         if "stats" in self.outputs:
             self.stats.write(population.global_stats(facts), batch_id)
         if "profiles" in self.outputs:
@@ -180,21 +195,21 @@ class FinishedRaces:
             fresh_facts, results.rosters(events), results.race_results(events), self._race_order(triggers)
         ).select("session_id", "player", "email", "race_ts", "race_time_seconds", "is_winner", "tzf_pct", "tzc_pct",
                  "fatigue_slope", "lfo_avg_seconds")
-        all_races = self.user_races.upsert(races, ["session_id", "player", "email"], batch_id)
+        self.user_races.write(races, batch_id)
+        all_races = self.user_races.read()
         affected = races.select("email").distinct()
         accounts = self._register(affected, triggers, fresh_ids, batch_id)
         changed = profiles.user_profiles(all_races.join(affected, "email", "left_semi"), accounts)
-        self.profiles.upsert(changed, ["email"], batch_id)
+        self.profile_log.write(changed, batch_id)
 
     def _register(self, emails: DataFrame, triggers: DataFrame, fresh_ids: list[str], batch_id: int) -> DataFrame:
         """Account store after this batch: earlier accounts plus one per new email, created at
         the first end signal of the batch's races, so a replayed batch writes the same rows."""
-        earlier = self.accounts.read(before=batch_id)
-        accounts = self.initial_accounts if earlier is None else earlier
+        accounts = self.accounts(before=batch_id)
         new = profiles.resolve_user_ids(emails, accounts).filter("is_new")
         created = triggers.filter(F.col("session_id").isin(fresh_ids)).agg(F.min("first_end_ms")).scalar()
-        self.accounts.write(accounts.unionByName(profiles.new_accounts(new, F.timestamp_millis(created))), batch_id)
-        return self.accounts.read()
+        self.new_accounts.write(profiles.new_accounts(new, F.timestamp_millis(created)), batch_id)
+        return self.accounts()
 
     def _refined(self, facts: DataFrame, triggers: DataFrame, fresh_ids: list[str], batch_id: int) -> None:
         order = triggers.select("session_id", F.col("first_end_ms").alias("order_key"))
@@ -203,6 +218,6 @@ class FinishedRaces:
         earlier = self.refined.read(before=batch_id)
         if earlier is not None:
             fresh = fresh.join(earlier.select("session_id"), "session_id", "left_anti")
-        all_refined = self.refined.upsert(fresh, ["session_id", "player"], batch_id)
-        docs = race_documents(all_refined.filter(F.col("session_id").isin(fresh_ids)), facts)
+        self.refined.write(fresh, batch_id)
+        docs = race_documents(self.refined.read().filter(F.col("session_id").isin(fresh_ids)), facts)
         write_documents(docs, f"{self.root}/documents/batch={batch_id}")

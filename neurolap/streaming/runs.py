@@ -75,7 +75,7 @@ def stream_global_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """User profiles after the last finished race of the bus stream."""
     run = finished_races_run(spark, folder, frozenset({"profiles"}))
-    profiles = run.profiles.read()
+    profiles = run.profiles()
     return profiles if profiles is not None else run.empty_profiles()
 
 

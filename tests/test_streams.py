@@ -95,10 +95,11 @@ def test_streamed_profiles_keep_ids_distinct(spark, small, scratch):
     processor = FinishedRaces(spark, f"{scratch}/tables", accounts, frozenset({"profiles"}))
     ckpt = f"{scratch}/ckpt"
     _run_in_two_halves(spark, small, scratch, "bus_log", "seq", lambda s: jobs.finished_races(s, processor, ckpt))
-    rows = processor.profiles.read().select("email", "user_id").collect()
+    rows = processor.profiles().select("email", "user_id").collect()
     assert rows
     assert len({r.user_id for r in rows}) == len(rows)
     known = {r.email: r.user_id for r in accounts.collect()}
     assert all(known.get(r.email, r.user_id) == r.user_id for r in rows)
-    created = processor.accounts.read()
-    assert created.count() == created.select("email").distinct().count()
+    store = processor.accounts()
+    assert store.count() == store.select("email").distinct().count()
+    assert store.count() == store.select("user_id").distinct().count()
