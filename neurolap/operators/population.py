@@ -11,9 +11,9 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from neurolap import params
-from pyspark.sql.types import TimestampType
 
 from neurolap.functions.ranking import bucketed_rank
 
@@ -55,6 +55,56 @@ def global_stats(kpis: DataFrame, quantiles: tuple[float, ...] = params.QUANTILE
     )
 
 
+def value_histogram(kpis: DataFrame) -> DataFrame:
+    """(kind, cents, n): how many player-races have each focus-zone share (kind 0) and each
+    recovery time (kind 1), in hundredths. Both are rounded to 2 decimals, so the table is
+    bounded by the value grid, not by the number of races."""
+    values = kpis.select(F.lit(_TZF).alias("kind"), F.rint(F.col("tzf_pct") * 100).cast("long").alias("cents")).unionByName(
+        kpis.select(F.lit(_LFO).alias("kind"), F.rint(F.col("lfo_avg_seconds") * 100).cast("long").alias("cents"))
+    )
+    return values.filter(F.col("cents").isNotNull()).groupBy("kind", "cents").agg(F.count(F.lit(1)).alias("n"))
+
+
+def merge_histograms(*hists: DataFrame) -> DataFrame:
+    """Sum of value histograms."""
+    merged = hists[0]
+    for h in hists[1:]:
+        merged = merged.unionByName(h)
+    return merged.groupBy("kind", "cents").agg(F.sum("n").cast("long").alias("n"))
+
+
+def stats_from_histogram(hist: DataFrame, quantiles: tuple[float, ...] = params.QUANTILES) -> DataFrame:
+    """The global statistics row from a value histogram; equal to ``global_stats`` on the
+    KPI rows it counts. Quantiles interpolate linearly at position q * (n - 1)."""
+    total = Window.partitionBy("kind")
+    upto = total.orderBy("cents").rowsBetween(Window.unboundedPreceding, 0)
+    h = hist.withColumn("cum", F.sum("n").over(upto)).withColumn("total", F.sum("n").over(total))
+
+    def quantile(kind: int, q: float) -> Column:
+        pos = F.lit(q) * (F.col("total") - 1)
+        lo = F.floor(pos)
+        mine = F.col("kind") == kind
+        low = F.min(F.when(mine & (F.col("cum") > lo), F.col("cents")))
+        high = F.min(F.when(mine & (F.col("cum") > lo + 1), F.col("cents")))
+        frac = F.max(F.when(mine, pos - lo))
+        low_v, high_v = low / 100.0, F.coalesce(high, low) / 100.0
+        return F.when(frac == 0, low_v).otherwise(low_v + (high_v - low_v) * frac)
+
+    def tally(kind: int) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")))
+
+    def mean(kind: int) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("n") * F.col("cents"))) / 100.0 / tally(kind)
+
+    return h.agg(
+        F.coalesce(tally(_TZF), F.lit(0)).cast("long").alias("total_player_races"),
+        mean(_TZF).alias("average_tzf"),
+        mean(_LFO).alias("average_lfo_seconds"),
+        *[quantile(_TZF, q).alias(f"tzf_{_label(q)}") for q in quantiles],
+        *[quantile(_LFO, q).alias(f"lfo_{_label(q)}") for q in quantiles],
+    )
+
+
 def approx_tzf_percentiles(
     kpis: DataFrame, quantiles: tuple[float, ...] = params.QUANTILES, accuracy: int = 10000
 ) -> DataFrame:

@@ -71,6 +71,7 @@ class FinishedRaces:
         self.processed = BatchTable(spark, f"{self.root}/processed")
         self.kpis = BatchTable(spark, f"{self.root}/kpis")
         self.stats = SnapshotTable(spark, f"{self.root}/global_stats")
+        self.histogram = SnapshotTable(spark, f"{self.root}/value_histogram")
         self.user_races = BatchTable(spark, f"{self.root}/user_races")
         self.profile_log = BatchTable(spark, f"{self.root}/profiles")
         self.refined = BatchTable(spark, f"{self.root}/refined")
@@ -133,7 +134,7 @@ class FinishedRaces:
         self.kpis.write(new_kpis, batch_id)
         facts = self.kpis.read()
         if "stats" in self.outputs:
-            self.stats.write(population.global_stats(facts), batch_id)
+            self._stats(new_kpis, batch_id)
         if "profiles" in self.outputs:
             self._profiles(facts, triggers, fresh_ids, batch_id)
         if "refined" in self.outputs:
@@ -202,6 +203,14 @@ class FinishedRaces:
         changed = profiles.user_profiles(all_races.join(affected, "email", "left_semi"), accounts)
         self.profile_log.write(changed, batch_id)
 
+    def _stats(self, new_kpis: DataFrame, batch_id: int) -> None:
+        """Global statistics from the cumulative value histogram: the histogram before this
+        batch plus this batch's races, so the cost follows the value grid, not the races."""
+        earlier = self.histogram.read(before=batch_id)
+        fresh = population.value_histogram(new_kpis)
+        self.histogram.write(fresh if earlier is None else population.merge_histograms(earlier, fresh), batch_id)
+        self.stats.write(population.stats_from_histogram(self.histogram.read()), batch_id)
+
     def _register(self, emails: DataFrame, triggers: DataFrame, fresh_ids: list[str], batch_id: int) -> DataFrame:
         """Account store after this batch: earlier accounts plus one per new email, created at
         the first end signal of the batch's races, so a replayed batch writes the same rows."""

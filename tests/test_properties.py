@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from neurolap.operators import population
 from neurolap.operators.kpis import session_kpis
 from neurolap.operators.timeline import trusted_timeline
 from neurolap.plans import race_jobs
@@ -47,3 +48,14 @@ def test_same_answer_for_other_partitions_and_row_order(spark, folder):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert got == expected
+
+
+def test_statistics_from_histogram_equal_direct_statistics(spark, data_dir):
+    for name in ("sf0.001", "sf0.01"):
+        kpis = race_jobs.session_kpis(spark, os.path.join(data_dir, name))
+        direct = normalized(population.global_stats(kpis).collect())
+        merged = population.merge_histograms(
+            population.value_histogram(kpis.filter(F.col("player") == 1)),
+            population.value_histogram(kpis.filter(F.col("player") != 1)),
+        )
+        assert normalized(population.stats_from_histogram(merged).collect()) == direct, name
