@@ -6,7 +6,7 @@ has always done; the other files of the race load normally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from neurolap.functions import is_json_object
@@ -55,3 +55,22 @@ def rejected_raw_files(lines: DataFrame) -> DataFrame:
     """(path, session_id, kind, first_bad_line) of every rejected file."""
     checked = _with_file_checks(lines).filter(F.col("first_bad_line").isNotNull())
     return checked.groupBy("path", "session_id", "kind").agg(F.min("first_bad_line").alias("first_bad_line"))
+
+
+def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a raw layer written by ``sinks.write_raw_layer``, as (path, line_no, line).
+
+    Each file is read whole (a race's file per player holds one line per sample, so it is
+    small) and split into numbered lines. ``path`` is ``<race>/<file>.jsonl``, with a
+    ``batch=<id>/`` prefix for the per-batch folders of a stream, so ``parse_raw_files``
+    reads it like any other raw file.
+    """
+    files = spark.read.option("wholetext", "true").text(path)
+    prefix = F.concat(F.lit("batch="), F.col("batch").cast("string"), F.lit("/")) if "batch" in files.columns else F.lit("")
+    named = files.select(
+        F.concat(prefix, F.col("session_id"), F.lit("/"), F.col("file"), F.lit(".jsonl")).alias("path"),
+        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
+    )
+    return named.filter(F.col("line") != "").select(
+        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
