@@ -98,7 +98,10 @@ def _openings(control: DataFrame, carried: DataFrame) -> DataFrame:
         F.min(F.struct("seq", "recv_ms")).alias("close")
     )
     starts = control.filter("is_start").select(
-        "rig_id", F.col("seq").alias("opened_seq"), F.col("msg_session").alias("session_id")
+        "rig_id",
+        F.col("seq").alias("opened_seq"),
+        F.col("msg_session").alias("session_id"),
+        F.col("recv_ms").alias("opened_recv_ms"),
     )
     return starts.join(closes, ["rig_id", "opened_seq"], "left").select(
         "rig_id",
@@ -106,11 +109,13 @@ def _openings(control: DataFrame, carried: DataFrame) -> DataFrame:
         "session_id",
         F.col("close.seq").alias("close_seq"),
         F.col("close.recv_ms").alias("close_recv_ms"),
+        "opened_recv_ms",
     )
 
 
 def race_openings(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
-    """One row per accepted start: (rig_id, opened_seq, session_id, close_seq, close_recv_ms).
+    """One row per accepted start: (rig_id, opened_seq, session_id, close_seq, close_recv_ms,
+    opened_recv_ms).
 
     ``close_seq`` is the first end signal naming the race before the next start, or NULL.
     """
@@ -254,3 +259,24 @@ def late_samples_per_race(
         F.coalesce("late_samples", F.lit(0)).alias("late_samples"),
         F.coalesce("dropped_samples", F.lit(0)).alias("dropped_samples"),
     )
+
+
+def rig_race_throughput(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
+    """Per rig and UTC hour of the start: races opened, closed by their end signal, replaced by a
+    later start, still open when the log ends, and the mean seconds from start to end signal
+    of the closed ones. Built on the openings table (a few rows per race)."""
+    openings = race_openings(bus, block, control)
+    last = openings.groupBy("rig_id").agg(F.max("opened_seq").alias("_last"))
+    closed = F.col("close_seq").isNotNull()
+    hour = F.timestamp_millis(F.floor(F.col("opened_recv_ms") / F.lit(3_600_000)) * F.lit(3_600_000))
+    return (
+        openings.join(last, "rig_id")
+        .groupBy("rig_id", hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("races_opened"),
+            F.count_if(closed).alias("races_closed"),
+            F.count_if(~closed & (F.col("opened_seq") < F.col("_last"))).alias("races_replaced"),
+            F.count_if(~closed & (F.col("opened_seq") == F.col("_last"))).alias("races_open_at_end"),
+            F.avg(F.when(closed, (F.col("close_recv_ms") - F.col("opened_recv_ms")) / 1000.0)).alias("mean_race_seconds"),
+        )
+    )

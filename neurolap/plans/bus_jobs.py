@@ -59,6 +59,12 @@ def late_samples_per_race(spark: SparkSession, folder: str) -> DataFrame:
     return gate.late_samples_per_race(bus, control=control)
 
 
+def rig_race_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Races opened, closed, replaced and left open per installation and UTC hour."""
+    bus, control = _gate_inputs(spark, folder)
+    return gate.rig_race_throughput(bus, control=control)
+
+
 def rig_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, samples, races and end signals per installation and UTC day."""
     return bus_metrics.rig_daily_usage(_bus(spark, folder))

@@ -67,7 +67,7 @@ flagged AS (
     FROM gate_input
 ),
 openings AS (
-    SELECT rig_id, seq AS opened_seq, sid AS race FROM flagged WHERE is_start
+    SELECT rig_id, seq AS opened_seq, sid AS race, recv_ms AS opened_recv_ms FROM flagged WHERE is_start
 ),
 with_race AS (
     SELECT f.*, o.opened_seq, o.race
@@ -307,3 +307,16 @@ SELECT count(*) AS total_player_races, avg(tzf_pct) AS average_tzf, avg(lfo_avg_
 FROM kpis"""
 
 STREAM_REFINED_SUMMARIES = _stream_refined()
+
+RIG_RACE_THROUGHPUT = _with(_MESSAGES, _GATE) + """
+SELECT o.rig_id, date_trunc('hour', epoch_ms(o.opened_recv_ms)) AS hour, count(*) AS races_opened,
+       count(*) FILTER (WHERE c.close_seq IS NOT NULL) AS races_closed,
+       count(*) FILTER (WHERE c.close_seq IS NULL
+                        AND EXISTS (SELECT 1 FROM openings l WHERE l.rig_id = o.rig_id AND l.opened_seq > o.opened_seq))
+           AS races_replaced,
+       count(*) FILTER (WHERE c.close_seq IS NULL
+                        AND NOT EXISTS (SELECT 1 FROM openings l WHERE l.rig_id = o.rig_id AND l.opened_seq > o.opened_seq))
+           AS races_open_at_end,
+       avg((c.close_recv_ms - o.opened_recv_ms) / 1000.0) AS mean_race_seconds
+FROM openings o LEFT JOIN closes c USING (rig_id, opened_seq)
+GROUP BY ALL"""
