@@ -29,19 +29,26 @@ def is_closed(landmarks: Column, fingertips: tuple[int, ...] = params.FINGERTIPS
     return F.coalesce(F.when(landmarks.isNotNull(), test), F.lit(False))
 
 
-def distinct_frames(frames: DataFrame) -> DataFrame:
-    return frames.dropDuplicates(["rig_id", "player", "seq"])
+def classified_frames(frames: DataFrame) -> DataFrame:
+    """One row per distinct (rig_id, player, seq): ts_ms, ``closed`` and ``no_hand``.
+
+    Copies of a frame are equal, so each frame is classified where it is read and only these
+    small columns, not the landmark arrays, are shuffled to drop the copies.
+    """
+    return frames.select(
+        *STREAM,
+        "seq",
+        "ts_ms",
+        is_closed(F.col("landmarks")).alias("closed"),
+        F.col("landmarks").isNull().alias("no_hand"),
+    ).dropDuplicates([*STREAM, "seq"])
 
 
 def gesture_events(
     frames: DataFrame, frames_held: int = params.DEBOUNCE_FRAMES, block: int = 1 << 16
 ) -> DataFrame:
     """(rig_id, player, seq, ts_ms) of every frame where the held state turns true."""
-    rows = (
-        distinct_frames(frames)
-        .select(*STREAM, "seq", "ts_ms", is_closed(F.col("landmarks")).alias("closed"))
-        .withColumn("block", F.floor(F.col("seq") / F.lit(block)))
-    )
+    rows = classified_frames(frames).drop("no_hand").withColumn("block", F.floor(F.col("seq") / F.lit(block)))
     # Last frames of every block, at most ``frames_held`` of them (cut before the shuffle).
     tail_order = Window.partitionBy(*STREAM, "block").orderBy(F.col("seq").desc())
     tails = (
@@ -71,11 +78,10 @@ def gesture_events(
 
 def gesture_summary_by_stream(frames: DataFrame, frames_held: int = params.DEBOUNCE_FRAMES) -> DataFrame:
     """Per camera stream: frames, frames without a hand, closed frames and gestures."""
-    distinct = distinct_frames(frames)
-    counts = distinct.groupBy(*STREAM).agg(
+    counts = classified_frames(frames).groupBy(*STREAM).agg(
         F.count(F.lit(1)).alias("frames"),
-        F.count_if(F.col("landmarks").isNull()).alias("no_hand"),
-        F.count_if(is_closed(F.col("landmarks"))).alias("closed"),
+        F.count_if("no_hand").alias("no_hand"),
+        F.count_if("closed").alias("closed"),
     )
     gestures = gesture_events(frames, frames_held).groupBy(*STREAM).agg(F.count(F.lit(1)).alias("gestures"))
     return counts.join(gestures, list(STREAM), "left").select(
