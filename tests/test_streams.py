@@ -15,7 +15,7 @@ from neurolap.plans import bus_sql, device_sql
 from neurolap.sources.tables import read_table, stream_table
 from neurolap.streaming import jobs
 from neurolap.streaming.finished import FinishedRaces
-from tests.reference import differences
+from tests.reference import differences, normalized
 
 PARTS = 4
 
@@ -103,3 +103,34 @@ def test_streamed_profiles_keep_ids_distinct(spark, small, scratch):
     store = processor.accounts()
     assert store.count() == store.select("email").distinct().count()
     assert store.count() == store.select("user_id").distinct().count()
+
+
+def test_replayed_batch_changes_nothing(spark, small, scratch):
+    from neurolap.operators import gate
+
+    states = gate.gate_states(read_table(spark, small, "bus_log"))
+    kept = states.filter("kept").select(
+        "rig_id", "seq", "recv_ms", F.col("open_session").alias("session_id"), "kind", "player", "payload"
+    )
+    triggers = states.filter(
+        (F.col("channel") == "hasFinished") & F.col("msg_session").isNotNull() & (F.col("msg_session") != "")
+    ).select(
+        "rig_id", "seq", "recv_ms", F.col("msg_session").alias("session_id"), F.lit("trigger").alias("kind"),
+        "player", "payload",
+    )
+    batch = kept.unionByName(triggers)
+    processor = FinishedRaces(spark, f"{scratch}/tables", read_table(spark, small, "player_accounts"))
+
+    def tables():
+        return [
+            normalized(processor.kpis.read().collect()),
+            normalized(processor.stats.read().collect()),
+            normalized(processor.profiles().collect()),
+            normalized(processor.refined.read().collect()),
+        ]
+
+    processor(batch, 0)
+    first = tables()
+    processor(batch, 0)
+    assert tables() == first
+    assert not differences(processor.kpis.read(), small, bus_sql.PROCESS_FINISHED_RACES)
