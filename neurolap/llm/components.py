@@ -57,3 +57,24 @@ class Forest:
         self.parent[max(x, y)] = min(x, y)
         self.links.append((a, b))
         return True
+
+
+def in_blocks(members: DataFrame, group: str, key: str, block: int) -> DataFrame:
+    """Deal the members of groups to tasks so that every two members of a group meet in some task.
+
+    Adds ``task``, ``i`` and ``j``, which together name the task, and ``mine``, the member's own
+    block. A group of more than about ``block`` members is cut into blocks of which every two meet
+    in a task of their own (i = j: within one block); smaller groups share tasks of about that size.
+    """
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    tasks = max(1, members.count() // block)
+    placed = members.join(sizes, group).withColumn("mine", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    small = F.pmod(F.xxhash64(group), F.lit(tasks))
+    return placed.withColumns(
+        {
+            "task": F.when(F.col("blocks") == 1, small).otherwise(F.xxhash64(group)),
+            "i": F.least("mine", "other"),
+            "j": F.greatest("mine", "other"),
+        }
+    ).drop("blocks", "other")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurolap.llm.training import bounded_sample, held_out
-from neurolap.llm.words import lay_out
+from neurolap.llm.words import by_size, lay_out
 from neurolap.sources.tables import read_table
 
 BITS = 16
@@ -138,7 +138,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, least: float = 0.0)
     names = docs.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in by_size(batches, names.index("text")):
             langs, scores = model.predict(batch.column(names.index("text")).to_pylist())
             langs = [x if s >= least else UNDETERMINED for x, s in zip(langs, scores)]
             yield pa.RecordBatch.from_arrays(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurolap.llm.training import bounded_sample, held_out
-from neurolap.llm.words import lay_out, word_hashes
+from neurolap.llm.words import by_size, lay_out, word_hashes
 from neurolap.sources.tables import read_table
 
 BITS = 16
@@ -113,7 +113,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 12_000) -> Qua
     rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(sample, "doc_id").select("text", "quality")
 
     def features(batches):
-        for batch in batches:
+        for batch in by_size(batches, 0):
             sets = [s.tobytes() for s in feature_sets(batch.column(0).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), batch.column(1).cast(pa.int32())], names=["features", "quality"])
 
@@ -128,7 +128,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     names = docs.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in by_size(batches, names.index("text")):
             scores = model.scores(batch.column(names.index("text")).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*names, "quality_score"])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.llm.components import Forest, connected_components
+from neurolap.llm.components import Forest, connected_components, in_blocks
 from neurolap.sources.tables import read_table
 
 
@@ -72,13 +72,7 @@ def _links_within(members: DataFrame, least: float, block: int) -> DataFrame:
     Large groups are cut into blocks and every two blocks meet in a task of their own; small ones
     share tasks. Only counts leave a task.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("mine", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(4096))).otherwise(F.xxhash64("component"))
-    placed = placed.select(
-        task.alias("task"), F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "component", "vec_id", "embedding"
-    )
+    placed = in_blocks(members, "component", "vec_id", block)
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         links = np.zeros(len(rows), np.int64)
@@ -115,7 +109,7 @@ def near_duplicate_vectors(
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull() & sound)
     usable = usable.select("vec_id", F.col("label").cast("int").alias("label"), "embedding").dropDuplicates(["vec_id"])
     groups = connected_components(_projected_links(usable, least, passes, window, bits))
-    members = usable.join(groups.withColumnRenamed("node", "vec_id"), "vec_id").select("vec_id", "component", "embedding")
+    members = usable.join(groups.withColumnRenamed("node", "vec_id"), "vec_id").select("vec_id", "component", "embedding").checkpoint()
     found = groups.withColumnRenamed("node", "vec_id").join(_links_within(members, least, block), "vec_id")
     component = F.coalesce("component", "vec_id")
     return vectors.select("vec_id").join(found, "vec_id", "left").select(

@@ -8,6 +8,7 @@ array operations and a batch of any mix of short and very long texts is treated
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -42,9 +43,15 @@ def lay_out(texts) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and where each text's words start, with the end."""
+    return words_with_sizes(texts)[:2]
+
+
+def words_with_sizes(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_hashes``, with each word's number of bytes."""
     data, ends = lay_out(texts)
+    none = np.zeros(0, np.uint64), np.zeros(len(ends), np.int64), np.zeros(0, np.int64)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
+        return none
     blank = _SPACE[data]
     first = ~blank
     first[1:] &= blank[:-1]
@@ -52,7 +59,7 @@ def word_hashes(texts) -> tuple[np.ndarray, np.ndarray]:
     first[inner] = ~blank[inner]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
+        return none
     codes = _BYTE_CODES[_LOWER[data]]
     codes[blank] = 0
     place = np.arange(len(data), dtype=np.int64)
@@ -60,7 +67,8 @@ def word_hashes(texts) -> tuple[np.ndarray, np.ndarray]:
     place[starts[0] :] -= np.repeat(starts, np.diff(np.r_[starts, len(data)]))
     place[blank] = 0
     codes *= _powers(int(place.max()) + 1)[place]
-    return mix(np.add.reduceat(codes, starts)), np.searchsorted(starts, ends)
+    sizes = np.add.reduceat(~blank, starts, dtype=np.int64)
+    return mix(np.add.reduceat(codes, starts)), np.searchsorted(starts, ends), sizes
 
 
 def ngram_sets(texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,3 +98,17 @@ def ngram_sets(texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.searchsorted(owner, np.arange(len(counts) + 1))
     sets = [np.unique(grams[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     return (np.concatenate(sets) if sets else grams), np.cumsum([0, *map(len, sets)])
+
+
+def by_size(batches, column: int, most_bytes: int = 4 << 20):
+    """Arrow batches cut so that the texts of ``column`` hold about ``most_bytes`` each, or one longer text.
+
+    Array work on a batch needs many times its bytes; this bounds it whatever the texts' lengths.
+    """
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most_bytes, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
