@@ -1,8 +1,8 @@
-"""Finding hashed keys that occur more than once in the corpus, with packed arrays instead of a row per key.
+"""Meeting places for hashed keys of the whole corpus, with packed arrays instead of a row per key.
 
-A map task sorts the keys of a batch into buckets and sends each bucket's keys as one array. Keys
-that repeat within the batch are sent once, so a very common key reaches its bucket once per
-batch, not once per document.
+A map task sorts the keys of a batch into buckets and sends each bucket's part of every array as one
+value. Keys that repeat within the batch are sent once, so a very common key reaches its bucket once
+per batch, not once per document.
 """
 
 from __future__ import annotations
@@ -10,36 +10,31 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 REPEATED = np.iinfo(np.int64).min  # in the place of an owner: this key repeats within its batch
-BUCKET_ROWS = "bucket long, keys binary, owners binary, places binary"
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A stable order of the keys, where each run of equal keys starts in it, and the runs' lengths."""
     order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    starts = run_starts(keys[order])
     return order, starts, np.diff(np.r_[starts, len(keys)])
 
 
-def to_buckets(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket with its keys, their owners and places, as 64-, 64- and 32-bit integers."""
-    mine = (keys % np.uint64(buckets)).astype(np.int64)
-    order, starts, lengths = runs(mine)
-    keys, owners, places = keys[order].astype("<u8"), owners[order].astype("<i8"), places[order].astype("<i4")
-    spans = [slice(a, a + n) for a, n in zip(starts, lengths)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(mine[order][starts]), *(pa.array([x[s].tobytes() for s in spans], pa.binary()) for x in (keys, owners, places))],
-        names=["bucket", "keys", "owners", "places"],
-    )
+def run_starts(*ordered: np.ndarray) -> np.ndarray:
+    """Where runs of rows that agree in all the ordered columns start."""
+    if not len(ordered[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in ordered], axis=0)])
 
 
-def per_bucket(rows: DataFrame, work, schema: str) -> DataFrame:
-    """Apply ``work(keys, owners, places) -> pandas.DataFrame`` to each bucket's gathered arrays."""
+def to_buckets(bucket: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """The buckets that occur, and for each column the bytes of their parts."""
+    order, starts, lengths = runs(bucket)
+    spans = [slice(a, a + n) for a, n in zip(starts, lengths)]
+    return [pa.array(bucket[order][starts].astype(np.int64)), *(pa.array([x[s].tobytes() for s in spans], pa.binary()) for x in (c[order] for c in columns))]
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        return work(*(np.frombuffer(b"".join(group[c]), kind) for c, kind in (("keys", "<u8"), ("owners", "<i8"), ("places", "<i4"))))
 
-    return rows.groupBy("bucket").applyInPandas(run, schema)
+def gathered(rows: pd.DataFrame, **kinds: str) -> list[np.ndarray]:
+    """The arrays of a bucket, put together again from all rows."""
+    return [np.frombuffer(b"".join(rows[c]), kind) for c, kind in kinds.items()]

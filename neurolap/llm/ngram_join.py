@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurolap.llm.components import Forest, connected_components, in_blocks
-from neurolap.llm.keys import BUCKET_ROWS, REPEATED, per_bucket, runs, to_buckets
+from neurolap.llm.keys import REPEATED, gathered, runs, to_buckets
 from neurolap.llm.words import by_size, ngram_sets
 from neurolap.sources.tables import read_table
 
@@ -84,6 +84,7 @@ def _first_grams(rows: DataFrame, n: int, percent: int, extra: int, buckets: int
     A document may miss at most (100 - percent) % of its n-grams in a partner. Of that many first
     n-grams and ``extra`` % more, at least the extra ones are therefore repeated in the corpus.
     """
+    names = ["bucket", "keys", "owners", "doc_id", "spare"]
 
     def deal(batches):
         for batch in by_size(batches, 1):
@@ -100,26 +101,23 @@ def _first_grams(rows: DataFrame, n: int, percent: int, extra: int, buckets: int
             spare = np.bincount(owner[order[repeated]], minlength=len(docs)) - np.maximum(asked, 1)
             some = sizes > 0
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(some.sum(), pa.int64()), *[pa.nulls(some.sum(), pa.binary())] * 3, pa.array(docs[some]), pa.array(spare[some])],
-                names=["bucket", "keys", "owners", "places", "doc_id", "spare"],
+                [pa.nulls(some.sum(), pa.int64()), *[pa.nulls(some.sum(), pa.binary())] * 2, pa.array(docs[some]), pa.array(spare[some])], names=names
             )
             first = order[starts]
             owners = np.where(lengths > 1, REPEATED, docs[owner[first]]) if len(first) else np.zeros(0, np.int64)
-            sent = to_buckets(keys[first], owners, np.zeros(len(first), np.int32), buckets)
-            yield pa.RecordBatch.from_arrays(
-                [*sent.columns, pa.nulls(len(sent), pa.int64()), pa.nulls(len(sent), pa.int64())], names=["bucket", "keys", "owners", "places", "doc_id", "spare"]
-            )
+            sent = to_buckets((keys[first] % np.uint64(buckets)).astype(np.int64), keys[first], owners)
+            yield pa.RecordBatch.from_arrays([*sent, *[pa.nulls(len(sent[0]), pa.int64())] * 2], names=names)
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         if pd.isna(group["bucket"].iat[0]):
             return group[["doc_id", "spare"]].astype("int64")
-        keys, owners = (np.frombuffer(b"".join(group[c]), kind) for c, kind in (("keys", "<u8"), ("owners", "<i8")))
+        keys, owners = gathered(group, keys="<u8", owners="<i8")
         order, _, lengths = runs(keys)
         repeated = owners[order[np.repeat(lengths > 1, lengths)]]
         docs, spare = np.unique(repeated[repeated != REPEATED], return_counts=True)
         return pd.DataFrame({"doc_id": docs, "spare": spare})
 
-    dealt = rows.mapInArrow(deal, f"{BUCKET_ROWS}, doc_id long, spare long")
+    dealt = rows.mapInArrow(deal, "bucket long, keys binary, owners binary, doc_id long, spare long")
     task = F.coalesce("bucket", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
     return dealt.withColumn("task", task).groupBy("task").applyInPandas(count, "doc_id long, spare long")
 
@@ -133,14 +131,17 @@ def _candidate_links(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
             firsts = [np.frombuffer(s, np.uint64) for s in batch.column(1).to_pylist()]
             firsts = [s[: len(s) * (100 - percent) // 100 + 1] for s in firsts]
             keys = np.concatenate(firsts)
-            yield to_buckets(keys, np.repeat(docs, [len(s) for s in firsts]), np.zeros(len(keys), np.int32), buckets)
+            owners = np.repeat(docs, [len(s) for s in firsts])
+            yield pa.RecordBatch.from_arrays(to_buckets((keys % np.uint64(buckets)).astype(np.int64), keys, owners), names=["bucket", "keys", "owners"])
 
-    def link(keys, owners, _):
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        keys, owners = gathered(group, keys="<u8", owners="<i8")
         order, starts, lengths = runs(keys)
         pairs = pd.DataFrame({"a": np.repeat(owners[order[starts]], lengths), "b": owners[order]})
         return pairs[pairs["a"] != pairs["b"]].drop_duplicates()
 
-    return per_bucket(sets.select("doc_id", "grams").mapInArrow(deal, BUCKET_ROWS), link, "a long, b long")
+    dealt = sets.select("doc_id", "grams").mapInArrow(deal, "bucket long, keys binary, owners binary")
+    return dealt.groupBy("bucket").applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_documents(
@@ -170,13 +171,13 @@ def near_duplicate_documents(
 
     stored = known.join(possible, "doc_id", "left_semi").mapInArrow(store, "doc_id long, grams binary, digest binary")
     stored = stored.where(F.octet_length("grams") > 0).checkpoint()
-    # Documents with equal sets are linked to the first of them, which stands for all.
+    # Documents with equal sets are linked to the first of them, which stands for all. Up to the last
+    # step only ids move; the sets are then sent once to the tasks that compare them.
     first = stored.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = stored.select("doc_id", "digest").join(first, "digest").where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    single = stored.join(first, (stored["digest"] == first["digest"]) & (stored["doc_id"] == first["first"]), "left_semi")
-    single = single.select("doc_id", "grams", "digest").dropDuplicates(["doc_id", "digest"]).checkpoint()
-    groups = connected_components(_candidate_links(single, percent, buckets)).withColumnRenamed("node", "doc_id")
-    members = single.join(groups, "doc_id").select("component", "doc_id", "grams").checkpoint()
+    twins = stored.select("doc_id", "digest").join(first, "digest").select("doc_id", "first").distinct().checkpoint()
+    groups = connected_components(_candidate_links(stored, percent, buckets)).withColumnRenamed("node", "doc_id")
+    members = groups.join(twins.where("doc_id = first"), "doc_id", "left_semi").checkpoint()
+    placed = in_blocks(members, "component", "doc_id", block).join(stored.select("doc_id", "grams"), "doc_id")
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         links, ids = [], task["doc_id"].to_numpy()
@@ -186,8 +187,8 @@ def near_duplicate_documents(
             links += [(ids[places[a]], ids[places[b]]) for a, b in trie_links(sets, percent, side)]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = in_blocks(members, "component", "doc_id", block).groupBy("task", "i", "j").applyInPandas(compare, "a long, b long")
-    found = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
+    links = placed.groupBy("task", "i", "j").applyInPandas(compare, "a long, b long")
+    found = connected_components(links.unionByName(twins.toDF("b", "a"))).withColumnRenamed("node", "doc_id")
 
     def count(batches):
         for batch in by_size(batches, 1):

@@ -2,10 +2,10 @@
 
 Every string of ``length`` bytes has an anchor: its gram with the smallest hash. Equal strings have
 equal anchors, so strings are dealt to shards by anchor, neighbouring strings with one anchor as one
-segment. Only segments whose anchor occurs more than once in the corpus leave their document, and
-equal segments are settled by their first copy. In each shard the suffixes of what remains are
-sorted by induction with queues on disk, and runs with a common prefix of ``length`` bytes give all
-strings that also start earlier.
+segment. At first only digests travel: equal segments are settled by their first copy, and segments
+whose anchor occurs in no other segment need nothing more. The text of the rest is sent to its shard,
+where the suffixes are sorted by induction with queues on disk; runs with a common prefix of ``length``
+bytes give all strings that also start earlier.
 """
 
 from __future__ import annotations
@@ -16,21 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.llm.keys import BUCKET_ROWS, REPEATED, runs, to_buckets
+from neurolap.llm.keys import gathered, run_starts, runs, to_buckets
 from neurolap.llm.suffixes import InducedSort
 from neurolap.llm.words import by_size, lay_out, mix
+from neurolap.session import run_dir
 from neurolap.sources.tables import read_table
 
 _CODES = mix(np.arange(1000, 1256, dtype=np.uint64))
 _LOW = np.uint64(0xFFFFFFFF)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def segments(texts, length: int, gram: int = 32) -> dict[str, np.ndarray]:
-    """The segments of all texts: anchor hash ``key``, ``text`` number, ``start`` in the text and
-    number of strings (``count``); a segment has count + length - 1 bytes. ``gram`` is a power of two."""
+    """The segments of all texts: hash of the anchor (``key``) and of all bytes (``digest``), ``text``
+    number, ``start`` in the text and ``size`` in bytes. ``gram`` is a power of two."""
     data, ends = lay_out(texts)
     if len(data) < length:
-        return {"key": np.zeros(0, np.uint64), **{c: np.zeros(0, np.int64) for c in ("text", "start", "count")}}
+        return {c: np.zeros(0, np.uint64 if c in ("key", "digest") else np.int64) for c in ("key", "digest", "text", "start", "size")}
     hashes, factor, span = _CODES[data], 0x9E3779B97F4A7C15, 1
     while span < gram:
         hashes = hashes[:-span] * np.uint64(factor) + hashes[span:]
@@ -48,8 +51,12 @@ def segments(texts, length: int, gram: int = 32) -> dict[str, np.ndarray]:
     whole = np.arange(len(anchor)) + length <= ends[text + 1]
     first = whole & np.r_[True, (anchor[1:] != anchor[:-1]) | ~whole[:-1] | (text[1:] != text[:-1])]
     at = np.flatnonzero(first)
-    number = np.add.reduceat(whole, at) if len(at) else at
-    return {"key": hashes[anchor[at]], "text": text[at], "start": at - ends[text[at]], "count": number}
+    size = (np.add.reduceat(whole, at, dtype=np.int64) if len(at) else at) + length - 1
+    # Digests from sums over all bytes before a place, each byte times its power of an odd number.
+    power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(data), x)], dtype=np.uint64) for x in (_ODD, _INVERSE))
+    sums = np.r_[np.uint64(0), np.cumsum(_CODES[data] * power[:-1], dtype=np.uint64)]
+    digest = mix((sums[at + size] - sums[at]) * inverse[at] + size.astype(np.uint64))
+    return {"key": hashes[anchor[at]], "digest": digest, "text": text[at], "start": at - ends[text[at]], "size": size}
 
 
 def repeated_strings(contents: list[bytes], length: int) -> np.ndarray:
@@ -73,102 +80,81 @@ def repeated_strings(contents: list[bytes], length: int) -> np.ndarray:
     return later & (np.cumsum(whole[:-1]) > 0)
 
 
-def _shared_segments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(``doc_id``, ``place``): the segments whose anchors occur more than once in the corpus."""
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return (starts.astype(np.int64) << 32) | sizes.astype(np.int64)
 
-    def deal(batches):
-        for batch in by_size(batches, 1):
-            found, docs = segments(batch.column(1).to_pylist(), length), batch.column(0).to_numpy()
-            owners, places = docs[found["text"]], found["start"]
-            order, starts, lengths = runs(found["key"])
-            again = order[np.repeat(lengths > 1, lengths)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(again), pa.int64()), *[pa.nulls(len(again), pa.binary())] * 3, pa.array(owners[again]), pa.array(places[again])],
-                names=["bucket", "keys", "owners", "places", "doc_id", "place"],
-            )
-            first = order[starts]
-            sent = to_buckets(found["key"][first], np.where(lengths > 1, REPEATED, owners[first]), places[first], buckets)
-            yield pa.RecordBatch.from_arrays([*sent.columns, *[pa.nulls(len(sent), pa.int64())] * 2], names=["bucket", "keys", "owners", "places", "doc_id", "place"])
-
-    def shared(group: pd.DataFrame) -> pd.DataFrame:
-        if pd.isna(group["bucket"].iat[0]):
-            return group[["doc_id", "place"]].astype("int64")
-        keys, owners, places = (np.frombuffer(b"".join(group[c]), k) for c, k in (("keys", "<u8"), ("owners", "<i8"), ("places", "<i4")))
-        order, _, lengths = runs(keys)
-        again = order[np.repeat(lengths > 1, lengths)]
-        again = again[owners[again] != REPEATED]
-        return pd.DataFrame({"doc_id": owners[again], "place": places[again].astype(np.int64)})
-
-    dealt = docs.mapInArrow(deal, f"{BUCKET_ROWS}, doc_id long, place long")
-    task = F.coalesce("bucket", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-    return dealt.withColumn("task", task).groupBy("task").applyInPandas(shared, "doc_id long, place long")
-
-
-def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return (starts.astype(np.int64) << 32) | lengths
 
+def _settled_by_digest(docs: DataFrame, length: int, shards: int) -> DataFrame:
+    """(``doc_id``, ``span``, ``shard``): segments that repeat an earlier one (``shard`` null), and the first
+    copies of segments that share their anchor with others, with the shard they belong to."""
+    names = ["shard", "digests", "keys", "owners", "spans", "doc_id", "span"]
 
-def repeated_spans(docs: DataFrame, length: int = 100, docs_per_bucket: int = 2000) -> DataFrame:
-    """(``doc_id``, ``span``) for every stretch of repeated strings found, start * 2**32 + length; they may overlap."""
+    def deal(batches):
+        for batch in by_size(batches, 1):
+            found = segments(batch.column(1).to_pylist(), length)
+            owners, spans = batch.column(0).to_numpy()[found["text"]], _spans(found["start"], found["size"])
+            order = np.lexsort((spans, owners, found["digest"]))
+            first = np.zeros(len(order), bool)
+            first[run_starts(found["digest"][order])] = True
+            later, order = np.sort(order[~first]), order[first]
+            # Later copies that follow each other in a text are one span.
+            joined = run_starts(owners[later], found["text"][later], np.cumsum(np.r_[1, np.diff(later) != 1][: len(later)]))
+            last = later[np.r_[joined[1:], len(later)] - 1] if len(later) else later
+            begins = found["start"][later[joined]]
+            gone = pa.nulls(len(joined), pa.int64()), *[pa.nulls(len(joined), pa.binary())] * 4
+            yield pa.RecordBatch.from_arrays([*gone, pa.array(owners[later[joined]]), pa.array(_spans(begins, found["start"][last] + found["size"][last] - begins))], names=names)
+            keys = found["key"][order]
+            sent = to_buckets((keys % np.uint64(shards)).astype(np.int64), found["digest"][order], (keys >> np.uint64(32)).astype("<u4"), owners[order], spans[order])
+            yield pa.RecordBatch.from_arrays([*sent, *[pa.nulls(len(sent[0]), pa.int64())] * 2], names=names)
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        if pd.isna(rows["shard"].iat[0]):
+            return rows[["doc_id", "span", "shard"]].astype("Int64")
+        digests, keys, owners, spans = gathered(rows, digests="<u8", keys="<u4", owners="<i8", spans="<i8")
+        order = np.lexsort((spans, owners, digests))
+        first = np.zeros(len(order), bool)
+        first[run_starts(digests[order])] = True
+        later, single = order[~first], order[first]
+        group, _, lengths = runs(keys[single])
+        open_ones = single[group[np.repeat(lengths > 1, lengths)]]
+        both = np.r_[later, open_ones]
+        shard = pd.array([pd.NA] * len(later) + [rows["shard"].iat[0]] * len(open_ones), dtype="Int64")
+        return pd.DataFrame({"doc_id": owners[both], "span": spans[both], "shard": shard})
+
+    dealt = docs.mapInArrow(deal, "shard long, digests binary, keys binary, owners binary, spans binary, doc_id long, span long")
+    task = F.coalesce("shard", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    return dealt.withColumn("task", task).groupBy("task").applyInPandas(settle, "doc_id long, span long, shard long")
+
+
+def repeated_spans(docs: DataFrame, folder: str, length: int = 100, docs_per_shard: int = 2000) -> DataFrame:
+    """(``doc_id``, ``span``) for every stretch of repeated strings found, start * 2**32 + size; they may
+    overlap. ``folder`` is a new shared folder for what the digests settle."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    buckets = max(16, docs.count() // docs_per_bucket)
-    places = _shared_segments(docs, length, buckets).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    _settled_by_digest(docs, length, max(16, docs.count() // docs_per_shard)).write.option("compression", "zstd").parquet(folder)
+    settled = docs.sparkSession.read.parquet(folder)
+    asked = settled.where("shard is not null").groupBy("doc_id").agg(F.collect_list("span").alias("spans"), F.collect_list("shard").alias("shards"))
 
     def cut(batches):
-        for batch in by_size(batches, 1):
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-            found, raw = segments(texts, length), [t.encode("utf-8") for t in texts]
-            wanted = batch.column(2)
-            asked = np.repeat(np.arange(len(ids)), wanted.value_lengths().to_numpy()) << 32 | wanted.flatten().to_numpy()
-            keep = np.flatnonzero(np.isin(found["text"] << 32 | found["start"], asked))
-            keep = keep[np.lexsort((found["start"][keep], ids[found["text"][keep]]))]
-            seen, sent, gone = {}, [], []
-            for k, t, a, n in zip(keep.tolist(), found["text"][keep].tolist(), found["start"][keep].tolist(), found["count"][keep].tolist()):
-                content = raw[t][a : a + n + length - 1]
-                first = seen.setdefault(content, (ids[t], a))
-                if first == (ids[t], a):
-                    sent.append((found["key"][k] % buckets, found["key"][k], ids[t], a, content))
-                else:
-                    gone.append((ids[t], a << 32 | len(content)))
-            columns = [*zip(*sent)] or [()] * 5
-            kinds = (pa.int64(), pa.uint64(), pa.int64(), pa.int64(), pa.binary())
-            mine = [pa.array(np.array(c, np.uint64) if k == 1 else c, kind) for k, (c, kind) in enumerate(zip(columns, kinds))]
-            mine[1] = mine[1].view(pa.int64())
-            yield pa.RecordBatch.from_arrays([*mine, pa.nulls(len(sent), pa.int64())], names=["bucket", "key", "doc_id", "start", "content", "span"])
-            ids_gone, spans = [*zip(*gone)] or [(), ()]
-            blank = pa.nulls(len(gone), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [blank, blank, pa.array(ids_gone, pa.int64()), blank, pa.nulls(len(gone), pa.binary()), pa.array(spans, pa.int64())],
-                names=["bucket", "key", "doc_id", "start", "content", "span"],
-            )
-
-    def settle(shard: pd.DataFrame) -> pd.DataFrame:
-        if pd.isna(shard["bucket"].iat[0]):
-            return shard[["doc_id", "span"]].astype("int64")
-        shard = shard.sort_values(["doc_id", "start"], ignore_index=True)
-        ids, starts, contents = shard["doc_id"].to_numpy(np.int64), shard["start"].to_numpy(np.int64), shard["content"].tolist()
-        seen, copies, single = {}, [], []
-        for k, content in enumerate(contents):
-            first = seen.setdefault(content, k)
-            if first == k:
-                single.append(k)
-            elif ids[first] != ids[k] or starts[first] != starts[k]:
-                copies.append(k)
-        out = [(ids[copies], _spans(starts[copies], np.array([len(contents[k]) for k in copies], np.int64)))]
-        # Segments that share their anchor with others, though not their whole content.
-        order, _, lengths = runs(shard["key"].to_numpy(np.int64)[single])
-        rest = np.array(single)[np.sort(order[np.repeat(lengths > 1, lengths)])]
-        if len(rest):
-            later = repeated_strings([contents[k] for k in rest], length)
-            edges = np.flatnonzero(np.diff(np.r_[False, later, False]))
-            begins = np.cumsum([0, *(len(contents[k]) + 1 for k in rest)])
-            mine = np.searchsorted(begins, edges[::2], side="right") - 1
-            out.append((ids[rest[mine]], _spans(starts[rest[mine]] + edges[::2] - begins[mine], edges[1::2] - edges[::2] + length - 1)))
-        return pd.DataFrame({"doc_id": np.concatenate([x[0] for x in out]), "span": np.concatenate([x[1] for x in out])})
-
-    cuts = docs.join(places, "doc_id").mapInArrow(cut, "bucket long, key long, doc_id long, start long, content binary, span long")
-    task = F.coalesce("bucket", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-    return cuts.withColumn("task", task).groupBy("task").applyInPandas(settle, "doc_id long, span long")
+        for batch in batches:
+            for doc, text, spans, shards in zip(*(c.to_pylist() for c in batch.columns)):
+                raw = text.encode("utf-8")
+                content = [raw[s >> 32 : (s >> 32) + (s & 0xFFFFFFFF)] for s in spans]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shards, pa.int64()), pa.array([doc] * len(spans), pa.int64()), pa.array([s >> 32 for s in spans], pa.int64()), pa.array(content, pa.binary())],
+                    names=["shard", "doc_id", "start", "content"],
+                )
+
+    def compare(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values(["doc_id", "start"])
+        ids, starts, contents = shard["doc_id"].to_numpy(), shard["start"].to_numpy(), shard["content"].tolist()
+        edges = np.flatnonzero(np.diff(np.r_[False, repeated_strings(contents, length), False]))
+        begins = np.cumsum([0, *(len(c) + 1 for c in contents)])
+        mine = np.searchsorted(begins, edges[::2], side="right") - 1
+        return pd.DataFrame({"doc_id": ids[mine], "span": _spans(starts[mine] + edges[::2] - begins[mine], edges[1::2] - edges[::2] + length - 1)})
+
+    cuts = docs.join(asked, "doc_id").mapInArrow(cut, "shard long, doc_id long, start long, content binary")
+    compared = cuts.groupBy("shard").applyInPandas(compare, "doc_id long, span long")
+    return settled.where("shard is null").select("doc_id", "span").unionByName(compared)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -182,7 +168,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     rows with one id count as one document.
     """
     docs = docs.drop("kept", "removed", "spans")
-    found = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    found = repeated_spans(docs, run_dir(docs.sparkSession, "repeats"), length).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     names = docs.columns
     joined = docs.join(found.withColumnRenamed("doc_id", "found_id"), F.col("doc_id") == F.col("found_id"), "left").select(*names, "spans")
 
