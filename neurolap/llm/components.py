@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
         before = state
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").where("v > u and v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(least, "u").where("v > u and v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = small.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
@@ -49,6 +50,12 @@ class Forest:
             x = parent[x]
         return x
 
+    def stars(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every item that is not the first of its tree, with that first one."""
+        roots = np.array([self.root(x) for x in range(len(self.parent))], dtype=np.int64)
+        items = np.flatnonzero(roots != np.arange(len(roots)))
+        return roots[items], items
+
     def join(self, a: int, b: int) -> bool:
         """Link two items; False if they were connected already."""
         x, y = self.root(a), self.root(b)

@@ -5,7 +5,7 @@ the documents that can have a partner:
 
 1. A document with a partner has most of its first n-grams in common with another one. Counting
    which n-grams repeat in that part of all sets clears nearly all other documents.
-2. Those left are grouped by their common first n-grams; partners always share one.
+2. Those left are grouped by size and by common first n-grams; partners always share a group.
 3. Within each group the sets are stored in a trie. A set walks down all branches at once, shares
    the overlap found so far between all sets below a node, and leaves a branch as soon as the
    n-grams that remain cannot reach the threshold.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from neurolap.llm.components import Forest, connected_components, in_blocks
 from neurolap.llm.keys import REPEATED, gathered, runs, to_buckets
-from neurolap.llm.words import by_size, ngram_sets
+from neurolap.llm.words import by_size, mix, ngram_sets
 from neurolap.sources.tables import read_table
 
 
@@ -122,26 +122,57 @@ def _first_grams(rows: DataFrame, n: int, percent: int, extra: int, buckets: int
     return dealt.withColumn("task", task).groupBy("task").applyInPandas(count, "doc_id long, spare long")
 
 
-def _candidate_links(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Pairs of documents that connect all those sharing one of the first n-grams that partners must share."""
+def _size_windows(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Two windows per document, by size: partners, whose sizes differ by the threshold at most, share one."""
+    band = np.log(np.maximum(sizes, 1)) / (np.log(100 / percent) * (1 + 1e-9)) if percent < 100 else sizes
+    return np.floor(band).astype(np.int64)[:, None] + np.array([0, 1])
+
+
+def _node(docs: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """One number for a document in a window of sizes."""
+    return mix(mix(docs.astype(np.uint64)) + window.astype(np.uint64)).view(np.int64)
+
+
+def _candidate_groups(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """(``component``, ``doc_id``): groups of documents of similar size, connected by common first n-grams.
+
+    Partners share one of the first (100 - percent) % of their n-grams, and so a group. A document
+    is grouped once in each of its two windows of sizes, lest a passage found in texts of all
+    lengths ties them together.
+    """
 
     def deal(batches):
         for batch in batches:
-            docs = batch.column(0).to_numpy()
-            firsts = [np.frombuffer(s, np.uint64) for s in batch.column(1).to_pylist()]
-            firsts = [s[: len(s) * (100 - percent) // 100 + 1] for s in firsts]
-            keys = np.concatenate(firsts)
-            owners = np.repeat(docs, [len(s) for s in firsts])
-            yield pa.RecordBatch.from_arrays(to_buckets((keys % np.uint64(buckets)).astype(np.int64), keys, owners), names=["bucket", "keys", "owners"])
+            grams = [np.frombuffer(s, np.uint64) for s in batch.column(1).to_pylist()]
+            window = _size_windows(np.array([len(s) for s in grams]), percent)
+            firsts = [s[: len(s) * (100 - percent) // 100 + 1] for s in grams]
+            number, keys = np.array([len(s) for s in firsts]), np.concatenate(firsts)
+            for k in (0, 1):
+                mine = mix(keys + np.repeat(window[:, k], number).astype(np.uint64))
+                owners = np.repeat(_node(batch.column(0).to_numpy(), window[:, k]), number)
+                yield pa.RecordBatch.from_arrays(to_buckets((mine % np.uint64(buckets)).astype(np.int64), mine, owners), names=["bucket", "keys", "owners"])
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         keys, owners = gathered(group, keys="<u8", owners="<i8")
+        nodes, owner = np.unique(owners, return_inverse=True)
         order, starts, lengths = runs(keys)
-        pairs = pd.DataFrame({"a": np.repeat(owners[order[starts]], lengths), "b": owners[order]})
-        return pairs[pairs["a"] != pairs["b"]].drop_duplicates()
+        pairs = np.unique(np.repeat(owner[order[starts]], lengths) * len(nodes) + owner[order])
+        forest = Forest(len(nodes))
+        for a, b in zip((pairs // len(nodes)).tolist(), (pairs % len(nodes)).tolist()):
+            forest.join(a, b)
+        first, other = forest.stars()
+        return pd.DataFrame({"a": nodes[first], "b": nodes[other]})
+
+    def nodes(batches):
+        for batch in batches:
+            docs, window = batch.column(0).to_numpy(), _size_windows(batch.column(1).to_numpy(), percent)
+            for k in (0, 1):
+                yield pa.RecordBatch.from_arrays([pa.array(_node(docs, window[:, k])), batch.column(0)], names=["node", "doc_id"])
 
     dealt = sets.select("doc_id", "grams").mapInArrow(deal, "bucket long, keys binary, owners binary")
-    return dealt.groupBy("bucket").applyInPandas(link, "a long, b long")
+    groups = connected_components(dealt.groupBy("bucket").applyInPandas(link, "a long, b long"))
+    named = sets.select("doc_id", (F.octet_length("grams") / 8).cast("long")).mapInArrow(nodes, "node long, doc_id long")
+    return groups.join(named, "node").select("component", "doc_id")
 
 
 def near_duplicate_documents(
@@ -175,8 +206,7 @@ def near_duplicate_documents(
     # step only ids move; the sets are then sent once to the tasks that compare them.
     first = stored.groupBy("digest").agg(F.min("doc_id").alias("first"))
     twins = stored.select("doc_id", "digest").join(first, "digest").select("doc_id", "first").distinct().checkpoint()
-    groups = connected_components(_candidate_links(stored, percent, buckets)).withColumnRenamed("node", "doc_id")
-    members = groups.join(twins.where("doc_id = first"), "doc_id", "left_semi").checkpoint()
+    members = _candidate_groups(stored, percent, buckets).join(twins.where("doc_id = first"), "doc_id", "left_semi").checkpoint()
     placed = in_blocks(members, "component", "doc_id", block).join(stored.select("doc_id", "grams"), "doc_id")
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
