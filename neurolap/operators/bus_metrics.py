@@ -95,21 +95,19 @@ def approx_distinct_players_daily(bus: DataFrame, lg_config_k: int = 14) -> Data
     """Approximate distinct roster emails of race starts per UTC day.
 
     A DataSketches HLL sketch (relative error about 1.04 / sqrt(2^lg_config_k), 0.8% by
-    default) is merged map-side, so only one small sketch per day is shuffled.
+    default) is merged map-side, so only one small sketch per day is shuffled. A day whose
+    starts name no user has 0 players.
     """
     # Copies of a message name the same emails, and a distinct count ignores repeats, so the
     # log is not de-duplicated first.
     starts = parse_payloads(bus.filter(F.col("channel") == "gameEvent")).filter(
         F.col("parse_ok") & (F.col("g.eventType") == "raceStarted")
     )
-    emails = starts.select(utc_day(F.col("recv_ms")).alias("day"), F.explode("g.users").alias("u")).select(
-        "day", F.col("u.email").alias("email")
-    )
-    return (
-        emails.filter(F.col("email").isNotNull() & (F.length("email") > 0))
-        .groupBy("day")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_config_k)).alias("players"))
+    emails = starts.select(utc_day(F.col("recv_ms")).alias("day"), F.explode_outer("g.users").alias("u")).select(
+        "day", F.nullif(F.col("u.email"), F.lit("")).alias("email")
     )
+    players = F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_config_k))
+    return emails.groupBy("day").agg(F.coalesce(players, F.lit(0)).cast("long").alias("players"))
 
 
 def approx_top_rigs(bus: DataFrame, top: int = 10, lg_config_k: int = 18) -> DataFrame:

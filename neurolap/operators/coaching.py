@@ -16,17 +16,17 @@ from neurolap.operators.population import as_of_cut_points, latest_cut_points
 
 # Feedback wording per tier. Replace this table to localise or restyle the messages.
 FOCUS_FEEDBACK = {
-    "p90": "Elite focus: this race puts you in the top 10% of all races.",
-    "p75": "Excellent concentration: among the best 25% of races.",
-    "p50": "Above average: solid, steady attention control.",
-    "default": "Good effort: holding focus under pressure is the first step to mastery.",
+    "p90": "more time in the focus zone than nine races in ten.",
+    "p75": "more time in the focus zone than three races in four.",
+    "p50": "more time in the focus zone than half of all races.",
+    "default": "less time in the focus zone than half of all races.",
 }
 RESILIENCE_FEEDBACK = {
-    "p10": "Remarkable resilience: you recovered from mistakes faster than 90% of players.",
-    "p25": "Very resilient: you reset your focus quickly after a collision.",
-    "default": "Staying calm after a mistake is hard; keep practising to shorten your recovery.",
+    "p10": "attention returned after collisions within the shortest tenth of times.",
+    "p25": "attention returned after collisions within the shortest quarter of times.",
+    "default": "attention returned after collisions later than in a quarter of races.",
 }
-NO_RESILIENCE_FEEDBACK = "No recovery from a collision was measured in this race."
+NO_RESILIENCE_FEEDBACK = "no collision with a later return to focus."
 
 
 def focus_tier(tzf: Column, p50: Column, p75: Column, p90: Column) -> Column:

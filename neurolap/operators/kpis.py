@@ -62,7 +62,8 @@ def event_windows(
     w = Window.partitionBy(*KEY).orderBy("ts_ms")
     before = w.rangeBetween(-window_ms, -1)
     after = w.rangeBetween(1, window_ms)
-    ahead = w.rangeBetween(1, Window.unboundedFollowing)
+    # Later rows, read backwards: a growing frame keeps one running minimum per race.
+    ahead = Window.partitionBy(*KEY).orderBy(F.desc("ts_ms")).rangeBetween(Window.unboundedPreceding, -1)
     eligible = F.col("eligible")
     attention = F.when(eligible, F.col("attention"))
     meditation = F.when(eligible, F.col("meditation"))

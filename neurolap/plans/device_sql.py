@@ -65,7 +65,7 @@ FROM records WHERE parse_ok AND {_int('blinkStrength')} IS NOT NULL"""
 
 CAPTURE_PARSE_REPORT = _with(_RECORDS) + """
 SELECT capture_id,
-       count(*) FILTER (WHERE record = '' AND NOT (is_last AND raw = '')) AS blank,
+       count(*) FILTER (WHERE record = '' AND NOT (is_last AND raw = '' AND position > 1)) AS blank,
        count(*) FILTER (WHERE record <> '' AND NOT parse_ok) AS malformed,
        count(*) FILTER (WHERE accepted) AS accepted,
        count(*) FILTER (WHERE has_esense AND NOT accepted) AS rejected,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from neurolap.functions import is_json_object
+from neurolap.sources.tables import read_by_race
 
 _FIELDS_EEG = "player int, attention int, meditation int, poorSignalLevel int, timeStamp bigint"
 _FIELDS_EVENT = "player int, eventType string, timestamp bigint, raceTimeSeconds double"
@@ -65,7 +66,7 @@ def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
     ``batch=<id>/`` prefix for the per-batch folders of a stream, so ``parse_raw_files``
     reads it like any other raw file.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = read_by_race(spark, path, "text", wholetext="true")
     prefix = F.concat(F.lit("batch="), F.col("batch").cast("string"), F.lit("/")) if "batch" in files.columns else F.lit("")
     named = files.select(
         F.concat(prefix, F.col("session_id"), F.lit("/"), F.col("file"), F.lit(".jsonl")).alias("path"),

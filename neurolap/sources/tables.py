@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from neurolap import schemas
 
@@ -29,6 +30,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_by_race(spark: SparkSession, path: str, source: str = "parquet", **options: str) -> DataFrame:
+    """Read a layer with one folder per race; race ids stay text, also those that look like numbers."""
+    reader = spark.read.format(source).options(**options)
+    schema = reader.load(path).schema
+    fields = [StructField(f.name, StringType() if f.name == "session_id" else f.dataType) for f in schema]
+    return reader.schema(StructType(fields)).load(path)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a file stream with its declared schema.
 

@@ -52,12 +52,11 @@ def test_distinct_players_daily(spark, folder):
     ),
     emails AS (
         SELECT CAST(epoch_ms(recv_ms) AS DATE) AS day,
-               unnest(json_extract_string(payload, '$.users[*].email')) AS email
+               unnest(json_extract_string(payload, '$.users[*].email') || [NULL]) AS email
         FROM starts
         WHERE json_extract_string(payload, '$.eventType') = 'raceStarted'
-          AND json_type(payload, '$.users') = 'ARRAY'
     )
-    SELECT day, count(DISTINCT email) FROM emails WHERE email IS NOT NULL AND email <> '' GROUP BY day"""
+    SELECT day, count(DISTINCT nullif(email, '')) FROM emails GROUP BY day"""
     _, exact = duckdb_rows(folder, sql)
     expected = dict(exact)
     rows = {r.day: r.players for r in bus_jobs.approx_distinct_players_daily(spark, folder).collect()}
