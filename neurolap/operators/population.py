@@ -66,11 +66,11 @@ def value_histogram(kpis: DataFrame) -> DataFrame:
 
 
 def merge_histograms(*hists: DataFrame) -> DataFrame:
-    """Sum of value histograms."""
+    """Sum of value histograms; negative counts take values out."""
     merged = hists[0]
     for h in hists[1:]:
         merged = merged.unionByName(h)
-    return merged.groupBy("kind", "cents").agg(F.sum("n").cast("long").alias("n"))
+    return merged.groupBy("kind", "cents").agg(F.sum("n").cast("long").alias("n")).filter("n != 0")
 
 
 def stats_from_histogram(hist: DataFrame, quantiles: tuple[float, ...] = params.QUANTILES) -> DataFrame:

@@ -1,18 +1,19 @@
 """Processing of finished races on the live bus, one micro-batch at a time.
 
-Each batch of the gated stream (kept samples and events plus end-signal triggers):
-
-1. appends its rows to the gated store and the raw JSON-lines layer, keyed by batch id;
-2. records the first end signal of each triggered race (its order among races);
-3. processes the races triggered for the first time: trusted timeline partition and KPI rows
-   (a race triggered again is not processed twice; if the batch fails as a whole, its races
-   are retried one by one and a failing race is recorded and skipped);
-4. replaces the global statistics record, upserts user-race facts and recomputes the
-   profiles of the affected emails, and writes the race documents of the new races, ranked
-   against all races finished so far (documents of earlier races are never revised).
-
-Tables are versioned by batch id (``SnapshotTable``), so a replayed batch rewrites the same
-versions from the same inputs.
+Each batch of bus messages:
+
+1. goes through the race gate, which appends the kept messages and the raw JSON lines;
+2. finds the races to process: those with an end signal so far that got new messages, or their
+   first end signal, in this batch. An end signal may come before its race, and a race may go on
+   in later batches: the race is then processed again from all of its messages;
+3. replaces these races' trusted timelines and KPI rows, and brings the global statistics and the
+   profiles of their users up to date.
+
+Race documents rank a race among all races that finished before it and are never revised, so they
+wait until no earlier finish can arrive any more: see ``FinishedRaces.release``.
+
+Tables are written per batch id, so a replayed batch rewrites its own rows from the same inputs. A
+batch that fails is replayed whole; damaged payloads give null fields and make no race fail.
 """
 
 from __future__ import annotations
@@ -22,15 +23,8 @@ from pyspark.sql import functions as F
 
 from neurolap import schemas
 from neurolap.operators import coaching, kpis, population, profiles, results, timeline
-from neurolap.sources.sinks import (
-    BatchTable,
-    SnapshotTable,
-    race_documents,
-    read_trusted,
-    write_documents,
-    write_raw_layer,
-    write_trusted,
-)
+from neurolap.sources.sinks import BatchTable, SnapshotTable, race_documents, write_documents, write_trusted
+from neurolap.streaming.bus_gate import GatedBus
 
 
 def gated_samples(gated: DataFrame) -> DataFrame:
@@ -53,125 +47,173 @@ ALL_OUTPUTS = frozenset({"stats", "profiles", "refined"})
 class FinishedRaces:
     """``foreachBatch`` handler; ``root`` is a shared folder holding all of its tables.
 
-    The raw layer, trusted timeline and KPI facts are always kept; ``outputs`` chooses which
-    of the global statistics, user profiles and race documents are kept up to date too.
+    The raw layer, trusted timeline and KPI facts are always kept; ``outputs`` chooses which of the
+    global statistics, user profiles and race documents are kept too. With ``hold_ms``, each batch
+    releases the documents of races that finished that long before its newest message.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, accounts: DataFrame, outputs: frozenset[str] = ALL_OUTPUTS
+        self,
+        spark: SparkSession,
+        root: str,
+        accounts: DataFrame,
+        outputs: frozenset[str] = ALL_OUTPUTS,
+        hold_ms: int | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial_accounts = accounts.select("user_id", "email", "created_at")
         self.outputs = frozenset(outputs)
-        # Facts are appended per batch (a race is processed once); profiles are replaced per
-        # email, so they are read as the newest row per email; the statistics are one record.
+        self.hold_ms = hold_ms
+        self.bus = GatedBus(spark, self.root)
         self.new_accounts = BatchTable(spark, f"{self.root}/accounts")
-        self.trigger_log = BatchTable(spark, f"{self.root}/triggers")
+        # Per batch and race: whether it got messages, and its first end signal in the batch.
+        self.activity = BatchTable(spark, f"{self.root}/activity")
+        # Races processed per batch; their rows of that batch replace those of earlier ones.
         self.processed = BatchTable(spark, f"{self.root}/processed")
-        self.kpis = BatchTable(spark, f"{self.root}/kpis")
+        self.kpi_log = BatchTable(spark, f"{self.root}/kpis")
+        self.user_race_log = BatchTable(spark, f"{self.root}/user_races")
+        self.profile_log = BatchTable(spark, f"{self.root}/profiles")
         self.stats = SnapshotTable(spark, f"{self.root}/global_stats")
         self.histogram = SnapshotTable(spark, f"{self.root}/value_histogram")
-        self.user_races = BatchTable(spark, f"{self.root}/user_races")
-        self.profile_log = BatchTable(spark, f"{self.root}/profiles")
         self.refined = BatchTable(spark, f"{self.root}/refined")
 
-    # -- stores -------------------------------------------------------------------------------
-    def gated_store(self) -> DataFrame:
-        return self.spark.read.schema(
-            "rig_id long, seq long, recv_ms long, session_id string, kind string, player int, payload string, batch long"
-        ).parquet(f"{self.root}/gated")
+    # -- tables -------------------------------------------------------------------------------
+    def _current(self, log: BatchTable, before: int | None = None) -> DataFrame | None:
+        """Rows of every race as its newest processing wrote them."""
+        rows = log.read(before, with_batch=True)
+        if rows is None:
+            return None
+        newest = self.processed.read(before, with_batch=True).groupBy("session_id").agg(F.max("batch").alias("batch"))
+        return rows.join(newest, ["session_id", "batch"]).drop("batch")
 
-    def triggers(self, before: int | None = None) -> DataFrame | None:
-        """(session_id, first_end_ms): each triggered race with its first end signal."""
-        log = self.trigger_log.read(before)
-        return None if log is None else log.groupBy("session_id").agg(F.min("first_end_ms").alias("first_end_ms"))
+    def kpis(self) -> DataFrame | None:
+        """KPI rows of all finished races; None before the first one."""
+        return self._current(self.kpi_log)
+
+    def profiles(self) -> DataFrame | None:
+        """Profiles of all users with finished races: the newest record of every email."""
+        newest = self.profile_log.latest(["email"])
+        return None if newest is None else newest.join(self._current(self.user_race_log), "email", "left_semi")
 
     def accounts(self, before: int | None = None) -> DataFrame:
         """The account store: the initial accounts plus those created by earlier batches."""
         created = self.new_accounts.read(before)
         return self.initial_accounts if created is None else self.initial_accounts.unionByName(created)
 
-    def profiles(self) -> DataFrame | None:
-        """Current profiles: the newest record of every email."""
-        return self.profile_log.latest(["email"])
-
-    def _race_order(self, triggers: DataFrame) -> DataFrame:
-        return triggers.select("session_id", F.timestamp_millis("first_end_ms").alias("race_ts"))
+    def first_ends(self, before: int | None = None) -> DataFrame:
+        """(session_id, first_end_ms) of every race with an end signal."""
+        log = self.activity.read(before)
+        if log is None:
+            return self.spark.createDataFrame([], "session_id string, first_end_ms long")
+        ends = log.filter(F.col("first_end_ms").isNotNull())
+        return ends.groupBy("session_id").agg(F.min("first_end_ms").alias("first_end_ms"))
 
     # -- per batch ------------------------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = batch.filter(F.col("kind").isin("sample", "event"))
-        # Rows clustered by race, so the race filter of later batches skips row groups by
-        # their min/max statistics instead of reading the whole store.
-        (
-            rows.withColumn("batch", F.lit(batch_id))
-            .repartition("session_id")
-            .sortWithinPartitions("session_id", "seq")
-            .write.mode("overwrite")
-            .parquet(f"{self.root}/gated/batch={batch_id}")
+        self.bus(batch, batch_id)
+        is_end = F.col("kind") == "trigger"
+        seen = self.bus.rows.of_batch(batch_id).groupBy("session_id").agg(
+            F.max(~is_end).alias("has_rows"), F.min(F.when(is_end, F.col("recv_ms"))).alias("first_end_ms")
         )
-        write_raw_layer(rows, f"{self.root}/raw", batch_id)
-
-        new_triggers = batch.filter(F.col("kind") == "trigger").groupBy("session_id").agg(
-            F.min("recv_ms").alias("first_end_ms")
+        self.activity.write(seen, batch_id)
+        self.processed.write(self._due(batch_id), batch_id)
+        due = self.processed.of_batch(batch_id)
+        if not due.isEmpty():
+            self._process(due, batch_id)
+        if self.hold_ms is not None:
+            newest = self.bus.rows.of_batch(batch_id).agg(F.max("recv_ms")).first()[0]
+            if newest is not None:
+                self.release(newest - self.hold_ms)
+
+    def _due(self, batch_id: int) -> DataFrame:
+        known = self.first_ends(before=batch_id).withColumnRenamed("first_end_ms", "known_ms")
+        rows = self.activity.of_batch(batch_id).join(known, "session_id", "left")
+        ended = F.coalesce("known_ms", "first_end_ms").isNotNull()
+        earlier_end = F.col("first_end_ms").isNotNull() & (
+            F.col("known_ms").isNull() | (F.col("first_end_ms") < F.col("known_ms"))
         )
-        self.trigger_log.write(new_triggers, batch_id)
-        triggers = self.triggers()
-
-        done = self.processed.read(before=batch_id)
-        fresh = new_triggers.select("session_id")
-        if done is not None:
-            fresh = fresh.join(done.select("session_id"), "session_id", "left_anti")
-        fresh_ids = [r.session_id for r in fresh.collect()]
-        batch.unpersist()
-        if not fresh_ids:
-            return
+        return rows.filter((F.col("has_rows") & ended) | earlier_end).select("session_id")
+
+    def _rows_of(self, due: DataFrame) -> DataFrame:
+        """All kept messages of the races, read from only those batches that hold some."""
+        holding = self.activity.read(with_batch=True).filter("has_rows").join(due, "session_id", "left_semi")
+        batches = [r.batch for r in holding.select("batch").distinct().collect()]
+        rows = self.bus.rows.read(with_batch=True).filter(F.col("batch").isin(batches))
+        return rows.drop("batch").join(due, "session_id", "left_semi")
 
-        new_kpis, status = self._process(fresh_ids, batch_id)
-        self.processed.write(status, batch_id)
-        self.kpis.write(new_kpis, batch_id)
-        facts = self.kpis.read()
+    def _process(self, due: DataFrame, batch_id: int) -> None:
+        gated = self._rows_of(due)
+        events = gated_events(gated)
+        merged = timeline.trusted_timeline(gated_samples(gated), events).persist()
+        write_trusted(merged, f"{self.root}/trusted")
+        self.kpi_log.write(kpis.session_kpis(merged), batch_id)
+        merged.unpersist()
         if "stats" in self.outputs:
-            self._stats(new_kpis, batch_id)
+            self._stats(due, batch_id)
         if "profiles" in self.outputs:
-            self._profiles(facts, triggers, fresh_ids, batch_id)
-        if "refined" in self.outputs:
-            self._refined(facts, triggers, fresh_ids, batch_id)
+            self._profiles(due, events, batch_id)
 
-    def _race_kpis(self, session_ids: list[str]) -> DataFrame:
-        gated = self.gated_store().filter(F.col("session_id").isin(session_ids))
-        tl = timeline.trusted_timeline(gated_samples(gated), gated_events(gated))
-        write_trusted(tl, f"{self.root}/trusted")
-        return kpis.session_kpis(read_trusted(self.spark, f"{self.root}/trusted", session_ids))
+    def _stats(self, due: DataFrame, batch_id: int) -> None:
+        """Global statistics from the cumulative value histogram: that of the last batch, plus the new
+        rows of this batch's races, less the rows they replace."""
+        parts = [population.value_histogram(self.kpi_log.of_batch(batch_id))]
+        earlier, replaced = self.histogram.read(before=batch_id), self._current(self.kpi_log, before=batch_id)
+        if earlier is not None:
+            parts.append(earlier)
+        if replaced is not None:
+            old = population.value_histogram(replaced.join(due, "session_id", "left_semi"))
+            parts.append(old.withColumn("n", -F.col("n")))
+        self.histogram.write(population.merge_histograms(*parts), batch_id)
+        self.stats.write(population.stats_from_histogram(self.histogram.read()), batch_id)
 
-    def _process(self, session_ids: list[str], batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """KPI rows of the races and a status row per race; failures are isolated per race.
+    def _profiles(self, due: DataFrame, events: DataFrame, batch_id: int) -> None:
+        ends = self.first_ends().select("session_id", F.timestamp_millis("first_end_ms").alias("race_ts"))
+        races = profiles.user_races(
+            self.kpi_log.of_batch(batch_id), results.rosters(events), results.race_results(events), ends
+        ).select("session_id", "player", "email", "race_ts", "race_time_seconds", "is_winner", "tzf_pct", "tzc_pct",
+                 "fatigue_slope", "lfo_avg_seconds")
+        self.user_race_log.write(races, batch_id)
+        affected = self.user_race_log.of_batch(batch_id).select("email")
+        replaced = self._current(self.user_race_log, before=batch_id)
+        if replaced is not None:
+            affected = affected.unionByName(replaced.join(due, "session_id", "left_semi").select("email"))
+        affected = affected.distinct()
+        accounts = self._register(affected, ends.join(due, "session_id", "left_semi"), batch_id)
+        changed = self._current(self.user_race_log).join(affected, "email", "left_semi")
+        self.profile_log.write(profiles.user_profiles(changed, accounts), batch_id)
+
+    def _register(self, emails: DataFrame, ends: DataFrame, batch_id: int) -> DataFrame:
+        """Account store after this batch: earlier accounts plus one per new email, created at
+        the first end signal of the batch's races, so a replayed batch writes the same rows."""
+        new = profiles.resolve_user_ids(emails, self.accounts(before=batch_id)).filter("is_new")
+        self.new_accounts.write(profiles.new_accounts(new, ends.agg(F.min("race_ts")).scalar()), batch_id)
+        return self.accounts()
+
+    # -- race documents -------------------------------------------------------------------------
+    def release(self, before_ms: int | None = None) -> None:
+        """Rank the races that first ended before ``before_ms`` (all, if None) and write the documents of
+        those that have none yet.
 
-        The races of a batch are processed together; if that fails, they are retried one
-        by one into a separate folder and a race that still fails is recorded as failed.
+        Call it without a limit once the source is drained. On a running stream, the limit must lie so
+        far back that every rig has delivered its messages up to it.
         """
-        together = f"{self.root}/kpi_batches/batch={batch_id}"
-        one_by_one = f"{self.root}/kpi_retries/batch={batch_id}"
-        ok, failed = list(session_ids), []
-        path = together
-        try:
-            self._race_kpis(session_ids).write.mode("overwrite").parquet(together)
-        except Exception:
-            ok, path = [], one_by_one
-            for sid in session_ids:
-                try:
-                    self._race_kpis([sid]).write.mode("overwrite").parquet(f"{one_by_one}/race={sid}")
-                    ok.append(sid)
-                except Exception:
-                    failed.append(sid)
-        new_kpis = self.spark.read.parquet(path).select(*kpis.KPI_COLUMNS) if ok else self.empty_kpis(self.spark)
-        status = self.spark.createDataFrame(
-            [(s, "processed") for s in ok] + [(s, "failed") for s in failed], "session_id string, status string"
-        )
-        return new_kpis, status
+        facts = self.kpis()
+        if facts is None or "refined" not in self.outputs:
+            return
+        version = self.activity.batches()[-1]
+        ends = self.first_ends().join(facts, "session_id", "left_semi")
+        if before_ms is not None:
+            ends = ends.filter(F.col("first_end_ms") < before_ms)
+        ranked = coaching.refined_as_of(facts, ends.withColumnRenamed("first_end_ms", "order_key"))
+        earlier = self.refined.read(before=version)
+        if earlier is not None:
+            ranked = ranked.join(earlier.select("session_id").distinct(), "session_id", "left_anti")
+        self.refined.write(ranked, version)
+        documents = race_documents(self.refined.of_batch(version), facts)
+        write_documents(documents, f"{self.root}/documents/batch={version}")
 
+    # -- results before any race has finished ------------------------------------------------------
     @staticmethod
     def empty_kpis(spark: SparkSession) -> DataFrame:
         """KPI rows of no race (the schema of the KPI table before any race has finished)."""
@@ -187,46 +229,3 @@ class FinishedRaces:
     def empty_refined(self) -> DataFrame:
         order = self.spark.createDataFrame([], "session_id string, order_key long")
         return coaching.refined_as_of(self.empty_kpis(self.spark), order)
-
-    def _profiles(self, facts: DataFrame, triggers: DataFrame, fresh_ids: list[str], batch_id: int) -> None:
-        gated = self.gated_store().filter(F.col("session_id").isin(fresh_ids))
-        events = gated_events(gated)
-        fresh_facts = facts.filter(F.col("session_id").isin(fresh_ids))
-        races = profiles.user_races(
-            fresh_facts, results.rosters(events), results.race_results(events), self._race_order(triggers)
-        ).select("session_id", "player", "email", "race_ts", "race_time_seconds", "is_winner", "tzf_pct", "tzc_pct",
-                 "fatigue_slope", "lfo_avg_seconds")
-        self.user_races.write(races, batch_id)
-        all_races = self.user_races.read()
-        affected = races.select("email").distinct()
-        accounts = self._register(affected, triggers, fresh_ids, batch_id)
-        changed = profiles.user_profiles(all_races.join(affected, "email", "left_semi"), accounts)
-        self.profile_log.write(changed, batch_id)
-
-    def _stats(self, new_kpis: DataFrame, batch_id: int) -> None:
-        """Global statistics from the cumulative value histogram: the histogram before this
-        batch plus this batch's races, so the cost follows the value grid, not the races."""
-        earlier = self.histogram.read(before=batch_id)
-        fresh = population.value_histogram(new_kpis)
-        self.histogram.write(fresh if earlier is None else population.merge_histograms(earlier, fresh), batch_id)
-        self.stats.write(population.stats_from_histogram(self.histogram.read()), batch_id)
-
-    def _register(self, emails: DataFrame, triggers: DataFrame, fresh_ids: list[str], batch_id: int) -> DataFrame:
-        """Account store after this batch: earlier accounts plus one per new email, created at
-        the first end signal of the batch's races, so a replayed batch writes the same rows."""
-        accounts = self.accounts(before=batch_id)
-        new = profiles.resolve_user_ids(emails, accounts).filter("is_new")
-        created = triggers.filter(F.col("session_id").isin(fresh_ids)).agg(F.min("first_end_ms")).scalar()
-        self.new_accounts.write(profiles.new_accounts(new, F.timestamp_millis(created)), batch_id)
-        return self.accounts()
-
-    def _refined(self, facts: DataFrame, triggers: DataFrame, fresh_ids: list[str], batch_id: int) -> None:
-        order = triggers.select("session_id", F.col("first_end_ms").alias("order_key"))
-        ranked = coaching.refined_as_of(facts, order.join(facts.select("session_id").distinct(), "session_id", "left_semi"))
-        fresh = ranked.filter(F.col("session_id").isin(fresh_ids))
-        earlier = self.refined.read(before=batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("session_id"), "session_id", "left_anti")
-        self.refined.write(fresh, batch_id)
-        docs = race_documents(self.refined.read().filter(F.col("session_id").isin(fresh_ids)), facts)
-        write_documents(docs, f"{self.root}/documents/batch={batch_id}")

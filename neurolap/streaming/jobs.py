@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from neurolap.operators import devices, gate, gestures
+from neurolap.operators import devices, gestures
 from neurolap.sources import captures
 from neurolap.sources.bus import parse_payloads
 from neurolap.streaming import state
+from neurolap.streaming.bus_gate import GatedBus
 from neurolap.streaming.finished import FinishedRaces
 
 
@@ -41,18 +42,17 @@ def device_alerts(status_stream: DataFrame, sink: str, checkpoint: str, availabl
     return _append(devices.device_health_alerts(status_stream), sink, checkpoint, "device_alerts", available_now)
 
 
-def gated_stream(bus_stream: DataFrame) -> DataFrame:
-    """Kept samples and events with their race, and end-signal triggers, from the bus stream."""
-    messages = gate.gate_messages(bus_stream, block=1).select(*[c.split()[0] for c in state.GATE_INPUT.split(", ")])
-    return messages.groupBy("rig_id").applyInPandasWithState(
-        state.session_gate, state.GATE_OUTPUT, state.GATE_STATE, "append", "NoTimeout"
-    )
+def _per_batch(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str, available_now: bool
+) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def session_gate(bus_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """The race gate: kept rows appended to Parquet (raw JSON lines come from FinishedRaces)."""
-    kept = gated_stream(bus_stream).filter(F.col("kind") != "trigger")
-    return _append(kept, sink, checkpoint, "session_gate", available_now)
+def session_gate(bus_stream: DataFrame, gated: GatedBus, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """The race gate: kept messages appended to ``gated.rows`` and to the raw layer as JSON lines."""
+    return _per_batch(bus_stream, gated, checkpoint, "session_gate", available_now)
 
 
 def live_stats(bus_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -89,7 +89,4 @@ def finished_races(
 ) -> StreamingQuery:
     """Process every race whose end signal arrives: raw layer, trusted timeline, KPIs,
     global statistics, profiles and race documents, in ``foreachBatch``."""
-    writer = gated_stream(bus_stream).writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
-    writer = writer.queryName("finished_races")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _per_batch(bus_stream, processor, checkpoint, "finished_races", available_now)

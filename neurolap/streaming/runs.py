@@ -14,6 +14,7 @@ from neurolap.operators import kpis, population
 from neurolap.session import run_dir
 from neurolap.sources.tables import read_table, stream_table
 from neurolap.streaming import jobs
+from neurolap.streaming.bus_gate import GatedBus
 from neurolap.streaming.finished import ALL_OUTPUTS, FinishedRaces
 
 
@@ -34,8 +35,9 @@ def stream_device_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_session_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Rows kept by the race gate run over the bus stream."""
     root = run_dir(spark, "session_gate")
-    jobs.run_to_end(jobs.session_gate(stream_table(spark, folder, "bus_log"), f"{root}/out", f"{root}/ckpt"))
-    return spark.read.parquet(f"{root}/out").select("rig_id", "seq", "session_id", "kind", "player", "payload")
+    gated = GatedBus(spark, f"{root}/tables")
+    jobs.run_to_end(jobs.session_gate(stream_table(spark, folder, "bus_log"), gated, f"{root}/ckpt"))
+    return gated.rows.read().filter("kind != 'trigger'").select("rig_id", "seq", "session_id", "kind", "player", "payload")
 
 
 def stream_live_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,12 +59,13 @@ def finished_races_run(spark: SparkSession, folder: str, outputs: frozenset[str]
     root = run_dir(spark, "finished_races")
     processor = FinishedRaces(spark, f"{root}/tables", read_table(spark, folder, "player_accounts"), outputs)
     jobs.run_to_end(jobs.finished_races(stream_table(spark, folder, "bus_log"), processor, f"{root}/ckpt"))
+    processor.release()
     return processor
 
 
 def process_finished_races(spark: SparkSession, folder: str) -> DataFrame:
     """KPI rows of every race triggered by an end signal on the bus stream."""
-    facts = finished_races_run(spark, folder, frozenset()).kpis.read()
+    facts = finished_races_run(spark, folder, frozenset()).kpis()
     return (facts if facts is not None else FinishedRaces.empty_kpis(spark)).select(*kpis.KPI_COLUMNS)
 
 

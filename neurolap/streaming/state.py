@@ -10,13 +10,6 @@ from pyspark.sql.streaming.state import GroupState
 
 from neurolap import params
 
-GATE_INPUT = (
-    "rig_id long, seq long, recv_ms long, channel string, payload string, player int, msg_session string, "
-    "is_start boolean, is_bad_start boolean, is_end boolean"
-)
-GATE_OUTPUT = "rig_id long, seq long, recv_ms long, session_id string, kind string, player int, payload string"
-GATE_STATE = "last_seq long, open_race string"
-
 
 def _fresh(pdfs: Iterator[pd.DataFrame], last_seq) -> pd.DataFrame:
     pdf = pd.concat(list(pdfs), ignore_index=True)
@@ -26,55 +19,6 @@ def _fresh(pdfs: Iterator[pd.DataFrame], last_seq) -> pd.DataFrame:
     return pdf.reset_index(drop=True)
 
 
-def session_gate(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Race gate of one rig over one batch. State: last seq taken and the open race.
-
-    Emits kept samples and events with their race, plus one 'trigger' row per end signal
-    carrying a non-empty race id (whether or not it closed the open race).
-    """
-    last_seq, open_race = state.get if state.exists else (None, None)
-    pdf = _fresh(pdfs, last_seq)
-    if pdf.empty:
-        return
-    is_start = pdf["is_start"].fillna(False).to_numpy(bool)
-    run = np.cumsum(is_start)
-    start_session = pd.Series(np.where(is_start, pdf["msg_session"], None), dtype=object)
-    run_session = start_session.copy()
-    run_session[run == 0] = open_race
-    run_session = run_session.groupby(run).transform("first")
-    msg_session = pdf["msg_session"]
-    same = msg_session.notna() & run_session.notna() & (msg_session == run_session)
-    is_end = pdf["is_end"].fillna(False)
-    matched = (is_end & same).astype(int)
-    closed_through = matched.groupby(run).cumsum()
-    closed_before = (closed_through - matched) > 0
-    open_now = run_session.where(~closed_before & run_session.notna(), None)
-    is_event = pdf["channel"] == "gameEvent"
-    player = pdf["player"]
-    kept_event = is_event & (pd.Series(is_start) | (~pdf["is_bad_start"].fillna(False) & msg_session.notna() & (msg_session == open_now)))
-    kept_sample = (pdf["channel"] == "eSense") & open_now.notna() & player.notna() & (player.fillna(0) != 0)
-    trigger = is_end & msg_session.notna() & (msg_session.fillna("") != "")
-    kind = np.select([kept_sample, kept_event, trigger], ["sample", "event", "trigger"], default=None)
-    session = np.where(kept_sample, open_now, np.where(kept_event | trigger, msg_session, None))
-    out = pd.DataFrame(
-        {
-            "rig_id": pdf["rig_id"],
-            "seq": pdf["seq"],
-            "recv_ms": pdf["recv_ms"],
-            "session_id": session,
-            "kind": kind,
-            "player": player,
-            "payload": pdf["payload"],
-        }
-    )
-    out = out[out["kind"].notna()]
-    last_run_closed = closed_through[run == run[-1]].iloc[-1] > 0
-    final_open = None if last_run_closed else run_session.iloc[-1]
-    state.update((int(pdf["seq"].iloc[-1]), final_open))
-    if not out.empty:
-        yield out
-
-
 LIVE_INPUT = "rig_id long, player int, seq long, attention int, status string, poorSignalLevel int"
 LIVE_OUTPUT = (
     "rig_id long, player int, last_seq long, readings long, rolling_mean double, peak int, last_attention int, "

@@ -6,14 +6,17 @@ arrive and the query resumes from its checkpoint. The final output is compared w
 reference SQL over the whole table.
 """
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from neurolap.operators.kpis import KPI_COLUMNS
 from neurolap.plans import bus_sql, device_sql
 from neurolap.sources.tables import read_table, stream_table
 from neurolap.streaming import jobs
+from neurolap.streaming.bus_gate import GatedBus
 from neurolap.streaming.finished import FinishedRaces
 from tests.reference import differences, normalized
 
@@ -50,9 +53,9 @@ def small(data_dir):
 
 
 def test_session_gate_across_batches(spark, small, scratch):
-    sink, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    _run_in_two_halves(spark, small, scratch, "bus_log", "seq", lambda s: jobs.session_gate(s, sink, ckpt))
-    got = spark.read.parquet(sink).select("rig_id", "seq", "session_id", "kind", "player", "payload")
+    gated, ckpt = GatedBus(spark, f"{scratch}/tables"), f"{scratch}/ckpt"
+    _run_in_two_halves(spark, small, scratch, "bus_log", "seq", lambda s: jobs.session_gate(s, gated, ckpt))
+    got = gated.rows.read().filter("kind != 'trigger'").select("rig_id", "seq", "session_id", "kind", "player", "payload")
     assert not differences(got, small, bus_sql.STREAM_SESSION_GATE)
 
 
@@ -86,8 +89,10 @@ def test_finished_races_across_batches(spark, small, scratch):
     processor = FinishedRaces(spark, f"{scratch}/tables", read_table(spark, small, "player_accounts"))
     ckpt = f"{scratch}/ckpt"
     _run_in_two_halves(spark, small, scratch, "bus_log", "seq", lambda s: jobs.finished_races(s, processor, ckpt))
-    assert not differences(processor.kpis.read(), small, bus_sql.PROCESS_FINISHED_RACES)
+    processor.release()
+    assert not differences(processor.kpis().select(*KPI_COLUMNS), small, bus_sql.PROCESS_FINISHED_RACES)
     assert not differences(processor.stats.read(), small, bus_sql.STREAM_GLOBAL_STATS)
+    assert not differences(processor.refined.read(), small, bus_sql.STREAM_REFINED_SUMMARIES)
 
 
 def test_streamed_profiles_keep_ids_distinct(spark, small, scratch):
@@ -106,31 +111,60 @@ def test_streamed_profiles_keep_ids_distinct(spark, small, scratch):
 
 
 def test_replayed_batch_changes_nothing(spark, small, scratch):
-    from neurolap.operators import gate
-
-    states = gate.gate_states(read_table(spark, small, "bus_log"))
-    kept = states.filter("kept").select(
-        "rig_id", "seq", "recv_ms", F.col("open_session").alias("session_id"), "kind", "player", "payload"
-    )
-    triggers = states.filter(
-        (F.col("channel") == "hasFinished") & F.col("msg_session").isNotNull() & (F.col("msg_session") != "")
-    ).select(
-        "rig_id", "seq", "recv_ms", F.col("msg_session").alias("session_id"), F.lit("trigger").alias("kind"),
-        "player", "payload",
-    )
-    batch = kept.unionByName(triggers)
+    batch = read_table(spark, small, "bus_log")
     processor = FinishedRaces(spark, f"{scratch}/tables", read_table(spark, small, "player_accounts"))
 
     def tables():
         return [
-            normalized(processor.kpis.read().collect()),
+            normalized(processor.kpis().collect()),
             normalized(processor.stats.read().collect()),
             normalized(processor.profiles().collect()),
             normalized(processor.refined.read().collect()),
         ]
 
     processor(batch, 0)
+    processor.release()
     first = tables()
     processor(batch, 0)
+    processor.release()
     assert tables() == first
-    assert not differences(processor.kpis.read(), small, bus_sql.PROCESS_FINISHED_RACES)
+    assert not differences(processor.kpis().select(*KPI_COLUMNS), small, bus_sql.PROCESS_FINISHED_RACES)
+
+
+def _message(rig, seq, channel, **payload):
+    return rig, seq, 1_770_000_000_000 + 1000 * seq, channel, json.dumps(payload)
+
+
+def _race(rig, first, name, attention, email):
+    """Made-up messages of one race: a start with its roster, twelve samples, a finish, an end signal."""
+    at = 1_770_000_000_000 + 1000 * first
+    roster = [{"playerId": 1, "email": email}]
+    start = _message(rig, first, "gameEvent", sessionId=name, eventType="raceStarted", timestamp=at, users=roster)
+    samples = [
+        _message(rig, first + i, "eSense", player=1, attention=attention + i, meditation=50, poorSignalLevel=0,
+                 timeStamp=at + 1000 * i, eegPower={"theta": 100 + i, "highBeta": 50})
+        for i in range(1, 13)
+    ]
+    finish = _message(rig, first + 13, "gameEvent", sessionId=name, eventType="hasFinished", player=1,
+                      timestamp=at + 13_000, raceTimeSeconds=13.0)
+    return [start, *samples, finish, _message(rig, first + 14, "hasFinished", sessionId=name)]
+
+
+def test_results_do_not_depend_on_batches(spark, scratch):
+    """An end signal ahead of its race, a race over three batches, and an earlier finish that arrives last."""
+    early = _message(3, 1, "hasFinished", sessionId="0042")
+    long_race, late = _race(1, 100, "0042", 65, "ann@example.org"), _race(2, 20, "b", 60, "bob@example.org")
+    accounts = spark.createDataFrame([], "user_id long, email string, created_at timestamp")
+
+    def run(name, batches):
+        processor = FinishedRaces(spark, f"{scratch}/{name}", accounts)
+        for k, rows in enumerate(batches):
+            processor(spark.createDataFrame(rows, "rig_id long, seq long, recv_ms long, channel string, payload string"), k)
+        processor.release()
+        profiles = processor.profiles().drop("user_id")
+        tables = (processor.kpis(), processor.stats.read(), profiles, processor.refined.read())
+        return [normalized(t.select(sorted(t.columns)).collect()) for t in tables]
+
+    whole = run("whole", [[early, *long_race, *late]])
+    assert [len(t) for t in whole] == [2, 1, 2, 2]
+    assert run("cut", [[early], long_race[:5], long_race[5:9], long_race[9:], late]) == whole
