@@ -267,3 +267,59 @@ def signal_dropouts(timeline: DataFrame) -> DataFrame:
         F.coalesce("longest_dropout", F.lit(0)).alias("longest_dropout"),
         "longest_dropout_ms",
     )
+
+
+def focus_duels(timeline: DataFrame, results: DataFrame) -> DataFrame:
+    """Per race of players 1 and 2: seconds each led in attention, seconds level, lead changes, winner.
+
+    A reading holds until the player's next one. The duel runs from the first instant at which both
+    have a reading to the earlier of their last ones; races without such a stretch have no row.
+    """
+    rows = with_ts_ms(timeline).filter(
+        F.col("player").isin(1, 2) & F.col("is_signal_valid") & F.col("ts_ms").isNotNull() & F.col("attention").isNotNull()
+    )
+    race = Window.partitionBy("session_id")
+    order = race.orderBy("ts_ms", "seq")
+
+    def held(player: int) -> Column:
+        return F.last(F.when(F.col("player") == player, F.col("attention")), ignorenulls=True).over(order)
+
+    def last_reading(player: int) -> Column:
+        return F.max(F.when(F.col("player") == player, F.col("ts_ms"))).over(race)
+
+    # least() skips NULLs, but then one player has no reading and no stretch has a lead.
+    until = F.least(F.lead("ts_ms").over(order), last_reading(1), last_reading(2))
+    stretches = (
+        rows.withColumn("lead", F.signum(held(1) - held(2)))
+        .withColumn("seconds", (until - F.col("ts_ms")) / 1000.0)
+        .filter(F.col("lead").isNotNull() & (F.col("seconds") > 0))
+    )
+    leader = F.when(F.col("lead") != 0, F.col("lead"))
+    previous = F.last(leader, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def seconds(lead: int) -> Column:
+        return F.sum(F.when(F.col("lead") == lead, F.col("seconds")).otherwise(0.0))
+
+    duels = stretches.withColumn("passed", leader != previous).groupBy("session_id").agg(
+        seconds(1).alias("seconds_led_1"),
+        seconds(-1).alias("seconds_led_2"),
+        seconds(0).alias("seconds_level"),
+        F.count_if("passed").alias("lead_changes"),
+    )
+    winners = results.filter("is_winner").select("session_id", F.col("player").alias("winner"))
+    return duels.join(winners, "session_id", "left")
+
+
+def boost_focus_effect(changes: DataFrame, seats: DataFrame) -> DataFrame:
+    """Per email: boosts with samples on both sides, and how attention and meditation changed around them.
+
+    ``changes``: event_focus_changes; ``seats``: the roster table (session_id, player, email).
+    """
+    boosts = changes.filter(F.col("event_type") == "boost").join(seats.select("session_id", "player", "email"), list(KEY))
+    return boosts.groupBy("email").agg(
+        F.count(F.lit(1)).alias("boosts"),
+        F.avg("focus_change").alias("mean_focus_change"),
+        F.avg("calm_change").alias("mean_calm_change"),
+        F.count_if(F.col("focus_change") > 0).alias("focus_up"),
+        F.count_if(F.col("focus_change") < 0).alias("focus_down"),
+    )

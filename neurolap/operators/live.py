@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurolap import params
+from neurolap.functions.ranking import bucketed_rank
 from neurolap.sources.bus import esense_messages
 
 STREAM = ("rig_id", "player")
@@ -54,9 +55,37 @@ def live_stats(
     )
 
 
-def rolling_attention(messages: DataFrame, mean_length: int = params.LIVE_MEAN_LENGTH) -> DataFrame:
-    """Per message: the rolling mean the dashboard shows (half up) and the running peak."""
-    w = Window.partitionBy(*STREAM).orderBy("seq")
-    mean = F.avg(F.coalesce(F.col("attention"), F.lit(0))).over(w.rowsBetween(-(mean_length - 1), 0))
-    peak = F.greatest(F.lit(0), F.max("attention").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return messages.select(*STREAM, "seq", "attention", mean.alias("rolling_mean"), F.floor(mean + 0.5).alias("shown_mean"), peak.alias("peak"))
+def rolling_attention(
+    messages: DataFrame, mean_length: int = params.LIVE_MEAN_LENGTH, chunk: int = params.SEQ_BLOCK
+) -> DataFrame:
+    """Per message: the mean attention of its last ``mean_length`` readings (NULL as 0), also as the whole
+    number the dashboard shows (half up), and the peak so far.
+
+    A busy stream is cut into chunks of ``chunk`` readings. Each chunk also gets the readings
+    just before it, for its first means, and the peak of all chunks before it.
+    """
+    place = F.col("_n") - 1
+    ranked = bucketed_rank(
+        messages.select(*STREAM, "seq", "attention"), [F.col("seq")], F.floor(F.col("seq") / F.lit(chunk)), keys=list(STREAM), rank_col="_n"
+    ).withColumn("_chunk", F.floor(place / F.lit(chunk)))
+    last_needed = F.floor((place + mean_length - 1) / F.lit(chunk))
+    rows = ranked.withColumn("_in", F.explode(F.sequence("_chunk", last_needed)))
+    w = Window.partitionBy(*STREAM, "_in").orderBy("_n")
+    peaks = ranked.groupBy(*STREAM, "_chunk").agg(F.max("attention").alias("_top"))
+    before = Window.partitionBy(*STREAM).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = peaks.select(*STREAM, "_chunk", F.max("_top").over(before).alias("_before"))
+    return (
+        rows.withColumn("rolling_mean", F.avg(F.coalesce("attention", F.lit(0))).over(w.rowsBetween(1 - mean_length, 0)))
+        .withColumn("_top", F.max("attention").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .filter(F.col("_in") == F.col("_chunk"))
+        .join(peaks, [*STREAM, "_chunk"])
+        .select(
+            "rig_id",
+            "seq",
+            "player",
+            "attention",
+            "rolling_mean",
+            F.greatest(F.lit(0), F.col("_top"), F.col("_before")).alias("peak"),
+            F.floor(F.col("rolling_mean") + 0.5).cast("int").alias("shown_mean"),
+        )
+    )

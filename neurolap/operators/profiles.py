@@ -197,6 +197,14 @@ def user_weekly_activity(races: DataFrame) -> DataFrame:
     )
 
 
+def user_focus_by_hour(races: DataFrame) -> DataFrame:
+    """Races and mean TZF of each email per UTC hour of day; a race counts in the hour it ended."""
+    hour = F.pmod(F.floor(F.unix_millis("race_ts") / 3600000), F.lit(24)).cast("int")
+    return races.filter(F.col("race_ts").isNotNull()).groupBy("email", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("races"), F.avg("tzf_pct").alias("mean_tzf")
+    )
+
+
 def leaderboard_best_times(profiles: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` emails by personal best time (ties by email), ranked from 1."""
     best = (

@@ -76,3 +76,26 @@ def head_to_head_records(events: DataFrame) -> DataFrame:
         F.count_if(F.coalesce("won_a", F.lit(False))).alias("wins_a"),
         F.count_if(F.coalesce("won_b", F.lit(False))).alias("wins_b"),
     )
+
+
+def lap_times(events: DataFrame) -> DataFrame:
+    """Every completed lap with the seconds since the same player's lap before, and the fastest marked.
+
+    Laps logged twice (same race, player and time) count once. A first lap has no gap, so a player with
+    a single lap has no fastest one; of equal gaps the earlier lap is the fastest.
+    """
+    done = (F.col("eventType") == "lapCompleted") & F.col("player").isNotNull() & F.col("timestamp").isNotNull()
+    laps = events.filter(done).select("session_id", "player", "timestamp").distinct()
+    seat = Window.partitionBy("session_id", "player")
+    order = seat.orderBy("timestamp")
+    gap = (F.col("timestamp") - F.lag("timestamp").over(order)) / 1000.0
+    timed = laps.withColumn("lap", F.row_number().over(order)).withColumn("gap_seconds", gap)
+    best = F.min(F.when(F.col("gap_seconds").isNotNull(), F.struct("gap_seconds", "lap"))).over(seat)
+    return timed.withColumn("_best", best).select(
+        "session_id",
+        "player",
+        "lap",
+        F.timestamp_millis("timestamp").alias("lap_ts"),
+        "gap_seconds",
+        F.coalesce(F.col("lap") == F.col("_best.lap"), F.lit(False)).alias("is_fastest"),
+    )

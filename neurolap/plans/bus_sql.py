@@ -320,3 +320,12 @@ SELECT o.rig_id, date_trunc('hour', epoch_ms(o.opened_recv_ms)) AS hour, count(*
        avg((c.close_recv_ms - o.opened_recv_ms) / 1000.0) AS mean_race_seconds
 FROM openings o LEFT JOIN closes c USING (rig_id, opened_seq)
 GROUP BY ALL"""
+
+ROLLING_ATTENTION = _ESENSE + """,
+rolling AS (
+    SELECT rig_id, seq, player, attention,
+           avg(coalesce(attention, 0)) OVER (w ROWS BETWEEN 299 PRECEDING AND CURRENT ROW) AS rolling_mean,
+           greatest(0, max(attention) OVER (w ROWS UNBOUNDED PRECEDING)) AS peak
+    FROM esense WHERE player IN (1, 2) WINDOW w AS (PARTITION BY rig_id, player ORDER BY seq)
+)
+SELECT *, CAST(floor(rolling_mean + 0.5) AS INTEGER) AS shown_mean FROM rolling"""

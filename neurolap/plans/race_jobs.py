@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurolap.operators import coaching, kpis, population, profiles, results, timeline
+from neurolap.session import run_dir
+from neurolap.sources import raw_files, sinks
 from neurolap.sources.tables import read_table
 
 
@@ -202,3 +204,48 @@ def user_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
 def leaderboard_best_times(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred users with the best personal race times."""
     return profiles.leaderboard_best_times(user_profiles(spark, folder))
+
+
+def lap_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every completed lap with the time since the lap before, the fastest marked."""
+    return results.lap_times(read_table(spark, folder, "race_events"))
+
+
+def boost_focus_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Attention and meditation change around boosts per user."""
+    return kpis.boost_focus_effect(
+        event_focus_changes(spark, folder), results.rosters(read_table(spark, folder, "race_events"))
+    )
+
+
+def user_focus_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's mean focus-zone share by UTC hour of day."""
+    return profiles.user_focus_by_hour(_user_races(spark, folder))
+
+
+def focus_duels(spark: SparkSession, folder: str) -> DataFrame:
+    """How long either player of a race led in attention, how often the lead changed, and who won."""
+    return kpis.focus_duels(_timeline(spark, folder), race_results(spark, folder))
+
+
+def process_raw_race_files(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw JSON-lines files to player KPIs with each player's email and race result.
+
+    Writes the trusted timeline, the rejected files (with their first bad line) and the races
+    skipped for having no samples under the session's shared folder.
+    """
+    root, lines = run_dir(spark, "raw_races"), read_table(spark, folder, "raw_lines")
+    samples, events = raw_files.raw_races(lines)
+    raw_files.rejected_raw_files(lines).write.parquet(f"{root}/rejected_files")
+    timeline.skipped_races(samples, events).write.parquet(f"{root}/skipped_races")
+    sinks.write_trusted(timeline.trusted_timeline(samples, events), f"{root}/trusted")
+    rows = kpis.session_kpis(sinks.read_trusted(spark, f"{root}/trusted"))
+    seats = results.rosters(events).select(*timeline.KEY, "email")
+    finishes = results.race_results(events).select(*timeline.KEY, "race_time_seconds", "is_winner")
+    return rows.join(seats, list(timeline.KEY), "left").join(finishes, list(timeline.KEY), "left").select(
+        *timeline.KEY,
+        "email",
+        "race_time_seconds",
+        F.coalesce("is_winner", F.lit(False)).alias("is_winner"),
+        *kpis.KPI_COLUMNS[len(timeline.KEY) :],
+    )

@@ -471,3 +471,26 @@ SELECT s.session_id, s.player, s.samples, coalesce(p.dropouts, 0) AS dropouts,
        CAST(coalesce(p.longest_dropout, 0) AS INTEGER) AS longest_dropout, p.longest_dropout_ms
 FROM (SELECT session_id, player, count(*) AS samples FROM samples GROUP BY ALL) s
 LEFT JOIN per_player p USING (session_id, player)"""
+
+LAP_TIMES = """
+WITH laps AS (
+    SELECT DISTINCT session_id, player, timestamp AS ms FROM race_events
+    WHERE eventType = 'lapCompleted' AND player IS NOT NULL AND timestamp IS NOT NULL
+),
+timed AS (
+    SELECT *, row_number() OVER w AS lap, (ms - lag(ms) OVER w) / 1000.0 AS gap
+    FROM laps WINDOW w AS (PARTITION BY session_id, player ORDER BY ms)
+)
+SELECT session_id, player, CAST(lap AS INTEGER) AS lap, make_timestamp(ms * 1000) AS lap_ts, gap AS gap_seconds,
+       gap IS NOT NULL AND row_number() OVER (PARTITION BY session_id, player ORDER BY gap NULLS LAST, lap) = 1 AS is_fastest
+FROM timed"""
+
+BOOST_FOCUS_EFFECT = _with(_TIMELINE, _EVENT_STUDY, _ROSTERS) + f"""
+SELECT email, count(*) AS boosts, avg(focus_change) AS mean_focus_change, avg(calm_change) AS mean_calm_change,
+       count(*) FILTER (WHERE focus_change > 0) AS focus_up, count(*) FILTER (WHERE focus_change < 0) AS focus_down
+FROM ({EVENT_FOCUS_CHANGES}) JOIN rosters USING (session_id, player)
+WHERE event_type = 'boost' GROUP BY email"""
+
+USER_FOCUS_BY_HOUR = _with(_TIMELINE, _EVENT_STUDY, _KPIS, _RACE_ORDER, _ROSTERS, _RESULTS, _USER_RACES) + """
+SELECT email, CAST(hour(race_ts) AS INTEGER) AS hour, count(*) AS races, avg(tzf_pct) AS mean_tzf
+FROM user_races WHERE race_ts IS NOT NULL GROUP BY ALL"""

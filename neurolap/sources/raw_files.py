@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from neurolap import schemas
 from neurolap.functions import is_json_object
 from neurolap.sources.tables import read_by_race
 
@@ -52,6 +54,20 @@ def parse_raw_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def raw_races(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(samples, events) of all files without an unparsable line, with the columns of the ``eeg_samples`` and
+    ``race_events`` tables, bands and rosters included. ``seq`` numbers a race's lines by file and line."""
+    checked = _with_file_checks(lines).filter(F.col("first_bad_line").isNull() & F.col("kind").isNotNull())
+    order = Window.partitionBy("session_id").orderBy("path", "line_no")
+    rows = checked.withColumn("seq", F.row_number().over(order).cast("long"))
+
+    def typed(kind: str, payload: StructType) -> DataFrame:
+        parsed = rows.filter(F.col("kind") == kind).withColumn("p", F.from_json("line", payload))
+        return parsed.select("session_id", "seq", *[F.col(f"p.{f.name}").alias(f.name) for f in payload.fields])
+
+    return typed("eeg", schemas.ESENSE_PAYLOAD), typed("events", schemas.GAME_EVENT_PAYLOAD)
+
+
 def rejected_raw_files(lines: DataFrame) -> DataFrame:
     """(path, session_id, kind, first_bad_line) of every rejected file."""
     checked = _with_file_checks(lines).filter(F.col("first_bad_line").isNotNull())
