@@ -2,8 +2,8 @@
 
 The vectors are dealt into blocks; each block keeps one list per dimension, sorted by that
 component. A query reads its lists from the end that can add most, scores every vector it meets in
-full, and stops once no unseen vector can reach its kth best score: the bound is the sum of the
-products at the current depth of all lists. The best k of all blocks are then ranked per query.
+full, and stops once no unseen vector is left or can reach its kth best score: the bound is the sum
+of the products at the current depth of all lists. The best k of all blocks are then ranked per query.
 """
 
 from __future__ import annotations
@@ -22,7 +22,15 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable")
+        self.lists = np.ascontiguousarray(np.argsort(self.vectors, axis=0, kind="stable").T)
+        self.largest = int(np.abs(self.vectors).max(initial=0))
+        self.floats = self.vectors.astype(np.float64)
+
+    def products(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products of some rows with the query; in floating point, which is faster, where that is exact."""
+        if self.largest * int(np.abs(query).sum()) < 1 << 53:
+            return (self.floats[rows] @ query.astype(np.float64)).astype(np.int64)
+        return self.vectors[rows] @ query
 
     def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best rows but those with id ``own``, ties to smaller ids."""
@@ -31,19 +39,25 @@ class SortedLists:
         if not len(used):
             rows = np.flatnonzero(self.ids != own)[:k]
             return self.ids[rows], np.zeros(len(rows), np.int64)
-        seen = self.ids == own
+        rising, falling = used[weights > 0], used[weights < 0]
+        unseen = self.ids != own
         rows, scores, depth, step = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 8
-        while depth < n:
+        while depth < n and unseen.any():
             upto = min(depth + step, n)
-            lists = self.lists[:, used]
-            met = np.where(weights > 0, lists[n - upto : n - depth][::-1], lists[depth:upto])
-            new = np.unique(met[~seen[met]])
-            seen[new] = True
-            rows, scores = np.r_[rows, new], np.r_[scores, self.vectors[new] @ query]
+            met = np.zeros(n, bool)
+            met[self.lists[rising, n - upto : n - depth]] = True
+            met[self.lists[falling, depth:upto]] = True
+            new = np.flatnonzero(met & unseen)
+            unseen[new] = False
+            rows, scores = np.r_[rows, new], np.r_[scores, self.products(new, query)]
+            if len(rows) > k:
+                high = scores >= np.partition(scores, -k)[-k]
+                rows, scores = rows[high], scores[high]
             keep = np.lexsort((rows, -scores))[:k]  # rows are in order of id
             rows, scores = rows[keep], scores[keep]
-            bound = self.vectors[met[-1], used] @ weights
-            if len(rows) == k and scores[-1] > bound:
+            last = np.r_[self.lists[rising, n - upto], self.lists[falling, upto - 1]]
+            places = np.r_[rising, falling]
+            if len(rows) == k and scores[-1] > self.vectors[last, places] @ query[places]:
                 break
             depth, step = upto, step * 2
         return self.ids[rows], scores
