@@ -100,7 +100,7 @@ def ngram_sets(texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(sets) if sets else grams), np.cumsum([0, *map(len, sets)])
 
 
-def by_size(batches, column: int, most_bytes: int = 4 << 20):
+def by_size(batches, column: int, most_bytes: int = 1 << 20):
     """Arrow batches cut so that the texts of ``column`` hold about ``most_bytes`` each, or one longer text.
 
     Array work on a batch needs many times its bytes; this bounds it whatever the texts' lengths.
