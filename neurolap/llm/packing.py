@@ -34,8 +34,8 @@ class WordEncoder:
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
         self.model = self.tokenizer.model
-        self.words = Memo(self.word)
-        self.parts = Memo(self.part)
+        self.words = Memo(self.word, limit=200_000)
+        self.parts = Memo(self.part, limit=200_000)
 
     def part(self, part: str) -> bytes:
         if part.isascii():  # lower case already, and a single run: the model's own input

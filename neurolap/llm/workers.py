@@ -39,16 +39,22 @@ def tokenizer_spec(file_name: str, folder: str | None = None) -> str:
 
 
 class Memo(dict):
-    """A dict that computes missing values and starts anew once it holds ``limit`` of them."""
+    """A dict that computes missing values and holds at most twice ``limit`` of them.
 
-    def __init__(self, compute, limit: int = 1_500_000):
+    Once ``limit`` values are new, those before them go, but for the ones used since: words that
+    keep coming back stay, and the many that occur once make room.
+    """
+
+    def __init__(self, compute, limit: int = 750_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.before = compute, limit, {}
 
     def __missing__(self, key):
         if len(self) >= self.limit:
+            self.before = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.before.pop(key, None)
+        value = self[key] = self.compute(key) if value is None else value
         return value
 
 

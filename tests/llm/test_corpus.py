@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from neurolap.llm import bpe, language, ngram_join, packing, pitman_yor, quality, repeats, topk, vectors, warc
 from neurolap.llm.components import Forest, connected_components
 from neurolap.llm.suffixes import InducedSort
-from neurolap.llm.workers import load_tokenizer, tokenizer_spec
+from neurolap.llm.workers import Memo, load_tokenizer, tokenizer_spec
 
 RNG = random.Random(4)
 WORDS = ["".join(RNG.choices("abcdefgh", k=RNG.randint(1, 7))) for _ in range(400)]
@@ -132,6 +132,26 @@ def test_top_k_equals_all_products(spark):
         assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == own) == [(i + 1, k, -s) for i, (s, k) in enumerate(scores)]
 
 
+def test_sorted_lists_equal_all_products():
+    rng = np.random.default_rng(3)
+    for trial in range(200):
+        most = int(rng.choice([2, 9, 300, 1 << 28]))  # the largest products are not exact in floating point
+        rows = rng.integers(-most, most, (rng.integers(1, 150), rng.integers(1, 9)))
+        ids = rng.permutation(2 * len(rows))[: len(rows)]
+        own, query = int(ids[0]), rows[0]
+        found = topk.SortedLists(ids, rows).best(query, own, 5)
+        wanted = sorted((-int(v @ query), int(k)) for k, v in zip(ids, rows) if k != own)[:5]
+        assert [(-int(s), int(k)) for k, s in zip(*found)] == wanted
+
+
+def test_memo_keeps_what_comes_back():
+    asked = []
+    memo = Memo(lambda x: asked.append(x) or -x, limit=10)
+    for k in range(1, 100):
+        assert memo[k] == -k and memo[1] == -1 and len(memo) + len(memo.before) <= 20
+    assert asked == list(range(1, 100))
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
@@ -185,3 +205,5 @@ def test_empty_tables(spark, scratch):
     assert language.identify_language(none, language.train_language(none)).count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicate_vectors(empty).count() == 0
+    unsearched = spark.createDataFrame([], "vec_id long, vector array<long>")
+    assert topk.top_inner_products(unsearched, unsearched, 5).count() == 0
