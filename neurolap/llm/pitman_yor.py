@@ -1,15 +1,17 @@
 """Scoring of texts by a hierarchical Pitman-Yor language model.
 
-Every word is a dish. A word that follows a short word (one or two bytes, mostly function words) is
-served in that word's own restaurant; all these restaurants share one parent, where every table of
-theirs is a customer, together with all words in other places. Tables are sampled by Gibbs sweeps: all
-customers of a dish leave and are seated anew one after the other, given the tables elsewhere. The
-predictive probabilities are averaged over the sweeps. The parent gives the mass of its discounts to
-words it has never served, so unknown words have a probability too.
-
-The corpus is read once. Each stretch of documents is stored as numbers of its distinct events
-(word and restaurant), and asks the shards, dealt by word, for their counts and probabilities; a
-shard gets each event once per stretch, however frequent it is.
+Every word is a dish, served in the restaurant of the word before it; what begins a text is served in
+the restaurant of the token that ends texts. All restaurants share one parent, where every table of
+theirs is a customer. Tables are sampled by Gibbs sweeps: all customers of a dish leave and are seated
+anew one after the other, given the tables elsewhere. The predictive probabilities are averaged over the
+sweeps. The parent gives the mass of its discounts to words it has never served, so unknown words have
+a probability too.
+
+Each stretch of documents is stored as numbers of its distinct events (word and word before it), and
+asks the shards for their counts and probabilities; a shard gets each event once per stretch, however
+frequent it is. Shards are dealt by word, and the events of very frequent words over all shards. The
+customers and dishes of a restaurant are summed in buckets dealt by restaurant, which tell each shard
+those it asks for.
 """
 
 from __future__ import annotations
@@ -23,23 +25,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from neurolap.llm.keys import gathered, run_starts, to_buckets
 from neurolap.llm.training import held_out
-from neurolap.llm.words import by_size, mix, words_with_sizes
+from neurolap.llm.words import by_size, mix, word_hashes
 from neurolap.session import run_dir
 from neurolap.sources.tables import read_table
 
 END = mix(np.array([7], np.uint64))[0]  # the token behind the last word
-_ASKS = {"words": "<u8", "contexts": "<u8", "counts": "<i8", "codes": "<u4"}
+_ASKS = {"words": "<u8", "contexts": "<u8", "counts": "<u4"}
 
 
 def events(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of the texts (words, then one end each), the restaurant each is served in (the short
-    word before it, or 0 for the parent) and the number of tokens of each text."""
-    words, at, sizes = words_with_sizes(texts)
-    number = np.diff(at) + 1
+    """All tokens of the texts (words, then one end each), the token before each (the end token for
+    the first of a text) and the number of tokens of each text."""
+    words, at = word_hashes(texts)
     tokens = np.insert(words, at[1:], END)
-    short = np.insert(np.where(sizes <= 2, words, 0), at[1:], 0)
-    return tokens, np.r_[np.uint64(0), short[:-1]].astype(np.uint64), number
+    return tokens, np.r_[END, tokens[:-1]], np.diff(at) + 1
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -62,56 +63,59 @@ def seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.ran
 
 @dataclass
 class Totals:
-    """What the shards share: corpus counts, discounts, and customers and dishes per restaurant.
-
-    There are at most 65,792 restaurants, the words of one or two bytes, so this stays small.
-    """
+    """What the shards share: numbers of tokens, distinct words and distinct events learned, discounts,
+    and the tokens and distinct events of the words whose events are dealt over all shards."""
 
     tokens: int = 0
     words: int = 0
+    events: int = 0
     discount: float = 0.5
     parent_discount: float = 0.5
-    contexts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    customers: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    dishes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    split: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    split_tokens: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    split_events: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+
 
+def _places(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are among the ordered ones, and the places of those."""
+    if not len(ordered):
+        return np.zeros(len(values), bool), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    found = ordered[place] == values
+    return found, place[found]
 
-def predict(word: np.ndarray, context: np.ndarray, count: np.ndarray, totals: Totals, strength: float, sweeps: int, burn_in: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+
+def predict(word: np.ndarray, count: np.ndarray, room: np.ndarray, customers: np.ndarray, dishes: np.ndarray, totals: Totals, strength: float, sweeps: int, burn_in: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """For distinct events sorted by word: training count of the word, and log10 probability of the event.
 
-    Restaurants are taken to hold as many tables per dish elsewhere as they do in this shard, whose
-    words are a random share of all.
+    ``room`` is each event's restaurant, a place in ``customers`` and ``dishes``. Restaurants, and words
+    dealt over all shards, are taken to hold as many tables per event elsewhere as they do in this
+    shard, whose events are a random share of all.
     """
     rng = np.random.default_rng(seed)
-    new = np.r_[True, word[1:] != word[:-1]]
-    which = np.cumsum(new) - 1
+    starts = run_starts(word)
+    which = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(word)]))
     known = np.bincount(which, count).astype(np.int64)
-    place = np.minimum(np.searchsorted(totals.contexts, context), max(len(totals.contexts) - 1, 0))
-    served = (context != 0) & (len(totals.contexts) > 0)
-    if len(totals.contexts):
-        served &= totals.contexts[place] == context
-    inner = np.flatnonzero(served & (count > 0))
-    direct = np.bincount(which[context == 0], count[context == 0], minlength=len(known))
-    direct_all = totals.tokens - totals.customers.sum()
-    tables, ratio = np.ones(len(inner), np.int64), np.ones(len(totals.contexts))
+    inner = np.flatnonzero(count > 0)
+    here = np.bincount(which[inner], minlength=len(known))
+    away = np.zeros(len(known), np.int64)
+    spread, place = _places(word[starts], totals.split)
+    known[spread], away[spread] = totals.split_tokens[place], totals.split_events[place] - here[spread]
     d, d0, mean = totals.discount, totals.parent_discount, np.zeros(len(word))
-    here = np.bincount(place[inner], minlength=len(ratio)) + 20.0  # with 20 average dishes as a prior
+    tables, ratio, average = np.ones(len(inner), np.int64), np.ones(len(customers)), 1.0
+    served = np.bincount(room[inner], minlength=len(ratio)) + 20.0  # with 20 average dishes as a prior
     for sweep in range(burn_in + sweeps):
-        held = totals.dishes * ratio
-        all_customers = direct_all + held.sum()
-        parent = direct + np.bincount(which[inner], tables, minlength=len(known))
-        fresh = (strength + d0 * totals.words) / (strength + all_customers)
-        base = np.where(known > 0, np.maximum(parent - d0, 1e-9) / (strength + all_customers), fresh)
+        held = dishes * ratio
+        parent = np.bincount(which[inner], tables, minlength=len(known))
+        parent = np.rint(parent + away * (parent + average) / (here + 1)).astype(np.int64)
+        base = np.where(known > 0, np.maximum(parent - d0, 1e-9), strength + d0 * totals.words) / (strength + totals.events * average)
         if sweep >= burn_in:
-            p = base[which]
-            u, room = place[served], strength + totals.customers
             own = np.zeros(len(word))
             own[inner] = np.maximum(count[inner] - d * tables, 0)
-            p[served] = (own[served] + (strength + d * held[u]) * p[served]) / room[u]
-            mean += p
-        tables = seat(count[inner], (strength + d * held[place[inner]]) * base[which[inner]], d, rng)
+            mean += (own + (strength + d * held[room]) * base[which]) / (strength + customers[room])
+        tables = seat(count[inner], (strength + d * held[room[inner]]) * base[which[inner]], d, rng)
         average = tables.mean() if len(tables) else 1.0
-        ratio = (np.bincount(place[inner], tables, minlength=len(ratio)) + 20 * average) / here
+        ratio = (np.bincount(room[inner], tables, minlength=len(ratio)) + 20 * average) / served
     return known[which], np.log10(mean / sweeps)
 
 
@@ -119,28 +123,52 @@ def _discount(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
-def _gather(rows: pd.DataFrame):
-    """A shard's distinct events, in order of word and restaurant, with their training counts; and for
-    every event asked for, which of them it is."""
-    arrays = {c: np.frombuffer(b"".join(rows[c]), kind) for c, kind in _ASKS.items()}
-    order = np.lexsort((arrays["contexts"], arrays["words"]))
-    word, context = arrays["words"][order], arrays["contexts"][order]
-    new = np.r_[True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])]
+def _gather(rows: pd.DataFrame, buckets: int):
+    """A shard's distinct events, in order of word and restaurant: words, training counts and places of
+    their restaurants; for every event asked for, which of them it is; and the restaurants, in order of
+    bucket and hash."""
+    words, contexts, counts = gathered(rows, **_ASKS)
+    order = np.lexsort((contexts, words))
+    starts = run_starts(words[order], contexts[order])
     event = np.empty(len(order), np.int64)
-    event[order] = np.cumsum(new) - 1
-    return word[new], context[new], np.bincount(event, arrays["counts"]).astype(np.int64), event, arrays["codes"]
+    event[order] = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(order)]))
+    keys, room = np.unique(contexts[order][starts], return_inverse=True)
+    by_bucket = np.argsort(keys % np.uint64(buckets), kind="stable")
+    rank = np.empty(len(keys), np.int64)
+    rank[by_bucket] = np.arange(len(keys))
+    return words[order][starts], np.bincount(event, counts).astype(np.int64), rank[room], event, keys[by_bucket]
+
+
+def frequent_words(docs: DataFrame, above: int) -> np.ndarray:
+    """Hashes, in order, of the words (and the end token) with more than ``above`` tokens in the texts.
+
+    Only counts from batches where a word makes up a thousandth of the tokens are added, so there are
+    at most some thousand such words however large the corpus is.
+    """
+
+    def count(batches):
+        for batch in by_size(batches, 0):
+            tokens, number = np.unique(events(batch.column(0).to_pylist())[0], return_counts=True)
+            many = number * 1000 >= number.sum()
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[many].view(np.int64)), pa.array(number[many])], names=["word", "number"])
+
+    sums = docs.select("text").mapInArrow(count, "word long, number long").groupBy("word").agg(F.sum("number").alias("number"))
+    return np.sort(sums.where(F.col("number") > above).toPandas()["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def language_scores(docs: DataFrame, folder: str, training, strength: float = 1.0, sweeps: int = 4, burn_in: int = 2, stretch_tokens: int = 4_000_000, docs_per_shard: int = 2000, seed: int = 1) -> DataFrame:
+def language_scores(docs: DataFrame, folder: str, training, strength: float = 1.0, sweeps: int = 4, burn_in: int = 2, stretch_tokens: int = 4_000_000, docs_per_shard: int = 2000, split_above: int = 100_000, seed: int = 1) -> DataFrame:
     """Log10 probability of every text under a model learned from the rows where ``training`` holds.
 
     ``docs`` has ``doc_id`` (long) and ``text``. Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (log10 probability under smoothed word counts)
     and ``score``. A null or empty text is one end token. Repeated rows and null ids are scored as they
-    come; other columns are left out. ``folder`` is a new shared folder for the encoded corpus.
+    come; other columns are left out. ``folder`` is a new shared folder for the encoded corpus. The
+    events of words with more than ``split_above`` tokens are dealt over all shards.
     """
     shards = max(16, docs.count() // docs_per_shard)
-    names = ["shard", "stretch", "doc_id", "n_tokens", *_ASKS]
+    buckets = max(16, shards // 16)
+    split = frequent_words(docs, split_above)
+    names = ["shard", "stretch", "doc_id", "n_tokens", *_ASKS, "codes"]
 
     def encode(batches):
         made, waiting, held = 0, [], 0
@@ -151,9 +179,13 @@ def language_scores(docs: DataFrame, folder: str, training, strength: float = 1.
             made += 1
             tokens, contexts, numbers, learned, ids = (np.concatenate(x) for x in zip(*waiting))
             _, first, code = np.unique(mix(tokens) ^ contexts, return_index=True, return_inverse=True)
-            counts = np.bincount(code, np.repeat(learned, numbers)).astype("<i8")
-            rank = np.empty(len(first), np.int64)  # frequent events get small numbers
-            rank[np.argsort(-np.bincount(code), kind="stable")] = np.arange(len(first))
+            counts = np.bincount(code, np.repeat(learned, numbers))
+            words, before = tokens[first], contexts[first]
+            spread = _places(words, split)[0]
+            shard = (np.where(spread, mix(words ^ mix(before)), words) % np.uint64(shards)).astype(np.int64)
+            order = np.lexsort((before, words, shard))  # answers come back in this order
+            rank = np.empty(len(first), np.int64)
+            rank[order] = np.arange(len(first))
             ends = np.cumsum(np.r_[0, numbers])
             code = rank[code]
             steps = [np.diff(np.sort(code[a:b]), prepend=0).astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])]
@@ -161,13 +193,9 @@ def language_scores(docs: DataFrame, folder: str, training, strength: float = 1.
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(ids), pa.int64()), pa.array(np.full(len(ids), stretch)), pa.array(ids, from_pandas=True).cast(pa.int64()), pa.array(numbers), none, none, none, pa.array(steps, pa.binary())], names=names
             )
-            shard = (tokens[first] % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-            columns = [x[order].astype(kind) for x, kind in zip((tokens[first], contexts[first], counts, rank), _ASKS.values())]
-            parts = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(order)])], pa.binary()) for x in columns]
-            none = pa.nulls(len(cuts), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(shard[order][cuts]), pa.array(np.full(len(cuts), stretch)), none, none, *parts], names=names)
+            number, *parts = to_buckets(shard[order], *(x[order].astype(kind) for x, kind in zip((words, before, counts), _ASKS.values())))
+            none = pa.nulls(len(number), pa.int64())
+            yield pa.RecordBatch.from_arrays([number, pa.array(np.full(len(number), stretch)), none, none, *parts, pa.nulls(len(number), pa.binary())], names=names)
 
         for batch in by_size(batches, 1):
             tokens, contexts, numbers = events(batch.column(1).to_pylist())
@@ -181,50 +209,68 @@ def language_scores(docs: DataFrame, folder: str, training, strength: float = 1.
             yield from flush()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)))
-    binary = ", ".join(f"{c} binary" for c in _ASKS)
+    binary = ", ".join(f"{c} binary" for c in [*_ASKS, "codes"])
     encoded = rows.mapInArrow(encode, f"shard long, stretch long, doc_id long, n_tokens long, {binary}")
-    encoded.write.option("compression", "zstd").parquet(folder)
-    stored = docs.sparkSession.read.parquet(folder)
+    encoded.write.option("compression", "zstd").parquet(f"{folder}/encoded")
+    stored = docs.sparkSession.read.parquet(f"{folder}/encoded")
     asked = stored.where("shard is not null").select("shard", "stretch", *_ASKS)
 
     def summarise(rows: pd.DataFrame) -> pd.DataFrame:
-        word, context, count, _, _ = _gather(rows)
-        words = np.bincount(np.cumsum(np.r_[True, word[1:] != word[:-1]]) - 1, count)
-        inner = (context != 0) & (count > 0)
-        keys, place = np.unique(context[inner], return_inverse=True)
-        parts = [(0, words.sum(), (words > 0).sum(), (words == 1).sum(), (words == 2).sum())]
-        columns = [np.bincount(place, x[inner], minlength=len(keys)) for x in (count, count > 0, count == 1, count == 2)]
-        parts += list(zip(keys.view(np.int64).tolist(), *columns))
-        return pd.DataFrame(parts, columns=["context", "customers", "dishes", "once", "twice"]).astype("int64")
-
-    kinds = "context long, customers long, dishes long, once long, twice long"
-    sums = asked.groupBy("shard").applyInPandas(summarise, kinds).groupBy("context").agg(*(F.sum(c).alias(c) for c in ("customers", "dishes", "once", "twice"))).toPandas()
-    corpus, inner = sums[sums["context"] == 0].sum(), sums[sums["context"] != 0]
-    keys = inner["context"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
+        word, count, room, _, keys = _gather(rows, buckets)
+        learned = count > 0
+        sums = [np.bincount(room, x, minlength=len(keys)).astype("<i8") for x in (count, learned)]
+        parts = to_buckets((keys % np.uint64(buckets)).astype(np.int64), *sums, keys)
+        out = pd.DataFrame(dict(zip(("bucket", "customers", "dishes", "contexts"), (p.to_pylist() for p in parts))))
+        starts = run_starts(word)
+        totals, places = np.add.reduceat(count, starts), np.add.reduceat(learned, starts, dtype=np.int64)
+        spread, which = _places(word[starts], split)
+        whole = totals[~spread]
+        numbers = [whole.sum(), (whole > 0).sum(), (whole == 1).sum(), (whole == 2).sum(), learned.sum(), (count == 1).sum(), (count == 2).sum()]
+        more = pd.DataFrame({"total": np.r_[np.arange(7), 7 + which], "number": np.r_[numbers, totals[spread]], "places": np.r_[np.zeros(7, np.int64), places[spread]]})
+        out = pd.concat([out.assign(total=None, number=None, places=None), more.assign(bucket=None, customers=None, dishes=None, contexts=None)])
+        return out.assign(shard=rows["shard"].iat[0]).astype({c: "Int64" for c in ("bucket", "total", "number", "places")})
+
+    kinds = "shard long, bucket long, contexts binary, customers binary, dishes binary, total long, number long, places long"
+    summed = asked.groupBy("shard").applyInPandas(lambda rows: summarise(rows)[[k.split()[0] for k in kinds.split(", ")]], kinds)
+    summed.write.option("compression", "zstd").parquet(f"{folder}/restaurants")
+    summed = docs.sparkSession.read.parquet(f"{folder}/restaurants")
+    sums = np.zeros((7 + len(split), 2), np.int64)
+    for row in summed.where("total is not null").groupBy("total").agg(F.sum("number"), F.sum("places")).collect():
+        sums[row[0]] = row[1:]
+    tokens, words, once, twice, distinct, single, double = sums[:7, 0].tolist()
+    spread = sums[7:, 0]
     totals = Totals(
-        int(corpus["customers"]), int(corpus["dishes"]), _discount(inner["once"].sum(), inner["twice"].sum()), _discount(corpus["once"], corpus["twice"]),
-        keys[order], inner["customers"].to_numpy(np.int64)[order], inner["dishes"].to_numpy(np.int64)[order],
+        tokens + int(spread.sum()), words + int((spread > 0).sum()), distinct, _discount(single, double),
+        _discount(once + int((spread == 1).sum()), twice + int((spread == 2).sum())), split, spread, sums[7:, 1],
     )
 
-    def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        word, context, count, event, codes = _gather(rows)
-        known, logs = predict(word, context, count, totals, strength, sweeps, burn_in, seed + int(rows["shard"].iat[0]))
-        ends = np.cumsum([0, *(len(c) // 4 for c in rows["codes"])])
-        pieces = [slice(a, b) for a, b in zip(ends[:-1], ends[1:])]
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        contexts, customers, dishes = gathered(rows, contexts="<u8", customers="<i8", dishes="<i8")
+        _, place = np.unique(contexts, return_inverse=True)
+        cuts = np.cumsum([len(c) // 8 for c in rows["contexts"]])[:-1]
+        whole = [np.split(np.bincount(place, x).astype("<i8")[place], cuts) for x in (customers, dishes)]
+        return pd.DataFrame({"shard": rows["shard"].to_numpy(), "bucket": rows["bucket"].to_numpy(), **{c: [x.tobytes() for x in parts] for c, parts in zip(("customers", "dishes"), whole)}})
+
+    restaurants = summed.where("bucket is not null").select("shard", "bucket", "contexts", "customers", "dishes")
+    restaurants = restaurants.groupBy("bucket").applyInPandas(add_up, "shard long, bucket long, customers binary, dishes binary")
+
+    def answer(rows: pd.DataFrame, restaurants: pd.DataFrame) -> pd.DataFrame:
+        word, count, room, event, _ = _gather(rows, buckets)
+        customers, dishes = gathered(restaurants.sort_values("bucket"), customers="<i8", dishes="<i8")
+        known, logs = predict(word, count, room, customers, dishes, totals, strength, sweeps, burn_in, seed + int(rows["shard"].iat[0]))
+        cuts = np.cumsum([len(c) // 8 for c in rows["words"]])[:-1]
         return pd.DataFrame({
             "stretch": rows["stretch"].to_numpy(),
-            "codes": [codes[p].tobytes() for p in pieces],
-            "known": [known[event[p]].astype("<i8").tobytes() for p in pieces],
-            "logs": [logs[event[p]].astype("<f4").tobytes() for p in pieces],
+            "shard": rows["shard"].to_numpy(),
+            "known": [x.tobytes() for x in np.split(known[event].astype("<i8"), cuts)],
+            "logs": [x.tobytes() for x in np.split(logs[event].astype("<f4"), cuts)],
         })
 
-    answers = asked.groupBy("shard").applyInPandas(answer, "stretch long, codes binary, known binary, logs binary")
+    answers = asked.groupBy("shard").cogroup(restaurants.groupBy("shard")).applyInPandas(answer, "stretch long, shard long, known binary, logs binary")
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        codes, known, logs = (np.frombuffer(b"".join(answers[c]), k) for c, k in (("codes", "<u4"), ("known", "<i8"), ("logs", "<f4")))
-        table = np.zeros((3, len(codes)))
-        table[:, codes] = known > 0, np.log10((known + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))), logs
+        known, logs = gathered(answers.sort_values("shard"), known="<i8", logs="<f4")
+        table = np.array([known > 0, np.log10((known + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))), logs])
         sums = np.array([table[:, np.cumsum(np.frombuffer(c, "<u4"), dtype=np.int64)].sum(axis=1) for c in texts["codes"]]).reshape(-1, 3)
         return pd.DataFrame({
             "doc_id": texts["doc_id"].astype("Int64"), "n_tokens": texts["n_tokens"], "n_known": sums[:, 0].astype(np.int64),

@@ -43,13 +43,8 @@ def lay_out(texts) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and where each text's words start, with the end."""
-    return words_with_sizes(texts)[:2]
-
-
-def words_with_sizes(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``word_hashes``, with each word's number of bytes."""
     data, ends = lay_out(texts)
-    none = np.zeros(0, np.uint64), np.zeros(len(ends), np.int64), np.zeros(0, np.int64)
+    none = np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
     if not len(data):
         return none
     blank = _SPACE[data]
@@ -67,8 +62,7 @@ def words_with_sizes(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place[starts[0] :] -= np.repeat(starts, np.diff(np.r_[starts, len(data)]))
     place[blank] = 0
     codes *= _powers(int(place.max()) + 1)[place]
-    sizes = np.add.reduceat(~blank, starts, dtype=np.int64)
-    return mix(np.add.reduceat(codes, starts)), np.searchsorted(starts, ends), sizes
+    return mix(np.add.reduceat(codes, starts)), np.searchsorted(starts, ends)
 
 
 def ngram_sets(texts, n: int) -> tuple[np.ndarray, np.ndarray]:

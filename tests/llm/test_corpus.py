@@ -122,6 +122,18 @@ def test_language_model_counts_and_gain(spark, docs, texts, scratch):
     assert found[11].score > found[11].base_score
 
 
+def test_language_model_learns_from_every_preceding_word(spark, scratch):
+    pairs = [(f"before{k}", f"behind{k}") for k in range(40)]
+    rows = [(k, " ".join(w for pair in RNG.sample(pairs, 20) for w in pair)) for k in range(200)]
+    moved = [w for (a, _), (_, b) in zip(pairs[:20], pairs[1:]) for w in (a, b)]
+    rows += [(1000, " ".join(w for pair in pairs[:20] for w in pair)), (1001, " ".join(moved))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, split = ({r.doc_id: r for r in pitman_yor.language_scores(docs, f"{scratch}/pairs{n}", F.col("doc_id") < 1000, split_above=n).collect()} for n in (10**6, 50))
+    for found in (whole, split):
+        assert found[1000].score > found[1001].score + 20  # the same words but one, in other pairs
+    assert all(whole[k][:5] == pytest.approx(split[k][:5]) and whole[k].score == pytest.approx(split[k].score, rel=0.1) for k in whole)
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(k, rng.integers(-9, 9, 6).tolist()) for k in range(300)] + [(300, [0] * 6), (301, None), (302, [1, None, 1, 1, 1, 1])]
