@@ -2,10 +2,10 @@
 
 Every word is a dish, served in the restaurant of the word before it; what begins a text is served in
 the restaurant of the token that ends texts. All restaurants share one parent, where every table of
-theirs is a customer. Tables are sampled by Gibbs sweeps: all customers of a dish leave and are seated
-anew one after the other, given the tables elsewhere. The predictive probabilities are averaged over the
-sweeps. The parent gives the mass of its discounts to words it has never served, so unknown words have
-a probability too.
+theirs is a customer. The parent's own tables are drawn from a uniform choice among the known words
+and one unknown word, so an unknown word gets the share of a single word. Tables are sampled by Gibbs
+sweeps: all customers of a dish leave and are seated anew one after the other, given the tables
+elsewhere. The predictive probabilities are averaged over the sweeps.
 
 Each stretch of documents is stored as numbers of its distinct events (word and word before it), and
 asks the shards for their counts and probabilities; a shard gets each event once per stretch, however
@@ -103,17 +103,20 @@ def predict(word: np.ndarray, count: np.ndarray, room: np.ndarray, customers: np
     known[spread], away[spread] = totals.split_tokens[place], totals.split_events[place] - here[spread]
     d, d0, mean = totals.discount, totals.parent_discount, np.zeros(len(word))
     tables, ratio, average = np.ones(len(inner), np.int64), np.ones(len(customers)), 1.0
+    branches = (known > 0).astype(np.int64)  # the parent's tables
     served = np.bincount(room[inner], minlength=len(ratio)) + 20.0  # with 20 average dishes as a prior
     for sweep in range(burn_in + sweeps):
         held = dishes * ratio
         parent = np.bincount(which[inner], tables, minlength=len(known))
         parent = np.rint(parent + away * (parent + average) / (here + 1)).astype(np.int64)
-        base = np.where(known > 0, np.maximum(parent - d0, 1e-9), strength + d0 * totals.words) / (strength + totals.events * average)
+        fresh = (strength + d0 * totals.words * branches.sum() / max((known > 0).sum(), 1)) / (totals.words + 1)
+        base = (np.maximum(parent - d0 * branches, 0) + fresh) / (strength + totals.events * average)
         if sweep >= burn_in:
             own = np.zeros(len(word))
             own[inner] = np.maximum(count[inner] - d * tables, 0)
             mean += (own + (strength + d * held[room]) * base[which]) / (strength + customers[room])
         tables = seat(count[inner], (strength + d * held[room[inner]]) * base[which[inner]], d, rng)
+        branches = seat(parent, np.full(len(parent), fresh), d0, rng)
         average = tables.mean() if len(tables) else 1.0
         ratio = (np.bincount(room[inner], tables, minlength=len(ratio)) + 20 * average) / served
     return known[which], np.log10(mean / sweeps)

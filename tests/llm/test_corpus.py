@@ -134,6 +134,13 @@ def test_language_model_learns_from_every_preceding_word(spark, scratch):
     assert all(whole[k][:5] == pytest.approx(split[k][:5]) and whole[k].score == pytest.approx(split[k].score, rel=0.1) for k in whole)
 
 
+def test_unknown_words_are_improbable(spark, scratch):
+    rows = [(k, _text(100)) for k in range(100)] + [(1000, _text(100)), (1001, " ".join(f"unseen{k}" for k in range(100)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in pitman_yor.language_scores(docs, f"{scratch}/unseen", F.col("doc_id") < 1000).collect()}
+    assert found[1001].n_known == 1 and found[1001].score < found[1000].score - 20
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(k, rng.integers(-9, 9, 6).tolist()) for k in range(300)] + [(300, [0] * 6), (301, None), (302, [1, None, 1, 1, 1, 1])]
