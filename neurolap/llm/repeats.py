@@ -6,6 +6,10 @@ segment. At first only digests travel: equal segments are settled by their first
 whose anchor occurs in no other segment need nothing more. The text of the rest is sent to its shard,
 where the suffixes are sorted by induction with queues on disk; runs with a common prefix of ``length``
 bytes give all strings that also start earlier.
+
+A shard's text has to fit in memory, so an anchor that very many different segments share, such as part
+of a line found in most documents, does not hold them together: each of its strings is a segment with its
+own hash as key, and the digests settle it.
 """
 
 from __future__ import annotations
@@ -26,11 +30,13 @@ _CODES = mix(np.arange(1000, 1256, dtype=np.uint64))
 _LOW = np.uint64(0xFFFFFFFF)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_NONE = np.zeros(0, np.uint64)
 
 
-def segments(texts, length: int, gram: int = 32) -> dict[str, np.ndarray]:
+def segments(texts, length: int, gram: int = 32, common: np.ndarray = _NONE) -> dict[str, np.ndarray]:
     """The segments of all texts: hash of the anchor (``key``) and of all bytes (``digest``), ``text``
-    number, ``start`` in the text and ``size`` in bytes. ``gram`` is a power of two."""
+    number, ``start`` in the text and ``size`` in bytes. ``gram`` is a power of two. Strings whose anchor
+    is in ``common`` (ascending) are segments of their own, with their digest as key."""
     data, ends = lay_out(texts)
     if len(data) < length:
         return {c: np.zeros(0, np.uint64 if c in ("key", "digest") else np.int64) for c in ("key", "digest", "text", "start", "size")}
@@ -49,6 +55,10 @@ def segments(texts, length: int, gram: int = 32) -> dict[str, np.ndarray]:
     anchor = (_LOW - (least & _LOW)).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(ends))[: len(anchor)]
     whole = np.arange(len(anchor)) + length <= ends[text + 1]
+    key, single = hashes[anchor], np.zeros(len(anchor), bool)
+    if len(common):
+        single = common[np.minimum(np.searchsorted(common, key), len(common) - 1)] == key
+        anchor = np.where(single, -1 - np.arange(len(anchor)), anchor)
     first = whole & np.r_[True, (anchor[1:] != anchor[:-1]) | ~whole[:-1] | (text[1:] != text[:-1])]
     at = np.flatnonzero(first)
     size = (np.add.reduceat(whole, at, dtype=np.int64) if len(at) else at) + length - 1
@@ -56,7 +66,7 @@ def segments(texts, length: int, gram: int = 32) -> dict[str, np.ndarray]:
     power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(data), x)], dtype=np.uint64) for x in (_ODD, _INVERSE))
     sums = np.r_[np.uint64(0), np.cumsum(_CODES[data] * power[:-1], dtype=np.uint64)]
     digest = mix((sums[at + size] - sums[at]) * inverse[at] + size.astype(np.uint64))
-    return {"key": hashes[anchor[at]], "digest": digest, "text": text[at], "start": at - ends[text[at]], "size": size}
+    return {"key": np.where(single[at], digest, key[at]), "digest": digest, "text": text[at], "start": at - ends[text[at]], "size": size}
 
 
 def repeated_strings(contents: list[bytes], length: int) -> np.ndarray:
@@ -84,14 +94,28 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (starts.astype(np.int64) << 32) | sizes.astype(np.int64)
 
 
-def _settled_by_digest(docs: DataFrame, length: int, shards: int) -> DataFrame:
+def common_anchors(docs: DataFrame, length: int, most: int, part: int) -> np.ndarray:
+    """Anchors, in order, that more than about ``most`` different segments share, judged by one of ``part``
+    documents. They only decide how strings are dealt, not which are found."""
+
+    def find(batches):
+        for batch in by_size(batches, 0):
+            found = segments(batch.column(0).to_pylist(), length)
+            yield pa.RecordBatch.from_arrays([pa.array(found[c].view(np.int64)) for c in ("key", "digest")], names=["key", "digest"])
+
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0).select("text")
+    number = some.mapInArrow(find, "key long, digest long").distinct().groupBy("key").count()
+    return np.sort(number.where(F.col("count") * part > most).toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+
+
+def _settled_by_digest(docs: DataFrame, length: int, shards: int, common: np.ndarray) -> DataFrame:
     """(``doc_id``, ``span``, ``shard``): segments that repeat an earlier one (``shard`` null), and the first
     copies of segments that share their anchor with others, with the shard they belong to."""
     names = ["shard", "digests", "keys", "owners", "spans", "doc_id", "span"]
 
     def deal(batches):
         for batch in by_size(batches, 1):
-            found = segments(batch.column(1).to_pylist(), length)
+            found = segments(batch.column(1).to_pylist(), length, common=common)
             owners, spans = batch.column(0).to_numpy()[found["text"]], _spans(found["start"], found["size"])
             order = np.lexsort((spans, owners, found["digest"]))
             first = np.zeros(len(order), bool)
@@ -126,11 +150,13 @@ def _settled_by_digest(docs: DataFrame, length: int, shards: int) -> DataFrame:
     return dealt.withColumn("task", task).groupBy("task").applyInPandas(settle, "doc_id long, span long, shard long")
 
 
-def repeated_spans(docs: DataFrame, folder: str, length: int = 100, docs_per_shard: int = 2000) -> DataFrame:
+def repeated_spans(docs: DataFrame, folder: str, length: int = 100, docs_per_shard: int = 2000, most: int = 16_000, part: int = 64) -> DataFrame:
     """(``doc_id``, ``span``) for every stretch of repeated strings found, start * 2**32 + size; they may
-    overlap. ``folder`` is a new shared folder for what the digests settle."""
+    overlap. ``folder`` is a new shared folder for what the digests settle. Anchors of more than about
+    ``most`` different segments, judged by one of ``part`` documents, do not hold these together."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    _settled_by_digest(docs, length, max(16, docs.count() // docs_per_shard)).write.option("compression", "zstd").parquet(folder)
+    common = common_anchors(docs, length, most, part)
+    _settled_by_digest(docs, length, max(16, docs.count() // docs_per_shard), common).write.option("compression", "zstd").parquet(folder)
     settled = docs.sparkSession.read.parquet(folder)
     asked = settled.where("shard is not null").groupBy("doc_id").agg(F.collect_list("span").alias("spans"), F.collect_list("shard").alias("shards"))
 

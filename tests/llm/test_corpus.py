@@ -102,6 +102,22 @@ def test_repeats_equal_all_strings(docs, texts):
     assert cleaned.columns == ["doc_id", "text", "lang"] and cleaned.where("text is null").count() == 1
 
 
+def test_line_shared_by_many_documents_is_spread(spark, scratch):
+    letters = lambda n: "".join(RNG.choices("abcdefghij ", k=n))
+    line, around = letters(80), [(letters(150), letters(150)) for _ in range(2000)]
+    texts = [f"{a}{line}{b}" for a, b in around] + [f"{letters(50)}{around[k][0][-60:]}{line}{letters(90)}" for k in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeats.repeated_spans(docs, f"{scratch}/line", most=200, part=4).collect()
+    assert {r.doc_id for r in found} == set(range(2000, 2020))
+    for k in range(2000, 2020):
+        covered = {at for r in found if r.doc_id == k for at in range(r.span >> 32, (r.span >> 32) + (r.span & 0xFFFFFFFF))}
+        same = len(os.path.commonprefix([texts[k][190:], around[k - 2000][1]]))
+        before = len(os.path.commonprefix([texts[k][:50][::-1], around[k - 2000][0][:-60][::-1]]))
+        assert covered == set(range(50 - before, 190 + same))
+    sent = spark.read.parquet(f"{scratch}/line").where("shard is not null").groupBy("shard").count()
+    assert sent.agg(F.max("count")).first()[0] < 400
+
+
 @pytest.mark.parametrize("piece", [4, 1 << 20])
 def test_suffixes_in_order_with_common_prefixes(piece):
     for trial in range(60):
