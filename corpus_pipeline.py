@@ -27,9 +27,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the corpus' languages; those without letters, and those that fit no language
-    better than a guess, go."""
-    found = identify_language(docs, train_language(docs), least=0.3)
+    """Documents in one of the corpus' languages; those without letters, and those whose confidence or fit
+    is far below that of documents in these languages, go."""
+    model = train_language(docs)
+    found = identify_language(docs, model, model.least_score, model.least_fit)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

@@ -2,8 +2,10 @@
 
 A text is the average of the embeddings of its hashed letter n-grams, followed by a linear
 softmax; embeddings and output weights are trained together by stochastic gradient descent.
-A temperature fitted on unseen texts makes the top probability an honest confidence, and a text
-whose confidence is too low can be rejected as undetermined.
+A temperature fitted on unseen texts makes the top probability an honest confidence among the learned
+languages. A text in another language can still get a high one, so its fit is judged as well: the share
+of its n-grams that are in use in the language found. A text whose confidence or fit is too low can be
+rejected as undetermined; the limits come from the unseen texts too.
 
 As the model is linear behind the average, scoring needs one small row of class scores per
 n-gram. It maps over all documents and shuffles nothing.
@@ -46,12 +48,28 @@ def subwords(texts) -> tuple[list[np.ndarray], np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Class scores by n-gram, class biases, names of the classes and the inverse temperature."""
+    """Class scores by n-gram, class biases, names of the classes and the inverse temperature; which
+    n-grams are in use in each class, and the confidence and fit that texts of the classes have."""
 
     table: np.ndarray
     bias: np.ndarray
     names: list[str]
     sharpness: float = 1.0
+    used: np.ndarray | None = None
+    least_score: float = 0.0
+    least_fit: float = 0.0
+
+    def fits(self, texts, langs: list[str]) -> np.ndarray:
+        """Share of each text's n-grams that are in use in the language given for it."""
+        if self.used is None or not len(texts):
+            return np.ones(len(texts))
+        grams, ends = subwords(texts)
+        own = np.repeat([self.names.index(x) if x in self.names else 0 for x in langs], np.diff(ends))
+        used, number = np.zeros(len(texts)), np.zeros(len(texts))
+        for g in grams:
+            number += np.add.reduceat(g > 0, ends[:-1])
+            used += np.add.reduceat(self.used[own, g], ends[:-1], dtype=np.int64)
+        return used / np.maximum(number, 1)
 
     def logits(self, texts) -> np.ndarray:
         grams, ends = subwords(texts)
@@ -76,7 +94,7 @@ class LanguageModel:
 
 
 def fit(texts: list[str], langs: list[str], width: int = 12, passes: int = 6, rate: float = 0.5, seed: int = 3) -> LanguageModel:
-    """Train on whole texts; a fifth of them is kept aside for the temperature."""
+    """Train on whole texts; a fifth of them is kept aside for the temperature and the limits."""
     names = sorted(set(langs))
     if len(names) < 2:
         return LanguageModel(np.zeros((max(len(names), 1), 1 << BITS), np.float32), np.zeros(max(len(names), 1)), names or [UNDETERMINED])
@@ -116,9 +134,24 @@ def fit(texts: list[str], langs: list[str], width: int = 12, passes: int = 6, ra
             loss = np.mean(np.log(np.exp(s - s.max(1, keepdims=True)).sum(1)) + s.max(1) - s[np.arange(len(s)), target[test]])
             if loss < best:
                 best, model.sharpness = loss, float(sharpness)
+        usual = np.zeros((len(names), 1 << BITS))
+        for i in train:
+            usual[target[i], rows[i][0]] += rows[i][1]
+        # In use: more than a millionth of a class' n-grams, so that stray foreign words do not count.
+        model.used = usual > 1e-6 * np.bincount(target[train], minlength=len(names))[:, None]
+        s = np.exp((z - z.max(1, keepdims=True)) * model.sharpness)
+        some = [k for k, i in enumerate(test) if len(rows[i][0])]
+        if some:
+            fits = [rows[test[k]][1] @ model.used[z[k].argmax(), rows[test[k]][0]] for k in some]
+            model.least_score, model.least_fit = min(0.5, _limit(1 / s.sum(1)[some])), _limit(np.array(fits))
     return model
 
 
+def _limit(shares: np.ndarray) -> float:
+    """What is missing to 1 may be twice as much as in all but a thousandth of the given shares."""
+    return max(0.0, 1 - 2 * (1 - float(np.quantile(shares, 0.001))))
+
+
 def train_language(docs: DataFrame, most: int = 4_000) -> LanguageModel:
     """Fit on at most ``most`` documents with a language outside the held-out part (those whose
     doc_id has the smallest hashes)."""
@@ -128,19 +161,23 @@ def train_language(docs: DataFrame, most: int = 4_000) -> LanguageModel:
     return fit(found["text"].tolist(), found["lang"].tolist())
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, least: float = 0.0) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, least: float = 0.0, least_fit: float = 0.0) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score``, replacing columns of those names.
 
     ``lang_pred`` is ``und`` for a null text, a text without letters (score 0) and any text whose
-    confidence is under ``least``.
+    confidence is under ``least`` or whose fit is under ``least_fit``.
     """
     docs = docs.drop("lang_pred", "lang_score")
     names = docs.columns
 
     def run(batches):
         for batch in by_size(batches, names.index("text")):
-            langs, scores = model.predict(batch.column(names.index("text")).to_pylist())
-            langs = [x if s >= least else UNDETERMINED for x, s in zip(langs, scores)]
+            texts = batch.column(names.index("text")).to_pylist()
+            langs, scores = model.predict(texts)
+            good = scores >= least
+            if least_fit:
+                good &= model.fits(texts, langs) >= least_fit
+            langs = [x if ok else UNDETERMINED for x, ok in zip(langs, good)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=[*names, "lang_pred", "lang_score"]
             )

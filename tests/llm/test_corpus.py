@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from neurolap.llm import bpe, language, ngram_join, packing, pitman_yor, quality, repeats, topk, vectors, warc
 from neurolap.llm.components import Forest, connected_components
 from neurolap.llm.suffixes import InducedSort
@@ -222,6 +223,22 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert found.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
 
 
+def test_texts_in_languages_not_learned_go(spark, data_dir):
+    others = [
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+    ]
+    folder = os.path.join(data_dir, "sf0.01")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text", "lang")
+    more = spark.createDataFrame([(10**9 + k, t, None) for k, t in enumerate(others)], docs.schema)
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(more), folder)
+    assert kept.where(F.col("doc_id") >= 10**9).count() == 0
+    assert kept.count() >= 0.995 * docs.where(F.col("text").rlike("[A-Za-z]")).count()
+
+
 def test_classifiers_on_odd_texts(docs, spark):
     model = language.fit(["der und die", "the of and"] * 20, ["de", "en"] * 20)
     found = {r.doc_id: r for r in language.identify_language(docs, model).collect()}
