@@ -22,18 +22,23 @@ holds a large share of all messages):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neurolap import params
 from neurolap.sources.bus import parse_payloads
 
+GATED_CHANNELS = ("gameEvent", "eSense", "hasFinished")
 GATED_COLUMNS = ("rig_id", "seq", "session_id", "kind", "player", "payload")
 
 
-def gate_messages(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
-    """Parsable messages of the three gated channels with the gate's flags (copies kept)."""
-    parsed = parse_payloads(bus.filter(F.col("channel").isin("gameEvent", "eSense", "hasFinished"))).filter("parse_ok")
+def gate_messages(
+    bus: DataFrame, block: int = params.SEQ_BLOCK, channels: Sequence[str] = GATED_CHANNELS
+) -> DataFrame:
+    """Parsable messages of the given channels with the gate's flags (copies kept)."""
+    parsed = parse_payloads(bus.filter(F.col("channel").isin(*channels))).filter("parse_ok")
     session = F.col("g.sessionId")
     has_session = session.isNotNull() & (session != "")
     game = F.col("channel") == "gameEvent"
@@ -46,7 +51,7 @@ def gate_messages(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
         "payload",
         F.floor(F.col("seq") / F.lit(block)).alias("block"),
         session.alias("msg_session"),
-        F.when(game, F.col("g.player")).when(F.col("channel") == "eSense", F.col("s.player")).alias("player"),
+        F.when(game, F.col("g.player")).when(F.col("channel") != "hasFinished", F.col("s.player")).alias("player"),
         F.col("g.eventType").alias("event_type"),
         F.col("s.timeStamp").alias("sample_ms"),
         (is_start & has_session).alias("is_start"),
@@ -123,8 +128,14 @@ def race_openings(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFr
     return _openings(control, _carried_starts(bus, control, block))
 
 
-def gate_states(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
-    """Every distinct parsable gameEvent, eSense and hasFinished message with the gate's view.
+def gate_states(
+    bus: DataFrame,
+    block: int = params.SEQ_BLOCK,
+    control: DataFrame | None = None,
+    channels: Sequence[str] = GATED_CHANNELS,
+) -> DataFrame:
+    """Every distinct parsable gameEvent, eSense and hasFinished message with the gate's view; with more
+    ``channels``, also their messages, which never change the gate's state and are never kept.
 
     Columns: rig_id, seq, recv_ms, channel, payload, player, event_type, msg_session,
     sample_ms, opened_seq and race_session (latest start), close_seq and close_recv_ms of that
@@ -133,7 +144,7 @@ def gate_states(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFram
     else is derived from the control table.
     """
     control = control_messages(bus, block) if control is None else control
-    messages = gate_messages(bus, block)
+    messages = gate_messages(bus, block, channels)
     carried = _carried_starts(bus, control, block)
     openings = _openings(control, carried)
     # Closes a block may need: the race carried into it and the races opened inside it.
@@ -236,6 +247,17 @@ def orphan_game_events(bus: DataFrame, block: int = params.SEQ_BLOCK, control: D
     )
 
 
+def is_late() -> Column:
+    """True for a seated sample that was taken before its race's end signal but reached the bus after it.
+    For rows of ``gate_states``; the race is ``race_session``."""
+    return (
+        (F.col("channel") == "eSense")
+        & (F.col("player") != 0)
+        & (F.col("seq") > F.col("close_seq"))
+        & (F.col("sample_ms") < F.col("close_recv_ms"))
+    )
+
+
 def late_samples_per_race(
     bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None
 ) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from neurolap.operators import bus_metrics, gate
+from neurolap.operators import bus_metrics, gate, race_gestures, restate
+from neurolap.session import run_dir
 from neurolap.sources import bus
+from neurolap.sources.sinks import KeyedTable
 from neurolap.sources.tables import read_table
 
 
@@ -98,3 +100,27 @@ def approx_distinct_players_daily(spark: SparkSession, folder: str) -> DataFrame
 def approx_top_rigs(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest installations by (sketched) message count."""
     return bus_metrics.approx_top_rigs(_bus(spark, folder))
+
+
+def gesture_focus_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hand gesture made in a race, with the player's change of focus and calm around it."""
+    bus, control = _gate_inputs(spark, folder)
+    return race_gestures.gesture_focus_changes(bus, control=control)
+
+
+def restate_late_races(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Recompute the KPIs of finished races whose samples partly came late, and replace the published ones.
+
+    ``store`` is the folder of the published KPI table; with none, the KPIs are first published to a new one. All
+    rows of a restated race are replaced together, those of other races stay, and a second run changes nothing.
+    """
+    bus, control = _gate_inputs(spark, folder)
+    root = run_dir(spark, "restated")
+    restate.race_messages(gate.gate_states(bus, control=control)).write.parquet(f"{root}/messages")
+    messages = spark.read.parquet(f"{root}/messages")
+    published = restate.published_kpis(messages).checkpoint()
+    table = KeyedTable(spark, store or f"{root}/kpis", published.schema, ["session_id"])
+    table.add_missing(published)
+    restated = restate.restated_kpis(messages, published).checkpoint()
+    table.replace(restated.select(published.columns), of=messages.where("is_late").select("session_id"))
+    return restated

@@ -329,3 +329,53 @@ rolling AS (
     FROM esense WHERE player IN (1, 2) WINDOW w AS (PARTITION BY rig_id, player ORDER BY seq)
 )
 SELECT *, CAST(floor(rolling_mean + 0.5) AS INTEGER) AS shown_mean FROM rolling"""
+
+
+# Gestures with the race open on their rig when they arrive, and the race's samples that count.
+GESTURE_FOCUS_CHANGES = _with(_MESSAGES, _GATE) + f""",
+gestures AS (
+    SELECT m.rig_id, m.seq, m.player, m.sample_ms AS t, o.race AS session_id
+    FROM (SELECT rig_id, seq, CAST({_int('player')} AS INTEGER) AS player, {_int('timeStamp')} AS sample_ms
+          FROM parsed WHERE parse_ok AND channel = 'handGesture') m
+    ASOF JOIN openings o ON m.rig_id = o.rig_id AND m.seq > o.opened_seq
+    LEFT JOIN closes c ON c.rig_id = o.rig_id AND c.opened_seq = o.opened_seq
+    WHERE m.player <> 0 AND (c.close_seq IS NULL OR m.seq < c.close_seq)
+),
+samples AS (
+    SELECT open_race AS session_id, player, sample_ms, {_int('attention')} AS attention, {_int('meditation')} AS meditation
+    FROM gated
+    WHERE kept AND channel = 'eSense' AND {_int('poorSignalLevel')} = 0
+      AND {_int('eegPower.theta')} IS NOT NULL AND {_int('eegPower.highBeta')} IS NOT NULL
+)
+SELECT g.rig_id, g.seq, g.session_id, g.player, epoch_ms(g.t) AS gesture_ts,
+       avg(s.attention) FILTER (WHERE s.sample_ms > g.t) - avg(s.attention) FILTER (WHERE s.sample_ms < g.t) AS focus_change,
+       avg(s.meditation) FILTER (WHERE s.sample_ms > g.t) - avg(s.meditation) FILTER (WHERE s.sample_ms < g.t) AS calm_change
+FROM gestures g
+LEFT JOIN samples s
+  ON s.session_id = g.session_id AND s.player = g.player AND s.sample_ms BETWEEN g.t - 5000 AND g.t + 5000
+GROUP BY ALL"""
+
+
+def _restated() -> str:
+    """KPIs on the timelines of races with late samples, those samples included."""
+    from neurolap.plans import race_sql
+
+    timeline = _STREAM_TIMELINE.replace("SELECT * FROM gated WHERE kept AND", "SELECT * FROM with_late WHERE")
+    late = """
+late AS (
+    SELECT * REPLACE (race AS open_race) FROM gate_state
+    WHERE channel = 'eSense' AND player <> 0 AND seq > close_seq AND sample_ms < close_recv_ms
+),
+with_late AS (
+    SELECT * EXCLUDE (kept) FROM gated WHERE kept AND open_race IN (SELECT open_race FROM late)
+    UNION ALL BY NAME
+    SELECT * FROM late
+)"""
+    return _with(_MESSAGES, _GATE, late, timeline, race_sql._EVENT_STUDY, race_sql._KPIS) + f"""
+SELECT k.session_id, k.player, coalesce(l.n, 0) AS late_samples, p.tzf_pct AS published_tzf_pct, k.* EXCLUDE (session_id, player)
+FROM kpis k
+LEFT JOIN (SELECT open_race AS session_id, player, count(*) AS n FROM late GROUP BY ALL) l USING (session_id, player)
+LEFT JOIN ({PROCESS_FINISHED_RACES}) p USING (session_id, player)"""
+
+
+RESTATE_LATE_RACES = _restated()

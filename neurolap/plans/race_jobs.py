@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.operators import coaching, kpis, population, profiles, results, timeline
+from neurolap.operators import coaching, drivers, identities, kpis, population, profiles, ratings, results, timeline
 from neurolap.session import run_dir
 from neurolap.sources import raw_files, sinks
 from neurolap.sources.tables import read_table
@@ -249,3 +249,24 @@ def process_raw_race_files(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("is_winner", F.lit(False)).alias("is_winner"),
         *kpis.KPI_COLUMNS[len(timeline.KEY) :],
     )
+
+
+def player_skill_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Racing strength of every user from all head-to-head results."""
+    return ratings.skill_ratings(head_to_head_records(spark, folder))
+
+
+def win_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each indicator goes with winning a race."""
+    return drivers.win_drivers(_kpis(spark, folder), race_results(spark, folder))
+
+
+def merge_user_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose email was entered in several spellings, with their accounts and races united.
+
+    Writes which account is folded into which under the session's shared folder.
+    """
+    accounts, events = read_table(spark, folder, "player_accounts"), read_table(spark, folder, "race_events")
+    people = identities.merge_user_identities(accounts, results.rosters(events), _user_races(spark, folder)).checkpoint()
+    identities.folded_accounts(people, accounts).write.parquet(f"{run_dir(spark, 'identities')}/folded_accounts")
+    return people

@@ -494,3 +494,24 @@ WHERE event_type = 'boost' GROUP BY email"""
 USER_FOCUS_BY_HOUR = _with(_TIMELINE, _EVENT_STUDY, _KPIS, _RACE_ORDER, _ROSTERS, _RESULTS, _USER_RACES) + """
 SELECT email, CAST(hour(race_ts) AS INTEGER) AS hour, count(*) AS races, avg(tzf_pct) AS mean_tzf
 FROM user_races WHERE race_ts IS NOT NULL GROUP BY ALL"""
+
+
+MERGE_USER_IDENTITIES = _with(_TIMELINE, _EVENT_STUDY, _KPIS, _RACE_ORDER, _ROSTERS, _RESULTS, _USER_RACES) + """,
+spellings AS (
+    SELECT email, lower(trim(email)) AS person_email FROM (SELECT email FROM player_accounts UNION SELECT email FROM rosters)
+),
+people AS (
+    SELECT person_email, list(email ORDER BY email) AS emails FROM spellings WHERE person_email <> '' GROUP BY person_email
+),
+person_accounts AS (
+    SELECT lower(trim(email)) AS person_email, arg_min(user_id, (created_at, user_id)) AS user_id
+    FROM player_accounts GROUP BY ALL
+),
+person_races AS (
+    SELECT lower(trim(email)) AS person_email, count(*) AS total_races, count(*) FILTER (WHERE is_winner) AS total_wins,
+           min(nullif(race_time_seconds, 0)) AS best_time_seconds, max(tzf_pct) FILTER (WHERE tzf_pct > 0) AS best_tzf
+    FROM user_races GROUP BY ALL
+)
+SELECT person_email, emails, user_id, coalesce(total_races, 0) AS total_races, coalesce(total_wins, 0) AS total_wins,
+       best_time_seconds, best_tzf
+FROM people LEFT JOIN person_accounts USING (person_email) LEFT JOIN person_races USING (person_email)"""
