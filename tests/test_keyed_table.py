@@ -33,7 +33,7 @@ def test_only_buckets_with_replaced_keys_are_rewritten(spark, scratch):
     table.replace(spark.createDataFrame([(f"r{k}", 1, k) for k in range(200)], SCHEMA))
 
     def files():
-        return {f for _, _, names in os.walk(table.root) for f in names if f.endswith(".parquet")}
+        return {os.path.join(path, f) for path, _, names in os.walk(table.root) for f in names if f.endswith(".parquet")}
 
     before = files()
     table.replace(spark.createDataFrame([("r7", 1, 0)], SCHEMA))
