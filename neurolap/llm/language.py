@@ -13,7 +13,6 @@ n-gram. It maps over all documents and shuffles nothing.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,6 @@ from neurolap.sources.tables import read_table
 
 BITS = 16
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 # Letters and all bytes of non-ASCII signs stay; everything else separates words.
 _LETTERS = np.where([chr(i).isalpha() or i > 127 for i in range(256)], np.arange(256), 32).astype(np.uint32)
 
@@ -89,7 +87,7 @@ class LanguageModel:
         p = np.exp(z - z.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
         best = p.argmax(axis=1)
-        letters = np.array([bool(t and _LETTER.search(t)) for t in texts])
+        letters = np.array([any(map(str.isalpha, t or "")) for t in texts])
         return [self.names[b] if ok else UNDETERMINED for b, ok in zip(best, letters)], np.where(letters, p[np.arange(len(p)), best], 0.0)
 
 

@@ -11,6 +11,7 @@ over the documents: nothing is shuffled, and no step sees a whole source or the
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections import defaultdict
 
@@ -34,8 +35,8 @@ class WordEncoder:
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
         self.model = self.tokenizer.model
-        self.words = Memo(self.word, limit=200_000)
-        self.parts = Memo(self.part, limit=200_000)
+        self.words = Memo(self.word, 30 << 20)
+        self.parts = Memo(self.part, 20 << 20)
 
     def part(self, part: str) -> bytes:
         if part.isascii():  # lower case already, and a single run: the model's own input
@@ -50,7 +51,10 @@ class WordEncoder:
         if not parts:
             return self.plain(word)
         before, letters, behind = parts
-        letters = letters.lower() if letters.isascii() else letters
+        if letters.isascii():
+            letters = letters.lower()
+        elif not unicodedata.normalize("NFC", letters.lower()).isalpha():
+            return self.plain(word)  # the tokenizer sees marks among the letters, and splits there
         return b"".join([self.parts[p] for p in (before, letters, behind) if p])
 
     def encode(self, text: str) -> bytes:

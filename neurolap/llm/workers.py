@@ -39,22 +39,24 @@ def tokenizer_spec(file_name: str, folder: str | None = None) -> str:
 
 
 class Memo(dict):
-    """A dict that computes missing values and holds at most twice ``limit`` of them.
+    """A dict that computes missing values for texts and holds about twice ``most_bytes`` of both at most.
 
-    Once ``limit`` values are new, those before them go, but for the ones used since: words that
+    An entry is taken to need 300 bytes and 6 for each character, as texts with their token ids do. Once that many bytes are new, the values before them go, but for the ones used since: words that
     keep coming back stay, and the many that occur once make room.
     """
 
-    def __init__(self, compute, limit: int = 750_000):
+    def __init__(self, compute, most_bytes: int):
         super().__init__()
-        self.compute, self.limit, self.before = compute, limit, {}
+        self.compute, self.most_bytes, self.held, self.before = compute, most_bytes, 0, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if self.held >= self.most_bytes:
             self.before = dict(self)
             self.clear()
+            self.held = 0
         value = self.before.pop(key, None)
         value = self[key] = self.compute(key) if value is None else value
+        self.held += 300 + 6 * len(key)
         return value
 
 

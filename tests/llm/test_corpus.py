@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -29,7 +30,7 @@ def texts():
     passage, base = _text(40), _text(200).split(" ")
     near = base.copy()
     near[7] = "changed"
-    odd = [None, "", " \n\t", "one", "two words", "Two  WORDS", "é ß x  y ", "<|endoftext|> a", "x" * 9000, _text(6000)]
+    odd = [None, "", " \n\t", "one", "two words", "Two  WORDS", "é ß x  y ", "<|endoftext|> a", "x" * 9000, "\u095c. \u091c\u095c. \u05d0\ufb2a. \u0130- \u0130stanbul \u00bd x\u0301.", _text(6000)]
     return [*odd, " ".join(base), " ".join(near), " ".join(base), *(f"{_text(30)} {passage} {_text(30)}" for _ in range(5)), "ab " * 300]
 
 
@@ -66,6 +67,8 @@ def test_packing_places_every_id_once(docs, texts):
         total = len(plain.encode(text or "", add_special_tokens=False).ids) + 1
         assert [p.start for p in mine] == [sum(p.length for p in mine[:i]) for i in range(len(mine))]
         assert sum(p.length for p in mine) == total == mine[0].doc_tokens
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        assert all(p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length].tobytes()) for p in mine)
     sequences = {}
     for p in sorted(pieces, key=lambda p: p.offset):
         assert sequences.get(p.sequence_id, 0) == p.offset
@@ -182,10 +185,11 @@ def test_sorted_lists_equal_all_products():
 
 def test_memo_keeps_what_comes_back():
     asked = []
-    memo = Memo(lambda x: asked.append(x) or -x, limit=10)
-    for k in range(1, 100):
-        assert memo[k] == -k and memo[1] == -1 and len(memo) + len(memo.before) <= 20
-    assert asked == list(range(1, 100))
+    memo = Memo(lambda x: asked.append(x) or x.upper(), most_bytes=3060)  # ten entries of one character
+    words = [chr(k) for k in range(97, 123)] + [chr(k) for k in range(1072, 1100)]
+    for word in words:
+        assert memo[word] == word.upper() and memo["a"] == "A" and len(memo) + len(memo.before) <= 20
+    assert asked == words
 
 
 def test_near_duplicate_vectors(spark):
@@ -259,3 +263,8 @@ def test_empty_tables(spark, scratch):
     assert vectors.near_duplicate_vectors(empty).count() == 0
     unsearched = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert topk.top_inner_products(unsearched, unsearched, 5).count() == 0
+
+
+def test_numbers_are_not_letters():
+    model = language.fit(["der und die", "the of and"] * 20, ["de", "en"] * 20)
+    assert model.predict(["\u00bd \u00b2 \u2460 \u2163", None, "42 the"])[0] == ["und", "und", "en"]
