@@ -7,6 +7,7 @@ KPIs are rounded to 2 decimals, so the map stays small whatever the number of ra
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -120,11 +121,20 @@ _TZF, _LFO = 0, 1
 
 
 class _Fenwick:
-    """Counts over a grid of integer cents with order statistics in O(log n)."""
+    """Counts of the values that occur, with order statistics in O(log n).
 
-    def __init__(self, counts: list[int]):
+    ``cents`` holds every value that will be counted, in hundredths; ``counted`` says how often those in
+    ``earlier`` have been. Size and cost depend on how many values there are, not on how large they are.
+    """
+
+    def __init__(self, cents: Iterable[float], earlier: Iterable[float] = (), counted: Iterable[int] = ()):
+        self.cents = sorted({int(c) for c in cents} | {int(c) for c in earlier})
+        self.place = {c: i for i, c in enumerate(self.cents)}
+        counts = [0] * len(self.cents)
+        for c, n in zip(earlier, counted):
+            counts[self.place[int(c)]] += int(n)
         self.n = len(counts)
-        self.tree = [0] + list(counts)
+        self.tree = [0] + counts
         for i in range(1, self.n + 1):
             j = i + (i & -i)
             if j <= self.n:
@@ -132,15 +142,15 @@ class _Fenwick:
         self.total = sum(counts)
         self.top = 1 << max(self.n.bit_length() - 1, 0)
 
-    def add(self, index: int, count: int = 1) -> None:
+    def add(self, cents: int, count: int = 1) -> None:
         self.total += count
-        i = index + 1
+        i = self.place[cents] + 1
         while i <= self.n:
             self.tree[i] += count
             i += i & -i
 
     def kth(self, k: int) -> int:
-        """Grid index of the k-th smallest value, counting from 0."""
+        """The k-th smallest value in hundredths, counting from 0."""
         pos, rest, step = 0, k + 1, self.top
         while step:
             nxt = pos + step
@@ -148,10 +158,10 @@ class _Fenwick:
                 pos = nxt
                 rest -= self.tree[nxt]
             step >>= 1
-        return pos
+        return self.cents[pos]
 
     def quantile(self, q: float) -> float | None:
-        """Linear interpolation at position q * (n - 1), in the units of the grid / 100."""
+        """Linear interpolation at position q * (n - 1)."""
         if self.total == 0:
             return None
         pos = q * (self.total - 1)
@@ -179,11 +189,7 @@ def _walk_bucket(tzf_qs, lfo_qs):
         trees = {}
         for kind, values in ((_TZF, rows["tzf_c"]), (_LFO, rows["lfo_c"])):
             prior = start[start["kind"] == kind] if len(start) else pd.DataFrame({"value": [], "cnt": []})
-            top = int(max(values.max() if values.notna().any() else 0, prior["value"].max() if len(prior) else 0))
-            counts = [0] * (top + 1)
-            for v, c in zip(prior["value"].tolist(), prior["cnt"].tolist()):
-                counts[int(v)] += int(c)
-            trees[kind] = _Fenwick(counts)
+            trees[kind] = _Fenwick(values.dropna().tolist(), prior["value"].tolist(), prior["cnt"].tolist())
         rows = rows.sort_values(["race_rank", "session_id"])
         out = []
         for (rank, session), race in rows.groupby(["race_rank", "session_id"], sort=True):

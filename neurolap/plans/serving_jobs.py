@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from neurolap.operators import coaching, kpis, population, profiles, results, timeline
 from neurolap.session import run_dir
-from neurolap.sources.sinks import SnapshotTable, race_documents, read_documents, write_documents, write_trusted
-from neurolap.sources.tables import read_by_race, read_table
+from neurolap.sources.sinks import SnapshotTable, race_documents, read_documents, read_trusted, write_documents, write_trusted
+from neurolap.sources.tables import read_table
 
 
 def build_serving_layer(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
@@ -22,7 +22,7 @@ def build_serving_layer(spark: SparkSession, folder: str, root: str) -> dict[str
     events = read_table(spark, folder, "race_events")
     tl = timeline.trusted_timeline(read_table(spark, folder, "eeg_samples"), events)
     write_trusted(tl, f"{root}/trusted")
-    trusted = read_by_race(spark, f"{root}/trusted")
+    trusted = read_trusted(spark, f"{root}/trusted")
 
     kpis.session_kpis(trusted).write.mode("overwrite").parquet(f"{root}/kpis")
     facts = spark.read.parquet(f"{root}/kpis")

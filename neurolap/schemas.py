@@ -141,3 +141,19 @@ DEVICE_PACKET = T.StructType(
         T.StructField("blinkStrength", T.IntegerType()),
     ]
 )
+
+# One row of the trusted timeline: a sample or a game event.
+TRUSTED_TIMELINE = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("player", T.IntegerType()),
+        T.StructField("attention", T.IntegerType()),
+        T.StructField("meditation", T.IntegerType()),
+        T.StructField("poorSignalLevel", T.IntegerType()),
+        T.StructField("is_signal_valid", T.BooleanType()),
+        T.StructField("game_event_type", T.StringType()),
+        *BANDS.fields,
+    ]
+)

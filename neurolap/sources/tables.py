@@ -30,8 +30,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_by_race(spark: SparkSession, path: str, source: str = "parquet", **options: str) -> DataFrame:
-    """Read a layer with one folder per race; race ids stay text, also those that look like numbers."""
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` with any rows: without, there is no data file to read."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
+
+
+def read_by_race(
+    spark: SparkSession, path: str, source: str = "parquet", empty: StructType | None = None, **options: str
+) -> DataFrame:
+    """Read a layer with one folder per race; race ids stay text, also those that look like numbers.
+
+    A layer without rows has no files; it is read as an empty frame of the schema ``empty``, if given.
+    """
+    if empty is not None and not has_files(spark, path):
+        return spark.createDataFrame([], empty)
     reader = spark.read.format(source).options(**options)
     schema = reader.load(path).schema
     fields = [StructField(f.name, StringType() if f.name == "session_id" else f.dataType) for f in schema]
