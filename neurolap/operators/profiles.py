@@ -79,6 +79,16 @@ def resolve_user_ids(emails: DataFrame, accounts: DataFrame) -> DataFrame:
     return existing.withColumn("is_new", F.lit(False)).unionByName(ranked.withColumn("is_new", F.lit(True)))
 
 
+def user_totals(races: DataFrame) -> DataFrame:
+    """Per email: races, wins, lowest non-zero time and highest focus-zone share above zero."""
+    return races.groupBy("email").agg(
+        F.count(F.lit(1)).alias("total_races"),
+        F.count_if("is_winner").alias("total_wins"),
+        F.min(F.when(F.col("race_time_seconds") != 0, F.col("race_time_seconds"))).alias("best_time_seconds"),
+        F.max(F.when(F.col("tzf_pct") > 0, F.col("tzf_pct"))).alias("best_tzf"),
+    )
+
+
 def user_profiles(
     races: DataFrame,
     accounts: DataFrame,
@@ -90,12 +100,7 @@ def user_profiles(
     ``roster_emails`` (column ``email``) are the emails new ids are numbered among; by
     default the emails of ``races``.
     """
-    totals = races.groupBy("email").agg(
-        F.count(F.lit(1)).alias("total_races"),
-        F.count_if("is_winner").alias("total_wins"),
-        F.min(F.when(F.col("race_time_seconds") != 0, F.col("race_time_seconds"))).alias("best_time_seconds"),
-        F.max(F.when(F.col("tzf_pct") > 0, F.col("tzf_pct"))).alias("best_tzf"),
-    )
+    totals = user_totals(races)
     entry = F.struct(
         F.col("back"),
         F.struct(
@@ -205,10 +210,10 @@ def user_focus_by_hour(races: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard_best_times(profiles: DataFrame, top: int = 100) -> DataFrame:
+def leaderboard_best_times(totals: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` emails by personal best time (ties by email), ranked from 1."""
     best = (
-        profiles.filter(F.col("best_time_seconds").isNotNull())
+        totals.filter(F.col("best_time_seconds").isNotNull())
         .orderBy("best_time_seconds", "email")
         .limit(top)
         .select("email", "best_time_seconds", "total_races")

@@ -8,7 +8,7 @@ from neurolap.operators import bus_metrics, gate, race_gestures, restate
 from neurolap.session import run_dir
 from neurolap.sources import bus
 from neurolap.sources.sinks import KeyedTable
-from neurolap.sources.tables import read_table
+from neurolap.sources.tables import read_table, read_written
 
 
 def _bus(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,13 +23,18 @@ def _gate_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def dedupe_bus_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The bus log with every message once."""
-    return bus.dedupe_bus_log(_bus(spark, folder))
+    """The bus log with every message once, written by rig and read back."""
+    log, path = _bus(spark, folder), run_dir(spark, "deduplicated")
+    bus.write_deduplicated(log, path)
+    return read_written(spark, path, log.schema)
 
 
 def route_bus_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed records of the six known bus channels, with a flag for unparsable payloads."""
-    return bus.route_bus_channels(_bus(spark, folder))
+    """Typed records of the six known bus channels, with a flag for unparsable payloads: one table
+    per channel, written and read back."""
+    routed, path = bus.route_bus_channels(_bus(spark, folder)), run_dir(spark, "channels")
+    bus.write_channel_tables(routed, path)
+    return read_written(spark, path, routed.schema)
 
 
 def bus_data_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from neurolap import schemas
 from neurolap.operators import coaching, drivers, identities, kpis, population, profiles, ratings, results, timeline
 from neurolap.session import run_dir
 from neurolap.sources import raw_files, sinks
@@ -42,14 +43,26 @@ def _user_races(spark: SparkSession, folder: str) -> DataFrame:
     return races.checkpoint(eager=True)
 
 
+def _created_accounts(spark: SparkSession, store: str | None) -> sinks.KeyedTable:
+    """The accounts created by earlier runs; with no ``store``, a new table."""
+    return sinks.KeyedTable(spark, store or run_dir(spark, "accounts"), schemas.PLAYER_ACCOUNTS, ["email"])
+
+
 def build_trusted_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Samples and game events of every race that has samples, one time-ordered timeline."""
     return _timeline(spark, folder)
 
 
-def session_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten focus, calm, consistency, fatigue and recovery indicators of every player-race."""
-    return _kpis(spark, folder)
+def session_kpis(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The ten focus, calm, consistency, fatigue and recovery indicators of every player-race.
+
+    They go to the KPI table at ``store`` (a new one, if None), where they replace all rows of the same races;
+    returns that table.
+    """
+    rows = _kpis(spark, folder)
+    table = sinks.KeyedTable(spark, store or run_dir(spark, "kpis"), rows.schema, ["session_id"])
+    table.replace(rows)
+    return table.read()
 
 
 def event_focus_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,16 +185,38 @@ def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
     return results.head_to_head_records(read_table(spark, folder, "race_events"))
 
 
-def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Long-term profile of each user: races, wins, bests, last ten races, evolution."""
-    emails = results.rosters(read_table(spark, folder, "race_events")).select("email")
-    return profiles.user_profiles(_user_races(spark, folder), read_table(spark, folder, "player_accounts"), emails)
+def user_profiles(
+    spark: SparkSession, folder: str, store: str | None = None, accounts_store: str | None = None
+) -> DataFrame:
+    """Long-term profile of each user: races, wins, bests, last ten races, evolution.
 
+    Emails without an account get one first. Each profile replaces the stored one of its email in the table at
+    ``store`` (a new one, if None); returns that table.
+    """
+    created = _created_accounts(spark, accounts_store)
+    _register(spark, folder, created)
+    accounts = read_table(spark, folder, "player_accounts").unionByName(created.read())
+    rows = profiles.user_profiles(_user_races(spark, folder), accounts)
+    table = sinks.KeyedTable(spark, store or run_dir(spark, "profiles"), rows.schema, ["email"])
+    table.replace(rows)
+    return table.read()
 
-def register_new_players(spark: SparkSession, folder: str) -> DataFrame:
-    """Roster emails without an account, with the first race naming them and a new id."""
-    events = read_table(spark, folder, "race_events")
-    return profiles.register_new_players(results.rosters(events), read_table(spark, folder, "player_accounts"))
+
+def _register(spark: SparkSession, folder: str, created: sinks.KeyedTable) -> DataFrame:
+    seats = results.rosters(read_table(spark, folder, "race_events"))
+    accounts = read_table(spark, folder, "player_accounts").unionByName(created.read())
+    new = profiles.register_new_players(seats, accounts).checkpoint()
+    created.replace(profiles.new_accounts(new, F.current_timestamp()))
+    return new
+
+
+def register_new_players(spark: SparkSession, folder: str, accounts_store: str | None = None) -> DataFrame:
+    """Roster emails without an account, with the first race naming them and a new id.
+
+    Their accounts are added, with the time of creation, to those that earlier runs created at
+    ``accounts_store`` (a new table, if None), so a second run finds no new player.
+    """
+    return _register(spark, folder, _created_accounts(spark, accounts_store))
 
 
 def recent_session_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +238,7 @@ def user_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard_best_times(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred users with the best personal race times."""
-    return profiles.leaderboard_best_times(user_profiles(spark, folder))
+    return profiles.leaderboard_best_times(profiles.user_totals(_user_races(spark, folder)))
 
 
 def lap_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,13 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return fs.exists(folder) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a partitioned table back with the columns it was written with, also if it had no rows."""
+    if not has_files(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_by_race(
     spark: SparkSession, path: str, source: str = "parquet", empty: StructType | None = None, **options: str
 ) -> DataFrame:

@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from neurolap.plans import bus_jobs
+from neurolap import schemas
+from neurolap.plans import bus_jobs, race_jobs
 from neurolap.sources.sinks import KeyedTable
 
 SCHEMA = StructType([StructField("race", StringType()), StructField("player", LongType()), StructField("score", LongType())])
@@ -57,3 +58,24 @@ def test_restating_twice_changes_nothing(spark, data_dir, scratch):
     again = bus_jobs.restate_late_races(spark, folder, f"{scratch}/kpis")
     assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
     assert {(r.session_id, r.player): r.valid_pct for r in table.read().collect()} == stored
+
+
+def test_accounts_are_created_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.01")
+    new = {r.email: r.user_id for r in race_jobs.register_new_players(spark, folder, f"{scratch}/accounts").collect()}
+    table = KeyedTable(spark, f"{scratch}/accounts", schemas.PLAYER_ACCOUNTS, ["email"])
+    stored = {r.email: (r.user_id, r.created_at) for r in table.read().collect()}
+    assert new and {email: user for email, (user, _) in stored.items()} == new
+    assert all(created for _, created in stored.values())
+    assert race_jobs.register_new_players(spark, folder, f"{scratch}/accounts").count() == 0
+    users = race_jobs.user_profiles(spark, folder, f"{scratch}/profiles", f"{scratch}/accounts").collect()
+    assert all(new.get(r.email, r.user_id) == r.user_id for r in users)
+    assert {r.email: (r.user_id, r.created_at) for r in table.read().collect()} == stored
+
+
+def test_kpis_of_other_races_stay(spark, data_dir, scratch):
+    first = race_jobs.session_kpis(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/kpis")
+    before = {(r.session_id, r.player) for r in first.collect()}
+    both = race_jobs.session_kpis(spark, os.path.join(data_dir, "sf0.01"), f"{scratch}/kpis").collect()
+    after = {(r.session_id, r.player) for r in both}
+    assert before <= after and len(both) == len(after)
