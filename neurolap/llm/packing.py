@@ -32,11 +32,12 @@ PIECES = (
 class WordEncoder:
     """Ids of texts under a tokenizer that never joins text across white space; each word is encoded once."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, cache_bytes: int):
         self.tokenizer = load_tokenizer(spec)
         self.model = self.tokenizer.model
-        self.words = Memo(self.word, 30 << 20)
-        self.parts = Memo(self.part, 20 << 20)
+        # Both hold up to twice their share.
+        self.words = Memo(self.word, cache_bytes * 3 // 10)
+        self.parts = Memo(self.part, cache_bytes * 2 // 10)
 
     def part(self, part: str) -> bytes:
         if part.isascii():  # lower case already, and a single run: the model's own input
@@ -121,6 +122,7 @@ def pack_documents(
     shortest: int = 256,
     stretch_tokens: int = 4_000_000,
     step_tokens: int = 1 << 18,
+    cache_bytes: int = 500 << 20,
     text: str = "text",
     key: str = "doc_id",
 ) -> DataFrame:
@@ -131,11 +133,12 @@ def pack_documents(
     piece's place; ``window``, the tokens in its sequence, always a power of two; ``step_group``,
     which gathers sequences of one length to ``step_tokens`` tokens for a training step. Every id
     lies in exactly one piece. A null or empty text is packed as ``end_id`` alone; repeated rows
-    and null keys are packed as documents of their own; other columns are left out.
+    and null keys are packed as documents of their own; other columns are left out. ``cache_bytes`` bounds the
+    words and their ids that a worker remembers; they stay in memory for its later tasks.
     """
 
     def run(batches):
-        encoder = kept("word_encoder_%d" % hash(spec), lambda: WordEncoder(spec))
+        encoder = kept("word_encoder_%d_%d" % (cache_bytes, hash(spec)), lambda: WordEncoder(spec, cache_bytes))
         end = np.array([end_id], "<u4").tobytes()
         base = TaskContext.get().partitionId() << 33
         waiting, held, made, steps = [], 0, 0, defaultdict(int)
