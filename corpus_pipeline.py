@@ -50,8 +50,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents as pieces of sequences of at most 4096 tokens."""
-    return pack_documents(docs, tokenizer_spec("word_bpe_49k.json"), end_id=2)
+    """All documents as pieces of sequences of at most 4096 tokens.
+
+    Its workers also run the other stages and keep their cache, which is therefore small. A null or empty
+    text is packed as its end token alone.
+    """
+    return pack_documents(docs, tokenizer_spec("word_bpe_49k.json"), end_id=2, cache_bytes=100 << 20)
 
 
 STAGES = [
