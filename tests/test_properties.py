@@ -20,7 +20,8 @@ def folder(data_dir):
 
 
 def test_kpi_plan_has_no_python_cartesian_or_global_window(spark, folder):
-    plan = race_jobs.session_kpis(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    rows = trusted_timeline(read_table(spark, folder, "eeg_samples"), read_table(spark, folder, "race_events"))
+    plan = session_kpis(rows)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
     assert "Window" in plan
