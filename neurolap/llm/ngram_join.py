@@ -1,14 +1,18 @@
 """Near-duplicate documents by an exact Jaccard join of their word n-gram sets, through a trie.
 
-All sets are in one global order, that of the n-grams' hashes. Three steps keep the exact join to
-the documents that can have a partner:
+Three steps keep the exact join to the documents that can have a partner:
 
-1. A document with a partner has most of its first n-grams in common with another one. Counting
-   which n-grams repeat in that part of all sets clears nearly all other documents.
-2. Those left are grouped by size and by common first n-grams; partners always share a group.
+1. A document with a partner has most of its first n-grams, in the order of their hashes, in common
+   with another one. Counting which n-grams repeat in that part of all sets clears nearly all other
+   documents.
+2. Those left are grouped by size and by common first n-grams, now with the rarest first: pages of one
+   template begin with what is their own, and so part. Partners always share a group.
 3. Within each group the sets are stored in a trie. A set walks down all branches at once, shares
    the overlap found so far between all sets below a node, and leaves a branch as soon as the
    n-grams that remain cannot reach the threshold.
+
+A group too large for one task is compared in blocks that hold a few members in common, which connects
+the copies of one text; only what is still unconnected then meets all other blocks.
 """
 
 from __future__ import annotations
@@ -18,10 +22,11 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.llm.components import Forest, connected_components, in_blocks
+from neurolap.llm.components import Forest, connected_components
 from neurolap.llm.keys import REPEATED, gathered, runs, to_buckets
 from neurolap.llm.words import by_size, mix, ngram_sets
 from neurolap.sources.tables import read_table
@@ -64,10 +69,14 @@ class Trie:
         return among[overlap >= needed]
 
 
-def trie_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
+def trie_links(
+    sets: list[np.ndarray], percent: int, side: np.ndarray | None = None, label: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """Links that connect all sets connected by similar pairs. With ``side``, only pairs of sets
-    from different sides are compared. Sets already connected are not compared again."""
-    trie, forest, label = Trie(sets), Forest(len(sets)), np.arange(len(sets))
+    from different sides are compared. Sets already connected, which is what equal ``label``s say of
+    them at the start, are not compared again."""
+    trie, forest = Trie(sets), Forest(len(sets))
+    label = np.arange(len(sets)) if label is None else label.copy()
     sizes = trie.sizes
     for x, own in enumerate(sets):
         near = (label != label[x]) & (100 * np.minimum(sizes, len(own)) >= percent * np.maximum(sizes, len(own)))
@@ -133,20 +142,55 @@ def _node(docs: np.ndarray, window: np.ndarray) -> np.ndarray:
     return mix(mix(docs.astype(np.uint64)) + window.astype(np.uint64)).view(np.int64)
 
 
+def _frequency_classes(sets: DataFrame, buckets: int, log_slots: int = 24) -> np.ndarray:
+    """How common n-grams are: the binary logarithm of their number of sets, by the first bits of their hash.
+
+    The table has the same 16 MB however large the corpus is. It has room for the most common n-grams of
+    each range of hashes, half as many as slots; all others count as rare. N-grams that share a slot get
+    the higher class. Any such table gives all sets one order, so it decides only how much is compared.
+    """
+    slots = 1 << log_slots
+
+    def deal(batches):
+        for batch in by_size(batches, 0, 8 << 20):
+            keys, counts = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64) >> np.uint64(32), return_counts=True)
+            bucket = ((keys >> np.uint64(32 - log_slots)) * np.uint64(buckets) >> np.uint64(log_slots)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(to_buckets(bucket, keys.astype("<u4"), counts.astype("<u2")), names=["bucket", "keys", "counts"])
+
+    def classes(group: pd.DataFrame) -> pd.DataFrame:
+        keys, counts = gathered(group, keys="<u4", counts="<u2")
+        first, end = (-(-(int(group["bucket"].iat[0]) + k) * slots // buckets) for k in (0, 1))
+        order, starts, _ = runs(keys)
+        total, slot = np.add.reduceat(counts[order].astype(np.int64), starts), (keys[order][starts] >> (32 - log_slots)).astype(np.int64) - first
+        most = np.argsort(-total, kind="stable")[: (end - first + 1) // 2]
+        table = np.zeros(end - first, np.uint8)
+        np.maximum.at(table, slot[most], np.log2(total[most]).astype(np.uint8))
+        return pd.DataFrame({"first": [first], "classes": [table.tobytes()]})
+
+    table = np.zeros(slots, np.uint8)
+    dealt = sets.select("grams").mapInArrow(deal, "bucket long, keys binary, counts binary")
+    for part in dealt.groupBy("bucket").applyInPandas(classes, "first long, classes binary").collect():  # one byte per slot in all
+        table[part["first"] : part["first"] + len(part["classes"])] = np.frombuffer(part["classes"], np.uint8)
+    return table
+
+
 def _candidate_groups(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
     """(``component``, ``doc_id``): groups of documents of similar size, connected by common first n-grams.
 
-    Partners share one of the first (100 - percent) % of their n-grams, and so a group. A document
-    is grouped once in each of its two windows of sizes, lest a passage found in texts of all
-    lengths ties them together.
+    Partners share one of the first (100 - percent) % of their n-grams in any order common to all
+    sets, and so a group; here the rarest come first. A document is grouped once in each of its two
+    windows of sizes, lest a passage found in texts of all lengths ties them together.
     """
+    common = sets.sparkSession.sparkContext.broadcast(_frequency_classes(sets, buckets))
 
     def deal(batches):
-        for batch in batches:
-            grams = [np.frombuffer(s, np.uint64) for s in batch.column(1).to_pylist()]
-            window = _size_windows(np.array([len(s) for s in grams]), percent)
-            firsts = [s[: len(s) * (100 - percent) // 100 + 1] for s in grams]
-            number, keys = np.array([len(s) for s in firsts]), np.concatenate(firsts)
+        for batch in by_size(batches, 1, 8 << 20):
+            grams = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64)
+            sizes = pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64) // 8
+            owner, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            rarest = np.argsort(owner * 256 + common.value[grams >> np.uint64(40)], kind="stable")
+            window, number = _size_windows(sizes, percent), sizes * (100 - percent) // 100 + 1
+            keys = grams[rarest[place < np.repeat(number, sizes)]]
             for k in (0, 1):
                 mine = mix(keys + np.repeat(window[:, k], number).astype(np.uint64))
                 owners = np.repeat(_node(batch.column(0).to_numpy(), window[:, k]), number)
@@ -175,8 +219,60 @@ def _candidate_groups(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
     return groups.join(named, "node").select("component", "doc_id")
 
 
+def _place(column: str, blocks: Column, seed: int = 0) -> Column:
+    """A member's block, from 0."""
+    return F.pmod(F.xxhash64(column, F.lit(seed)), blocks).cast("int")
+
+
+def _compared(placed: DataFrame, stored: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between similar sets that share a ``task`` and ``component``, from different sides where ``side`` is not null."""
+
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        links, ids = [], task["doc_id"].to_numpy()
+        for places in task.groupby("component").indices.values():
+            sets = [np.frombuffer(s, np.uint64) for s in task["grams"].iloc[places]]
+            side = None if task["side"].isna().iat[0] else task["side"].to_numpy(np.int64)[places]
+            links += [(ids[places[a]], ids[places[b]]) for a, b in trie_links(sets, percent, side, task["label"].to_numpy()[places])]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    rows = placed.select("task", "component", "doc_id", "label", "side").join(stored.select("doc_id", "grams"), "doc_id")
+    return rows.groupBy("task").applyInPandas(compare, "a long, b long")
+
+
+def _links_in_groups(members: DataFrame, stored: DataFrame, percent: int, guides: int = 32) -> DataFrame:
+    """Links that connect all similar members of each group.
+
+    ``members`` has ``component``, ``doc_id`` and ``share``, the part of a task that its set fills.
+    Small groups share tasks. A larger one is cut into blocks, each with the same ``guides`` or so from the
+    whole group besides, so that copies of one text are connected over all blocks. Members outside the
+    largest connected part are then compared with all blocks.
+    """
+    sizes = members.groupBy("component").agg(F.ceil(F.sum("share")).cast("int").alias("blocks"), F.count("*").alias("n"))
+    tasks = max(1, int(members.agg(F.sum("share")).first()[0] or 0))
+    sized = members.join(sizes, "component")
+    guide = (F.col("blocks") > 1) & (_place("doc_id", F.greatest(F.lit(1), F.expr(f"n div {guides}")), 1) == 0)
+    at = F.explode(F.when(guide, F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_place("doc_id", F.col("blocks")))))
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.xxhash64("component", "at"))
+    own = sized.withColumn("at", at).select("component", "doc_id", task.alias("task"), F.col("doc_id").alias("label"), F.lit(None).cast("int").alias("side"))
+    links = _compared(own, stored, percent).checkpoint()
+    large = sized.where("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    parts = connected_components(links).toDF("doc_id", "label")
+    large = large.join(parts, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")).checkpoint()
+    by_part = large.groupBy("component", "label").agg(F.sum("share").alias("share"))
+    main = by_part.groupBy("component").agg(F.max(F.struct("share", "label"))["label"].alias("main"))
+    others = by_part.join(main, "component").where("label != main").groupBy("component", "main").agg(F.ceil(F.sum("share")).cast("int").alias("rest_blocks"))
+    open_groups = large.join(others, "component")
+    everyone = open_groups.withColumn("j", _place("doc_id", F.col("blocks"))).withColumn("i", F.explode(F.expr("sequence(0, rest_blocks - 1)")))
+    rest = open_groups.where("label != main").withColumn("i", _place("doc_id", F.col("rest_blocks"), 2)).withColumn("j", F.explode(F.expr("sequence(0, blocks - 1)")))
+    both = everyone.withColumn("side", F.lit(0)).unionByName(rest.withColumn("side", F.lit(1)))
+    return links.unionByName(_compared(both.withColumn("task", F.xxhash64("component", "i", "j")), stored, percent))
+
+
 def near_duplicate_documents(
-    docs: DataFrame, n: int = 4, percent: int = 85, extra: int = 8, block: int = 2048, docs_per_bucket: int = 2000
+    docs: DataFrame, n: int = 4, percent: int = 85, extra: int = 8, block: int = 2048, docs_per_bucket: int = 2000, block_bytes: int = 64 << 20
 ) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -185,7 +281,8 @@ def near_duplicate_documents(
     ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links. Null texts and texts
     without words have empty sets and link with nothing; rows with one id count as one document;
     a null id has no component. Other columns are left out. The join is exact up to collisions of
-    64-bit hashes.
+    64-bit hashes. A task compares about ``block`` sets or ``block_bytes`` of them, or twice that
+    between two blocks of a large group.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = rows.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
@@ -206,18 +303,10 @@ def near_duplicate_documents(
     # step only ids move; the sets are then sent once to the tasks that compare them.
     first = stored.groupBy("digest").agg(F.min("doc_id").alias("first"))
     twins = stored.select("doc_id", "digest").join(first, "digest").select("doc_id", "first").distinct().checkpoint()
-    members = _candidate_groups(stored, percent, buckets).join(twins.where("doc_id = first"), "doc_id", "left_semi").checkpoint()
-    placed = in_blocks(members, "component", "doc_id", block).join(stored.select("doc_id", "grams"), "doc_id")
-
-    def compare(task: pd.DataFrame) -> pd.DataFrame:
-        links, ids = [], task["doc_id"].to_numpy()
-        for places in task.groupby("component").indices.values():
-            sets = [np.frombuffer(s, np.uint64) for s in task["grams"].iloc[places]]
-            side = task["mine"].to_numpy()[places] if task["i"].iat[0] != task["j"].iat[0] else None
-            links += [(ids[places[a]], ids[places[b]]) for a, b in trie_links(sets, percent, side)]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    links = placed.groupBy("task", "i", "j").applyInPandas(compare, "a long, b long")
+    share = F.lit(1 / block) + F.octet_length("grams") / F.lit(block_bytes)
+    firsts = stored.select("doc_id", share.alias("share")).join(twins.where("doc_id = first"), "doc_id", "left_semi")
+    members = _candidate_groups(stored, percent, buckets).join(firsts.dropDuplicates(["doc_id"]), "doc_id").checkpoint()
+    links = _links_in_groups(members, stored, percent)
     found = connected_components(links.unionByName(twins.toDF("b", "a"))).withColumnRenamed("node", "doc_id")
 
     def count(batches):

@@ -88,7 +88,51 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
                 forest.join(a, b)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_documents(docs).collect()}
     assert found == {k: (len(s), forest.root(k)) for k, s in enumerate(sets)}
-    assert forest.root(11) == forest.root(12) == 10 and forest.root(5) == 4
+    assert forest.root(12) == forest.root(13) == 11 and forest.root(5) == 4
+
+
+def _brute_groups(texts, percent=85):
+    """The smallest id reachable by links, by comparing all pairs of shingle sets."""
+    sets = []
+    for text in texts:
+        words = _words(text)
+        sets.append({tuple(words[k : k + 4]) for k in range(max(1, len(words) - 3))} if words else set())
+    forest = Forest(len(sets))
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                forest.join(a, b)
+    return [forest.root(k) for k in range(len(sets))]
+
+
+def _edited(text, changes):
+    words = text.split(" ")
+    for k in range(changes):
+        words[RNG.randrange(len(words))] = f"edit{RNG.randrange(10**6)}"
+    return " ".join(words)
+
+
+def test_large_groups_in_blocks_equal_all_pairs(spark):
+    """Copies of one text with few to many edits, so that some reach the others over one partner only."""
+    base = _text(120)
+    texts = [_edited(base, changes % 7) for changes in range(150)] + [_text(120) for _ in range(10)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicate_documents(rows, block=12).collect()}
+    assert [found[k] for k in range(len(texts))] == _brute_groups(texts)
+
+
+def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
+    """Pages that share three quarters of their text meet only where two are near copies."""
+    template = _text(90)
+    texts = [f"{template} {' '.join(f'own{RNG.randrange(10**9)}' for _ in range(30))}" for _ in range(200)]
+    texts.append(texts[17] + " more")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups, sent = ngram_join._candidate_groups, []
+    monkeypatch.setattr(ngram_join, "_candidate_groups", lambda *a: sent.append(groups(*a)) or sent[-1])
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicate_documents(rows).collect()}
+    assert found == {k: 17 if k == 200 else k for k in range(201)}
+    assert {r.doc_id for r in sent[0].collect()} == {17, 200}
 
 
 def test_repeats_equal_all_strings(docs, texts):
