@@ -88,12 +88,13 @@ def trie_links(
 
 
 def _first_grams(rows: DataFrame, n: int, percent: int, extra: int, buckets: int) -> DataFrame:
-    """(``doc_id``, ``spare``) where ``spare`` sums to 0 or more for every document that can have a partner.
+    """(``doc_id``, ``spare``, ``digest``) where ``spare`` sums to 0 or more for every document that can have a partner.
 
     A document may miss at most (100 - percent) % of its n-grams in a partner. Of that many first
     n-grams and ``extra`` % more, at least the extra ones are therefore repeated in the corpus.
+    One row of each document has the digest of its set; the others have null.
     """
-    names = ["bucket", "keys", "owners", "doc_id", "spare"]
+    names = ["bucket", "keys", "owners", "doc_id", "spare", "digest"]
 
     def deal(batches):
         for batch in by_size(batches, 1):
@@ -109,26 +110,26 @@ def _first_grams(rows: DataFrame, n: int, percent: int, extra: int, buckets: int
             repeated = np.repeat(lengths > 1, lengths)
             spare = np.bincount(owner[order[repeated]], minlength=len(docs)) - np.maximum(asked, 1)
             some = sizes > 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(some.sum(), pa.int64()), *[pa.nulls(some.sum(), pa.binary())] * 2, pa.array(docs[some]), pa.array(spare[some])], names=names
-            )
+            digests = pa.array([hashlib.blake2b(grams[at[k] : at[k + 1]].tobytes(), digest_size=16).digest() for k in np.flatnonzero(some)], pa.binary())
+            none = [pa.nulls(some.sum(), pa.int64()), *[pa.nulls(some.sum(), pa.binary())] * 2]
+            yield pa.RecordBatch.from_arrays([*none, pa.array(docs[some]), pa.array(spare[some]), digests], names=names)
             first = order[starts]
             owners = np.where(lengths > 1, REPEATED, docs[owner[first]]) if len(first) else np.zeros(0, np.int64)
             sent = to_buckets((keys[first] % np.uint64(buckets)).astype(np.int64), keys[first], owners)
-            yield pa.RecordBatch.from_arrays([*sent, *[pa.nulls(len(sent[0]), pa.int64())] * 2], names=names)
+            yield pa.RecordBatch.from_arrays([*sent, *[pa.nulls(len(sent[0]), pa.int64())] * 2, pa.nulls(len(sent[0]), pa.binary())], names=names)
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         if pd.isna(group["bucket"].iat[0]):
-            return group[["doc_id", "spare"]].astype("int64")
+            return group[["doc_id", "spare", "digest"]].astype({"doc_id": "int64", "spare": "int64"})
         keys, owners = gathered(group, keys="<u8", owners="<i8")
         order, _, lengths = runs(keys)
         repeated = owners[order[np.repeat(lengths > 1, lengths)]]
         docs, spare = np.unique(repeated[repeated != REPEATED], return_counts=True)
-        return pd.DataFrame({"doc_id": docs, "spare": spare})
+        return pd.DataFrame({"doc_id": docs, "spare": spare, "digest": None})
 
-    dealt = rows.mapInArrow(deal, "bucket long, keys binary, owners binary, doc_id long, spare long")
+    dealt = rows.mapInArrow(deal, "bucket long, keys binary, owners binary, doc_id long, spare long, digest binary")
     task = F.coalesce("bucket", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-    return dealt.withColumn("task", task).groupBy("task").applyInPandas(count, "doc_id long, spare long")
+    return dealt.withColumn("task", task).groupBy("task").applyInPandas(count, "doc_id long, spare long, digest binary")
 
 
 def _size_windows(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -175,7 +176,7 @@ def _frequency_classes(sets: DataFrame, buckets: int, log_slots: int = 24) -> np
 
 
 def _candidate_groups(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """(``component``, ``doc_id``): groups of documents of similar size, connected by common first n-grams.
+    """(``component``, ``doc_id``, ``size``): groups of documents of similar size, connected by common first n-grams.
 
     Partners share one of the first (100 - percent) % of their n-grams in any order common to all
     sets, and so a group; here the rarest come first. A document is grouped once in each of its two
@@ -211,12 +212,12 @@ def _candidate_groups(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
         for batch in batches:
             docs, window = batch.column(0).to_numpy(), _size_windows(batch.column(1).to_numpy(), percent)
             for k in (0, 1):
-                yield pa.RecordBatch.from_arrays([pa.array(_node(docs, window[:, k])), batch.column(0)], names=["node", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(_node(docs, window[:, k])), *batch.columns], names=["node", "doc_id", "size"])
 
     dealt = sets.select("doc_id", "grams").mapInArrow(deal, "bucket long, keys binary, owners binary")
     groups = connected_components(dealt.groupBy("bucket").applyInPandas(link, "a long, b long"))
-    named = sets.select("doc_id", (F.octet_length("grams") / 8).cast("long")).mapInArrow(nodes, "node long, doc_id long")
-    return groups.join(named, "node").select("component", "doc_id")
+    named = sets.select("doc_id", (F.octet_length("grams") / 8).cast("long")).mapInArrow(nodes, "node long, doc_id long, size long")
+    return groups.join(named, "node").groupBy("component", "doc_id").agg(F.max("size").alias("size"))
 
 
 def _place(column: str, blocks: Column, seed: int = 0) -> Column:
@@ -288,24 +289,22 @@ def near_duplicate_documents(
     known = rows.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     buckets = max(16, known.count() // docs_per_bucket)
     spare = _first_grams(known, n, percent, extra, buckets)
-    possible = spare.groupBy("doc_id").agg(F.sum("spare").alias("spare")).where("spare >= 0").select("doc_id")
+    possible = spare.groupBy("doc_id").agg(F.sum("spare").alias("spare"), F.collect_set("digest").alias("digests")).where("spare >= 0")
+    possible = possible.select("doc_id", F.explode("digests").alias("digest")).checkpoint()
+    # Documents with equal sets are linked to the first of them, which stands for all from here on.
+    first = possible.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    twins = possible.join(first, "digest").select("doc_id", "first").distinct().checkpoint()
 
     def store(batches):
         for batch in by_size(batches, 1):
             grams, at = ngram_sets(batch.column(1).to_pylist(), n)
             sets = [grams[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
-            digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), pa.array(digests, pa.binary())], names=["doc_id", "grams", "digest"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "grams"])
 
-    stored = known.join(possible, "doc_id", "left_semi").mapInArrow(store, "doc_id long, grams binary, digest binary")
+    stored = known.join(twins.where("doc_id = first"), "doc_id", "left_semi").mapInArrow(store, "doc_id long, grams binary")
     stored = stored.where(F.octet_length("grams") > 0).checkpoint()
-    # Documents with equal sets are linked to the first of them, which stands for all. Up to the last
-    # step only ids move; the sets are then sent once to the tasks that compare them.
-    first = stored.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    twins = stored.select("doc_id", "digest").join(first, "digest").select("doc_id", "first").distinct().checkpoint()
-    share = F.lit(1 / block) + F.octet_length("grams") / F.lit(block_bytes)
-    firsts = stored.select("doc_id", share.alias("share")).join(twins.where("doc_id = first"), "doc_id", "left_semi")
-    members = _candidate_groups(stored, percent, buckets).join(firsts.dropDuplicates(["doc_id"]), "doc_id").checkpoint()
+    share = F.lit(1 / block) + F.col("size") * F.lit(8 / block_bytes)
+    members = _candidate_groups(stored, percent, buckets).select("component", "doc_id", share.alias("share")).checkpoint()
     links = _links_in_groups(members, stored, percent)
     found = connected_components(links.unionByName(twins.toDF("b", "a"))).withColumnRenamed("node", "doc_id")
 
