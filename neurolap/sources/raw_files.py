@@ -77,13 +77,15 @@ def rejected_raw_files(lines: DataFrame) -> DataFrame:
 def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a raw layer written by ``sinks.write_raw_layer``, as (path, line_no, line).
 
-    Each file is read whole (a race's file per player holds one line per sample, so it is
-    small) and split into numbered lines. ``path`` is ``<race>/<file>.jsonl``, with a
-    ``batch=<id>/`` prefix for the per-batch folders of a stream, so ``parse_raw_files``
-    reads it like any other raw file.
+    ``path`` is ``<race>/<file>.jsonl``, with a ``batch=<id>/`` prefix for the batches of a stream, so
+    ``parse_raw_files`` reads it like any other raw file. In a layer with a folder per race, each file is
+    read whole (it holds one line per sample of a player, so it is small) and split into numbered lines.
     """
     files = read_by_race(spark, path, "text", wholetext="true")
     prefix = F.concat(F.lit("batch="), F.col("batch").cast("string"), F.lit("/")) if "batch" in files.columns else F.lit("")
+    if "session_id" not in files.columns:
+        lines = spark.read.schema("path string, line_no int, line string, batch long").json(path)
+        return lines.select(F.concat(prefix, "path").alias("path"), "line_no", "line")
     named = files.select(
         F.concat(prefix, F.col("session_id"), F.lit("/"), F.col("file"), F.lit(".jsonl")).alias("path"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
