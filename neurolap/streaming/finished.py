@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from neurolap import schemas
 from neurolap.operators import coaching, kpis, population, profiles, results, timeline
-from neurolap.sources.sinks import BatchTable, SnapshotTable, race_documents, write_documents, write_trusted
+from neurolap.sources.sinks import BatchTable, SnapshotTable, race_documents, write_documents
 from neurolap.streaming.bus_gate import GatedBus
 
 
@@ -71,6 +71,7 @@ class FinishedRaces:
         self.activity = BatchTable(spark, f"{self.root}/activity")
         # Races processed per batch; their rows of that batch replace those of earlier ones.
         self.processed = BatchTable(spark, f"{self.root}/processed")
+        self.trusted = BatchTable(spark, f"{self.root}/trusted")
         self.kpi_log = BatchTable(spark, f"{self.root}/kpis")
         self.user_race_log = BatchTable(spark, f"{self.root}/user_races")
         self.profile_log = BatchTable(spark, f"{self.root}/profiles")
@@ -87,6 +88,10 @@ class FinishedRaces:
         newest = self.processed.read(before, with_batch=True).groupBy("session_id").agg(F.max("batch").alias("batch"))
         return rows.join(newest, ["session_id", "batch"]).drop("batch")
 
+    def timelines(self) -> DataFrame | None:
+        """Trusted timelines of all finished races; None before the first one."""
+        return self._current(self.trusted)
+
     def kpis(self) -> DataFrame | None:
         """KPI rows of all finished races; None before the first one."""
         return self._current(self.kpi_log)
@@ -145,10 +150,11 @@ class FinishedRaces:
     def _process(self, due: DataFrame, batch_id: int) -> None:
         gated = self._rows_of(due)
         events = gated_events(gated)
-        merged = timeline.trusted_timeline(gated_samples(gated), events).persist()
-        write_trusted(merged, f"{self.root}/trusted")
-        self.kpi_log.write(kpis.session_kpis(merged), batch_id)
-        merged.unpersist()
+        merged = timeline.trusted_timeline(gated_samples(gated), events)
+        # Clustered by race, so reading a few races skips most row groups; no folder per race.
+        by_race = merged.repartition("session_id").sortWithinPartitions("session_id", F.col("ts").asc_nulls_last(), "seq")
+        self.trusted.write(by_race, batch_id)
+        self.kpi_log.write(kpis.session_kpis(self.trusted.of_batch(batch_id)), batch_id)
         if "stats" in self.outputs:
             self._stats(due, batch_id)
         if "profiles" in self.outputs:

@@ -168,3 +168,22 @@ def test_results_do_not_depend_on_batches(spark, scratch):
     whole = run("whole", [[early, *long_race, *late]])
     assert [len(t) for t in whole] == [2, 1, 2, 2]
     assert run("cut", [[early], long_race[:5], long_race[5:9], long_race[9:], late]) == whole
+
+
+def test_timelines_of_finished_races_share_files(spark, scratch):
+    """Many made-up races that finish in one batch, one of which goes on in the next."""
+    names = [f"{k:04d}" for k in range(60)]
+    races = [_race(k % 3, 100 * k, name, 60, f"driver{k}@example.org") for k, name in enumerate(names)]
+    schema = "rig_id long, seq long, recv_ms long, channel string, payload string"
+    processor = FinishedRaces(spark, f"{scratch}/t", spark.createDataFrame([], "user_id long, email string, created_at timestamp"))
+    processor(spark.createDataFrame([row for race in races for row in race[:-2]] + [race[-1] for race in races], schema), 0)
+    for layer in ("raw", "trusted"):
+        files = [f for _, _, found in os.walk(f"{scratch}/t/{layer}") for f in found if f.startswith("part-")]
+        assert 0 < len(files) <= 8
+    assert {(r.session_id, r["count"]) for r in processor.timelines().groupBy("session_id").count().collect()} == {
+        (name, 13) for name in names
+    }
+    again = [_message(7, 1, "gameEvent", sessionId="0042", eventType="raceStarted", timestamp=1_770_000_000_000)]
+    processor(spark.createDataFrame(again, schema), 1)
+    counts = {r.session_id: r["count"] for r in processor.timelines().groupBy("session_id").count().collect()}
+    assert counts == {name: 14 if name == "0042" else 13 for name in names}
