@@ -13,6 +13,8 @@ The job only maps over the documents: nothing is shuffled, and any lost task can
 from __future__ import annotations
 
 import re
+from array import array
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ _CODES = np.random.default_rng(11).integers(1, 1 << 32, 256, dtype=np.uint32)
 # bytes as the characters from 256 on, in order.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _SIGNS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+_BYTES = {sign: b for b, sign in _SIGNS.items()}
+_SPACE = chr(_SIGNS[32])
 _AFTER_BLANK = re.compile(r"\s ")
 _CUTS = re.compile(r"(?<=\S)(?= )")
 
@@ -55,9 +59,11 @@ class ChunkEncoder:
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
         self.model = self.tokenizer.model
+        vocab = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.token_bytes = {k: token.translate(_BYTES).encode("latin-1", "ignore") for token, k in vocab.items()}
         # All caches of a worker together hold up to twice the sum of these: 370 MB.
         self.first = Memo(self.word, 5 << 20)  # words at the start of a chunk
-        self.spaced = Memo(lambda word: self.word(word, " "), 100 << 20)  # words after a space
+        self.spaced = Memo(partial(self.word, space=" "), 100 << 20)  # words after a space
         self.parts = Memo(self.part, 50 << 20)
         self.chunks = Memo(self.chunk, 20 << 20)
         self.agrees = Memo(self.same_ids, 10 << 20)
@@ -68,9 +74,12 @@ class ChunkEncoder:
         return np.array(ids, dtype="<i4").tobytes(), self.tokenizer.decode(ids, skip_special_tokens=False)
 
     def part(self, part: str) -> tuple[bytes, str]:
-        """A run of letters or of other signs, which the tokenizer never splits before it applies the model."""
-        tokens = self.model.tokenize(part.encode("utf-8").decode("latin-1").translate(_SIGNS))
-        return np.array([t.id for t in tokens], "<i4").tobytes(), part
+        """Ids and decoded text of a run of letters or of other signs, which the tokenizer never splits before it
+        applies the model. Runs are whole characters, so their bytes can be decoded one run at a time."""
+        # The only ASCII character of a run that is not written as itself is the space in front.
+        signs = part.replace(" ", _SPACE) if part.isascii() else part.encode("utf-8").decode("latin-1").translate(_SIGNS)
+        ids = [t.id for t in self.model.tokenize(signs)]
+        return array("i", ids).tobytes(), b"".join([self.token_bytes[k] for k in ids]).decode("utf-8", "replace")
 
     def word(self, word: str, space: str = "") -> tuple[bytes, str]:
         parts = word_parts(word)

@@ -2,6 +2,7 @@
 shared passages, nulls, empty and very long texts, repeated rows and clashing column names."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -50,6 +51,17 @@ def test_components(spark):
     assert found == {**{k: 1 for k in range(1, 31)}, 40: 40, 50: 40}
 
 
+def test_bpe_decodes_what_the_ids_say():
+    spec = json.loads(tokenizer_spec("byte_bpe_50k.json"))
+    # Made-up vocabulary of single bytes that knows no "q": its ids decode to texts without that letter.
+    spec["model"] |= {"vocab": {t: k for t, k in spec["model"]["vocab"].items() if len(t) == 1 and t != "q"}, "merges": []}
+    plain = load_tokenizer(json.dumps(spec))
+    ids = plain.encode("a quiet queue, (quite)", add_special_tokens=False).ids
+    encoded, decoded = bpe.ChunkEncoder(json.dumps(spec)).encode("a quiet queue, (quite)")
+    assert np.frombuffer(encoded, "<i4").tolist() == ids
+    assert decoded == plain.decode(ids, skip_special_tokens=False) == "a uiet ueue, (uite)"
+
+
 def test_bpe_equals_plain_encoding(docs, texts):
     spec = tokenizer_spec("byte_bpe_50k.json")
     plain = load_tokenizer(spec)
