@@ -16,8 +16,8 @@ holds a large share of all messages):
    carries the latest start into every later block.
 2. Each end signal finds its race from the carried start and the starts before it in its
    block; the first matching end of a race is its close.
-3. Every message is shuffled once by (rig, block) and finds its race the same way; the
-   closes of the races it can belong to travel with the block's row.
+3. Every message is shuffled once by (rig, block) and finds its race the same way, and the
+   race's close from a row that the openings add in front of its start.
 """
 
 from __future__ import annotations
@@ -147,31 +147,29 @@ def gate_states(
     messages = gate_messages(bus, block, channels)
     carried = _carried_starts(bus, control, block)
     openings = _openings(control, carried)
-    # Closes a block may need: the race carried into it and the races opened inside it.
-    close_info = F.struct("close_seq", "close_recv_ms")
-    inside = (
-        openings.withColumn("block", F.floor(F.col("opened_seq") / F.lit(block)))
-        .groupBy("rig_id", "block")
-        .agg(F.map_from_entries(F.collect_list(F.struct("opened_seq", close_info))).alias("closes"))
+    # Every opening travels as one row in front of its start, and the race carried into a block as one row
+    # in front of the block: a message never holds more than its own race, however many a block has.
+    opening = F.struct(F.col("opened_seq").alias("seq"), "close_seq", "close_recv_ms").alias("opening")
+    inside = openings.select("rig_id", F.floor(F.col("opened_seq") / F.lit(block)).alias("block"), F.col("opened_seq").alias("seq"), opening)
+    carry_rows = (
+        carried.filter(F.col("carry").isNotNull())
+        .withColumn("opened_seq", F.col("carry.seq"))
+        .join(openings.select("rig_id", "opened_seq", "close_seq", "close_recv_ms"), ["rig_id", "opened_seq"])
+        .select("rig_id", "block", F.col("opened_seq").alias("seq"), F.col("carry").alias("start_key"), opening)
     )
-    carry_rows = carried.withColumn("_c", F.col("carry.seq")).join(
-        openings.select(F.col("rig_id"), F.col("opened_seq").alias("_c"), close_info.alias("carry_close")),
-        ["rig_id", "_c"],
-        "left",
-    )
-    blocks = carry_rows.join(inside, ["rig_id", "block"], "left").drop("_c")
+    rows = messages.withColumn("is_message", F.lit(True))
+    for added in (inside, carry_rows):
+        rows = rows.unionByName(added.withColumn("is_message", F.lit(False)), allowMissingColumns=True)
 
-    w = Window.partitionBy("rig_id", "block").orderBy("seq")
+    w = Window.partitionBy("rig_id", "block").orderBy("seq", "is_message")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     states = (
-        messages.join(blocks, ["rig_id", "block"], "left")
-        .withColumn("_prev", F.lag("seq").over(w))
-        .withColumn("race", _race_of())
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("seq")))
-    )
-    close = F.when(F.col("race.seq") == F.col("carry.seq"), F.col("carry_close")).otherwise(
-        F.try_element_at(F.col("closes"), F.col("race.seq"))
+        rows.withColumn("_prev", F.lag(F.when(F.col("is_message"), F.col("seq"))).over(w))
+        .withColumn("race", F.max("start_key").over(so_far))
+        .withColumn("_close", F.last("opening", ignorenulls=True).over(so_far))
+        .filter(F.col("is_message") & (F.col("_prev").isNull() | (F.col("_prev") != F.col("seq"))))
+        .withColumn("_close", F.when(F.col("_close.seq") == F.col("race.seq"), F.col("_close")))
     )
-    states = states.withColumn("_close", close)
     is_open = F.col("race").isNotNull() & (F.col("_close.close_seq").isNull() | (F.col("seq") < F.col("_close.close_seq")))
     open_session = F.when(is_open, F.col("race.session"))
     is_event = F.col("channel") == "gameEvent"

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from neurolap import schemas
-from neurolap.operators.gate import collect_race_raw, race_openings, unclosed_races
+from neurolap.operators.gate import collect_race_raw, gate_states, race_openings, unclosed_races
 from tests import brute
 
 
@@ -65,6 +65,19 @@ def test_gate_ignores_bad_starts_and_copies(spark):
     assert unclosed_races(_bus(spark, rows), block=2).count() == 0
 
 
+def test_messages_carry_their_own_race_only(spark):
+    """A block may hold many races; if each message held the closes of all, rows would grow with them."""
+    rows, seq = [], 0
+    for race in range(300):
+        for channel, payload in (("gameEvent", _start(f"R{race}")), ("eSense", _sample()), ("hasFinished", _end(f"R{race}")), ("eSense", _sample())):
+            seq += 1
+            rows.append((1, seq, seq, channel, payload))
+    states = gate_states(_bus(spark, rows))
+    got = states.filter("kind = 'sample'").select("seq", "open_session", "opened_seq", "close_seq").orderBy("seq").collect()
+    assert [tuple(r) for r in got] == [(4 * k + 2, f"R{k}", 4 * k + 1, 4 * k + 3) for k in range(300)]
+    assert "map_from_entries" not in states._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.01"])
 def test_gate_matches_sequential_scan(spark, data_dir, table):
     path = os.path.join(data_dir, table, "bus_log.parquet")
