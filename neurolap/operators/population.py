@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -191,12 +193,13 @@ def _walk_bucket(tzf_qs, lfo_qs):
             prior = start[start["kind"] == kind] if len(start) else pd.DataFrame({"value": [], "cnt": []})
             trees[kind] = _Fenwick(values.dropna().tolist(), prior["value"].tolist(), prior["cnt"].tolist())
         rows = rows.sort_values(["race_rank", "session_id"])
+        races = zip(rows["race_rank"].tolist(), rows["session_id"].tolist(), rows["tzf_c"].tolist(), rows["lfo_c"].tolist())
         out = []
-        for (rank, session), race in rows.groupby(["race_rank", "session_id"], sort=True):
-            for v in race["tzf_c"].dropna().tolist():
-                trees[_TZF].add(int(v))
-            for v in race["lfo_c"].dropna().tolist():
-                trees[_LFO].add(int(v))
+        for (rank, session), players in groupby(races, key=itemgetter(0, 1)):
+            for _, _, tzf, lfo in players:
+                for kind, value in ((_TZF, tzf), (_LFO, lfo)):
+                    if value is not None and value == value:
+                        trees[kind].add(int(value))
             out.append(
                 [session, int(rank)]
                 + [trees[_TZF].quantile(q) for q in tzf_qs]
