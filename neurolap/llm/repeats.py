@@ -33,6 +33,12 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _NONE = np.zeros(0, np.uint64)
 
 
+def _powers(x: np.uint64, most: int) -> np.ndarray:
+    powers = np.full(most + 1, x)
+    powers[0] = 1
+    return np.cumprod(powers, out=powers)
+
+
 def segments(texts, length: int, gram: int = 32, common: np.ndarray = _NONE) -> dict[str, np.ndarray]:
     """The segments of all texts: hash of the anchor (``key``) and of all bytes (``digest``), ``text``
     number, ``start`` in the text and ``size`` in bytes. ``gram`` is a power of two. Strings whose anchor
@@ -46,7 +52,8 @@ def segments(texts, length: int, gram: int = 32, common: np.ndarray = _NONE) ->
         factor, span = factor * factor % (1 << 64), 2 * span
     hashes = mix(hashes)
     # Smallest hash in each string, the last of equal ones; the place is kept in the lower half.
-    least = (hashes & ~_LOW) | (_LOW - np.arange(len(hashes), dtype=np.uint64))
+    least = hashes & ~_LOW
+    least |= _LOW - np.arange(len(hashes), dtype=np.uint64)
     wide, span = length - gram + 1, 1
     while 2 * span <= wide:
         least = np.minimum(least[:-span], least[span:])
@@ -62,11 +69,14 @@ def segments(texts, length: int, gram: int = 32, common: np.ndarray = _NONE) ->
     first = whole & np.r_[True, (anchor[1:] != anchor[:-1]) | ~whole[:-1] | (text[1:] != text[:-1])]
     at = np.flatnonzero(first)
     size = (np.add.reduceat(whole, at, dtype=np.int64) if len(at) else at) + length - 1
+    key, single, text = key[at], single[at], text[at]
+    del hashes, least, anchor, whole, first  # each is as long as the texts
     # Digests from sums over all bytes before a place, each byte times its power of an odd number.
-    power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(data), x)], dtype=np.uint64) for x in (_ODD, _INVERSE))
-    sums = np.r_[np.uint64(0), np.cumsum(_CODES[data] * power[:-1], dtype=np.uint64)]
-    digest = mix((sums[at + size] - sums[at]) * inverse[at] + size.astype(np.uint64))
-    return {"key": np.where(single[at], digest, key[at]), "digest": digest, "text": text[at], "start": at - ends[text[at]], "size": size}
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(_CODES[data], _powers(_ODD, len(data))[:-1], out=sums[1:])
+    np.cumsum(sums, out=sums)
+    digest = mix((sums[at + size] - sums[at]) * _powers(_INVERSE, len(data))[at] + size.astype(np.uint64))
+    return {"key": np.where(single, digest, key), "digest": digest, "text": text, "start": at - ends[text], "size": size}
 
 
 def repeated_strings(contents: list[bytes], length: int) -> np.ndarray:

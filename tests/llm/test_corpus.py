@@ -16,7 +16,8 @@ import corpus_pipeline
 from neurolap.llm import bpe, language, ngram_join, packing, pitman_yor, quality, repeats, topk, vectors, warc
 from neurolap.llm.components import Forest, connected_components
 from neurolap.llm.suffixes import InducedSort
-from neurolap.llm.workers import Memo, load_tokenizer, tokenizer_spec
+from neurolap.llm.words import by_size
+from neurolap.llm.workers import Memo, kept, load_tokenizer, tokenizer_spec
 
 RNG = random.Random(4)
 WORDS = ["".join(RNG.choices("abcdefgh", k=RNG.randint(1, 7))) for _ in range(400)]
@@ -324,3 +325,11 @@ def test_empty_tables(spark, scratch):
 def test_numbers_are_not_letters():
     model = language.fit(["der und die", "the of and"] * 20, ["de", "en"] * 20)
     assert model.predict(["\u00bd \u00b2 \u2460 \u2163", None, "42 the"])[0] == ["und", "und", "en"]
+
+
+def test_array_work_drops_caches_of_earlier_jobs():
+    cache = kept("cache_of_a_test", dict)
+    assert kept("cache_of_a_test", dict) is cache
+    list(by_size([], 0))
+    assert kept("cache_of_a_test", dict) is not cache
+    list(by_size([], 0))
