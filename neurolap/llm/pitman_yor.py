@@ -122,6 +122,32 @@ def predict(word: np.ndarray, count: np.ndarray, room: np.ndarray, customers: np
     return known[which], np.log10(mean / sweeps)
 
 
+def distinct_events(line: np.ndarray, learned: np.ndarray, split: np.ndarray, shards: int, parts: int = 16) -> tuple[np.ndarray, ...]:
+    """Distinct events of a line of tokens, in order of shard, word and word before it.
+
+    Returns their shards, words, words before and counts where ``learned`` holds, and for every token but
+    the first, which only stands before the second, the event it is. The shards are taken in ``parts``,
+    so that sorting needs little memory besides the line.
+    """
+    tokens, contexts, block = line[1:], line[:-1], 1 << 18
+    shard = np.empty(len(tokens), np.uint32)
+    for a in range(0, len(tokens), block):
+        word, before = tokens[a : a + block], contexts[a : a + block]
+        shard[a : a + block] = np.where(_places(word, split)[0], mix(word ^ mix(before)), word) % np.uint64(shards)
+    event, found, made, step = np.empty(len(tokens), np.uint32), [], 0, -(-shards // parts)
+    for low in range(0, shards, step):
+        here = np.flatnonzero((shard >= low) & (shard < low + step))
+        word, before = tokens[here], contexts[here]
+        _, first, which = np.unique(mix(word) ^ before, return_index=True, return_inverse=True)
+        order = np.lexsort((before[first], word[first], shard[here[first]]))
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(made, made + len(order))
+        event[here] = rank[which]
+        made, first = made + len(order), first[order]
+        found.append((shard[here[first]].astype(np.int64), word[first], before[first], np.bincount(which, learned[here], len(order))[order]))
+    return *(np.concatenate(x) for x in zip(*found)), event
+
+
 def _discount(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
@@ -180,34 +206,28 @@ def language_scores(docs: DataFrame, folder: str, training, strength: float = 1.
             nonlocal made
             stretch = TaskContext.get().partitionId() << 24 | made
             made += 1
-            tokens, contexts, numbers, learned, ids = (np.concatenate(x) for x in zip(*waiting))
-            _, first, code = np.unique(mix(tokens) ^ contexts, return_index=True, return_inverse=True)
-            counts = np.bincount(code, np.repeat(learned, numbers))
-            words, before = tokens[first], contexts[first]
-            spread = _places(words, split)[0]
-            shard = (np.where(spread, mix(words ^ mix(before)), words) % np.uint64(shards)).astype(np.int64)
-            order = np.lexsort((before, words, shard))  # answers come back in this order
-            rank = np.empty(len(first), np.int64)
-            rank[order] = np.arange(len(first))
+            tokens, numbers, learned, ids = (np.concatenate(x) for x in zip(*waiting))
+            waiting.clear()
+            # Every text ends with the end token, so the token before is that of the whole stretch.
+            shard, words, before, counts, code = distinct_events(np.r_[END, tokens], np.repeat(learned, numbers), split, shards)
             ends = np.cumsum(np.r_[0, numbers])
-            code = rank[code]
             steps = [np.diff(np.sort(code[a:b]), prepend=0).astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])]
             none = pa.nulls(len(ids), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(ids), pa.int64()), pa.array(np.full(len(ids), stretch)), pa.array(ids, from_pandas=True).cast(pa.int64()), pa.array(numbers), none, none, none, pa.array(steps, pa.binary())], names=names
             )
-            number, *parts = to_buckets(shard[order], *(x[order].astype(kind) for x, kind in zip((words, before, counts), _ASKS.values())))
+            number, *parts = to_buckets(shard, *(x.astype(kind) for x, kind in zip((words, before, counts), _ASKS.values())))
             none = pa.nulls(len(number), pa.int64())
             yield pa.RecordBatch.from_arrays([number, pa.array(np.full(len(number), stretch)), none, none, *parts, pa.nulls(len(number), pa.binary())], names=names)
 
         for batch in by_size(batches, 1):
-            tokens, contexts, numbers = events(batch.column(1).to_pylist())
+            tokens, _, numbers = events(batch.column(1).to_pylist())
             ids = np.array(batch.column(0).to_pylist(), dtype=object)
-            waiting.append((tokens, contexts, numbers, batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64), ids))
+            waiting.append((tokens, numbers, batch.column(2).to_numpy(zero_copy_only=False).astype(bool), ids))
             held += len(tokens)
             if held >= stretch_tokens:
                 yield from flush()
-                waiting, held = [], 0
+                held = 0
         if waiting:
             yield from flush()
 

@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -333,3 +334,16 @@ def test_array_work_drops_caches_of_earlier_jobs():
     list(by_size([], 0))
     assert kept("cache_of_a_test", dict) is not cache
     list(by_size([], 0))
+
+
+def test_distinct_events_need_little_memory_besides_the_tokens():
+    rng = np.random.default_rng(5)
+    line, learned = rng.integers(1, 3000, 1_000_001).astype(np.uint64), rng.random(1_000_000) < 0.8
+    tracemalloc.start()
+    shard, words, before, counts, event = pitman_yor.distinct_events(line, learned, np.array([7, 9], np.uint64), 40)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (words[event] == line[1:]).all() and (before[event] == line[:-1]).all()
+    assert len(np.unique(words * np.uint64(3000) + before)) == len(words) and counts.sum() == learned.sum()
+    assert (np.lexsort((before, words, shard)) == np.arange(len(words))).all()
+    assert peak < 100 * len(words) + 20 * len(line)
