@@ -21,16 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.llm.workers import Memo, kept, load_tokenizer, tokenizer_spec, word_parts
+from neurolap.llm.workers import Memo, byte_signs, kept, load_tokenizer, token_bytes, tokenizer_spec, word_parts
 from neurolap.sources.tables import read_table
 
 _CODES = np.random.default_rng(11).integers(1, 1 << 32, 256, dtype=np.uint32)
-# Byte-level vocabularies write a byte as the character of that number if it is a visible one, and the other
-# bytes as the characters from 256 on, in order.
-_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_SIGNS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
-_BYTES = {sign: b for b, sign in _SIGNS.items()}
-_SPACE = chr(_SIGNS[32])
+_SPACE = byte_signs(" ")
 _AFTER_BLANK = re.compile(r"\s ")
 _CUTS = re.compile(r"(?<=\S)(?= )")
 
@@ -59,65 +54,84 @@ class ChunkEncoder:
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
         self.model = self.tokenizer.model
-        vocab = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.token_bytes = {k: token.translate(_BYTES).encode("latin-1", "ignore") for token, k in vocab.items()}
+        tokens = {k: token_bytes(token) for token, k in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.lengths = np.array([len(tokens.get(k, b"")) for k in range(max(tokens, default=-1) + 1)], np.int32)
+        self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
+        self.bytes = np.frombuffer(b"".join([tokens[k] for k in sorted(tokens)]), np.uint8)  # of all tokens by id
+        self.line_end = self.plain("\n")
         # All caches of a worker together hold up to twice the sum of these: 370 MB.
-        self.first = Memo(self.word, 5 << 20)  # words at the start of a chunk
+        self.first = Memo(self.word, 5 << 20)  # words at the start of a text or line
         self.spaced = Memo(partial(self.word, space=" "), 100 << 20)  # words after a space
         self.parts = Memo(self.part, 50 << 20)
         self.chunks = Memo(self.chunk, 20 << 20)
         self.agrees = Memo(self.same_ids, 10 << 20)
 
-    def plain(self, text: str) -> tuple[bytes, str]:
-        """Ids as little-endian 32-bit integers, and what they decode to."""
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<i4").tobytes(), self.tokenizer.decode(ids, skip_special_tokens=False)
+    def plain(self, text: str) -> bytes:
+        """Ids as little-endian 32-bit integers."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<i4").tobytes()
 
-    def part(self, part: str) -> tuple[bytes, str]:
-        """Ids and decoded text of a run of letters or of other signs, which the tokenizer never splits before it
-        applies the model. Runs are whole characters, so their bytes can be decoded one run at a time."""
+    def part(self, part: str) -> bytes:
+        """Ids of a run of letters or of other signs, which the tokenizer never splits before it applies the model."""
         # The only ASCII character of a run that is not written as itself is the space in front.
-        signs = part.replace(" ", _SPACE) if part.isascii() else part.encode("utf-8").decode("latin-1").translate(_SIGNS)
-        ids = [t.id for t in self.model.tokenize(signs)]
-        return array("i", ids).tobytes(), b"".join([self.token_bytes[k] for k in ids]).decode("utf-8", "replace")
+        signs = part.replace(" ", _SPACE) if part.isascii() else byte_signs(part)
+        return array("i", [t.id for t in self.model.tokenize(signs)]).tobytes()
 
-    def word(self, word: str, space: str = "") -> tuple[bytes, str]:
+    def word(self, word: str, space: str = "") -> bytes:
         parts = word_parts(word)
-        if not parts:
-            return self.plain(space + word)
-        before, letters, behind = parts
-        parts = [space + before, letters, behind] if before else [space + letters, behind]
-        found = [self.parts[p] for p in parts if p]
-        return b"".join([ids for ids, _ in found]), "".join([text for _, text in found])
-
-    def chunk(self, text: str) -> tuple[bytes, str, str, str]:
-        """A chunk's ids and decoded text, with its first and last word."""
+        if parts:
+            before, letters, behind = parts
+            if before:
+                return self.parts[space + before] + self.parts[letters] + (self.parts[behind] if behind else b"")
+            return self.parts[space + letters] + self.parts[behind] if behind else self.parts[space + letters]
+        lines = word.split("\n")
+        if len(lines) > 1 and word.split() == lines:  # single line ends between words
+            return self.line_end.join([self.spaced[lines[0]] if space else self.first[lines[0]], *map(self.first.__getitem__, lines[1:])])
+        return self.plain(space + word)
+
+    def chunk(self, text: str) -> tuple[bytes, str, str]:
+        """A chunk's ids, with its first and last word."""
+        spaced = text[:1] == " "
         if _AFTER_BLANK.search(text, 1):  # a cut inside white space could change the ids around it
-            words = [words[1:] if k else words for k, words in enumerate(_CUTS.split(text))]
+            words = [words[1:] if k or spaced else words for k, words in enumerate(_CUTS.split(text))]
         else:
-            words = text[1:].split(" ")
-            words[0] = text[:1] + words[0]
-        found = [self.first[words[0]], *map(self.spaced.__getitem__, words[1:])]
-        last = " " + words[-1] if len(words) > 1 else words[0]
-        return b"".join([ids for ids, _ in found]), "".join([part for _, part in found]), words[0], last
+            words = text[spaced:].split(" ")
+        first = words[0] if not spaced else " " + words[0]
+        found = map(self.spaced.__getitem__, words) if spaced else [self.first[words[0]], *map(self.spaced.__getitem__, words[1:])]
+        return b"".join(found), first, " " + words[-1] if len(words) > 1 else first
+
+    def side(self, word: str) -> bytes:
+        return self.spaced[word[1:]] if word[:1] == " " else self.first[word]
 
     def same_ids(self, sides: tuple[str, str]) -> bool:
         left, right = sides
-        return self.plain(left + right)[0] == self.plain(left)[0] + self.plain(right)[0]
+        return self.plain(left + right) == self.side(left) + self.side(right)
+
+    def decode(self, ids: bytes) -> str:
+        """The text of the ids, from the bytes of their tokens."""
+        ids, out = np.frombuffer(ids, "<i4"), []
+        for at in range(0, len(ids), 1 << 16):  # in parts, so that long texts need little memory besides
+            part = ids[at : at + (1 << 16)]
+            n = self.lengths[part]
+            ends = np.cumsum(n, dtype=np.int32)
+            places = np.repeat(self.starts[part] - ends + n, n)
+            places += np.arange(len(places), dtype=np.int32)
+            out.append(self.bytes[places].tobytes())
+        return b"".join(out).decode("utf-8", "replace")
 
     def encode(self, text: str) -> tuple[bytes, str]:
+        """Ids as little-endian 32-bit integers, and what they decode to."""
         raw, start, texts, done = text.encode("utf-8"), 0, [], []
         for end in chunk_ends(raw):
             part = raw[start:end].decode("utf-8")
             start, encoded = end, self.chunks[part]
-            while done and not self.agrees[done[-1][3], encoded[2]]:
+            while done and not self.agrees[done[-1][2], encoded[1]]:
                 part = texts.pop() + part
-                ids, decoded = self.plain(part)
                 done.pop()
-                encoded = (ids, decoded, part, part)
+                encoded = (self.plain(part), part, part)
             texts.append(part)
             done.append(encoded)
-        return b"".join([x[0] for x in done]), "".join([x[1] for x in done])
+        ids = b"".join([x[0] for x in done])
+        return ids, self.decode(ids)
 
 
 def encode_documents(docs: DataFrame, spec: str, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -72,6 +72,18 @@ def test_bpe_equals_plain_encoding(docs, texts):
         assert row.ids == ids and row.decoded == plain.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_encodes_words_of_lines_one_by_one(monkeypatch):
+    spec, text = tokenizer_spec("byte_bpe_50k.json"), "Une été, grün.\nNext line\n(and) more\r\n\u00a0x \n y\n\nz"
+    plain = load_tokenizer(spec)
+    encoder, whole = bpe.ChunkEncoder(spec), []
+    encode = encoder.plain
+    monkeypatch.setattr(encoder, "plain", lambda part: whole.append(part) or encode(part))
+    assert np.frombuffer(encoder.encode(text)[0], "<i4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    whole.clear()
+    encoder.encode("Une été, grün.\nNext line\n(and) more")
+    assert whole == []
+
+
 def test_packing_places_every_id_once(docs, texts):
     spec = tokenizer_spec("word_bpe_49k.json")
     plain = load_tokenizer(spec)
