@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import unicodedata
 import zlib
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.llm.workers import Memo, kept, load_tokenizer, tokenizer_spec, word_parts
+from neurolap.llm.workers import Memo, byte_signs, kept, load_tokenizer, tokenizer_spec, word_parts
 from neurolap.sources.tables import read_table
 
 PIECES = (
@@ -40,9 +41,12 @@ class WordEncoder:
         self.parts = Memo(self.part, cache_bytes * 2 // 10)
 
     def part(self, part: str) -> bytes:
-        if part.isascii():  # lower case already, and a single run: the model's own input
-            return np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes()
-        return self.plain(part)
+        if not part.isascii():
+            if max(part) >= "\u0100":
+                return self.plain(part)
+            part = byte_signs(part)
+        # Lower case already, and a single run: the model's own input.
+        return array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
 
     def plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -52,11 +56,12 @@ class WordEncoder:
         if not parts:
             return self.plain(word)
         before, letters, behind = parts
-        if letters.isascii():
+        if letters.isascii() or max(letters) < "\u0100":  # Latin-1 letters are composed, and so are their lower cases
             letters = letters.lower()
         elif not unicodedata.normalize("NFC", letters.lower()).isalpha():
             return self.plain(word)  # the tokenizer sees marks among the letters, and splits there
-        return b"".join([self.parts[p] for p in (before, letters, behind) if p])
+        ids = self.parts[letters] + self.parts[behind] if behind else self.parts[letters]
+        return self.parts[before] + ids if before else ids
 
     def encode(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split, text to the tokenizer

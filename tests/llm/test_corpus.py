@@ -84,6 +84,13 @@ def test_bpe_encodes_words_of_lines_one_by_one(monkeypatch):
     assert whole == []
 
 
+def test_words_with_accents_need_no_whole_tokenizer(monkeypatch):
+    spec, text = tokenizer_spec("word_bpe_49k.json"), "\u00c9t\u00e9, GR\u00dcN. stra\u00dfe! \u00ff \u00b5 \u00ba"
+    encoder = packing.WordEncoder(spec, 1 << 20)
+    monkeypatch.setattr(encoder, "plain", None)
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == load_tokenizer(spec).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_id_once(docs, texts):
     spec = tokenizer_spec("word_bpe_49k.json")
     plain = load_tokenizer(spec)
