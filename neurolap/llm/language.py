@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.llm.training import bounded_sample, held_out
+from neurolap.llm.training import bounded_sample, held_out, return_memory
 from neurolap.llm.words import by_size, lay_out
 from neurolap.sources.tables import read_table
 
@@ -102,15 +102,21 @@ def fit(texts: list[str], langs: list[str], width: int = 12, passes: int = 6, ra
     rows = []
     for at in range(0, len(texts), 500):
         grams, ends = subwords(texts[at : at + 500])
-        for a, b in zip(ends[:-1], ends[1:]):
-            ids, n = np.unique(np.concatenate([g[a:b] for g in grams]), return_counts=True)
-            n = n[ids > 0]
-            rows.append((ids[ids > 0], n / max(n.sum(), 1)))
+        found = [np.unique(np.concatenate([g[a:b] for g in grams]), return_counts=True) for a, b in zip(ends[:-1], ends[1:])]
+        cuts = np.cumsum([np.count_nonzero(ids) for ids, _ in found])[:-1]
+        # One array for many texts, of small numbers: shares are computed at every visit.
+        numbers = np.concatenate([n[ids > 0] for ids, n in found]).astype(np.int32)
+        rows += zip(np.split(np.concatenate([ids[ids > 0] for ids, _ in found]).astype(np.uint16), cuts), np.split(numbers, cuts))
+
+    def shares(i: int) -> tuple[np.ndarray, np.ndarray]:
+        ids, n = rows[i]
+        return ids, n / max(n.sum(), 1)
+
     order = rng.permutation(len(texts))
     test, train = order[: len(order) // 5], order[len(order) // 5 :]
     for epoch in range(passes):
         for i in rng.permutation(train):
-            ids, share = rows[i]
+            ids, share = shares(i)
             hidden = share @ inside[ids]
             z = hidden @ outside + bias
             wrong = np.exp(z - z.max())
@@ -125,7 +131,7 @@ def fit(texts: list[str], langs: list[str], width: int = 12, passes: int = 6, ra
     model = LanguageModel(np.ascontiguousarray((inside @ outside).T, dtype=np.float32), bias, names)
     model.table[:, 0] = 0
     if len(test):
-        z = np.array([rows[i][1] @ model.table[:, rows[i][0]].T for i in test]) + bias
+        z = np.array([share @ model.table[:, ids].T for ids, share in map(shares, test)]) + bias
         best = np.inf
         for sharpness in 2.0 ** np.arange(-3, 4, 0.25):
             s = z * sharpness
@@ -134,13 +140,14 @@ def fit(texts: list[str], langs: list[str], width: int = 12, passes: int = 6, ra
                 best, model.sharpness = loss, float(sharpness)
         usual = np.zeros((len(names), 1 << BITS))
         for i in train:
-            usual[target[i], rows[i][0]] += rows[i][1]
+            ids, share = shares(i)
+            usual[target[i], ids] += share
         # In use: more than a millionth of a class' n-grams, so that stray foreign words do not count.
         model.used = usual > 1e-6 * np.bincount(target[train], minlength=len(names))[:, None]
         s = np.exp((z - z.max(1, keepdims=True)) * model.sharpness)
         some = [k for k, i in enumerate(test) if len(rows[i][0])]
         if some:
-            fits = [rows[test[k]][1] @ model.used[z[k].argmax(), rows[test[k]][0]] for k in some]
+            fits = [share @ model.used[z[k].argmax(), ids] for k in some for ids, share in [shares(test[k])]]
             model.least_score, model.least_fit = min(0.5, _limit(1 / s.sum(1)[some])), _limit(np.array(fits))
     return model
 
@@ -156,7 +163,10 @@ def train_language(docs: DataFrame, most: int = 4_000) -> LanguageModel:
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id", 4, 2))
     sample = bounded_sample(known.select("doc_id").dropna().distinct(), "doc_id", most)
     found = known.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id").select("text", "lang").toPandas()
-    return fit(found["text"].tolist(), found["lang"].tolist())
+    model = fit(found["text"].tolist(), found["lang"].tolist())
+    del found
+    return_memory()
+    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, least: float = 0.0, least_fit: float = 0.0) -> DataFrame:

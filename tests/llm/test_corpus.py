@@ -91,6 +91,15 @@ def test_words_with_accents_need_no_whole_tokenizer(monkeypatch):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == load_tokenizer(spec).encode(text, add_special_tokens=False).ids
 
 
+def test_fitting_quality_needs_less_memory_than_its_examples():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(64, 1 << quality.BITS, 5000)).astype(np.int32) for _ in range(1000)]
+    tracemalloc.start()
+    quality.fit(sets, np.arange(1000) % 2, passes=1)
+    assert tracemalloc.get_traced_memory()[1] < sum(s.nbytes for s in sets)
+    tracemalloc.stop()
+
+
 def test_packing_places_every_id_once(docs, texts):
     spec = tokenizer_spec("word_bpe_49k.json")
     plain = load_tokenizer(spec)
