@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.llm.training import bounded_sample, held_out, return_memory
+from neurolap.llm.training import bounded_sample, held_out
 from neurolap.llm.words import by_size, lay_out
+from neurolap.llm.workers import return_memory
 from neurolap.sources.tables import read_table
 
 BITS = 16

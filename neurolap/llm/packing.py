@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neurolap.llm.workers import Memo, byte_signs, kept, load_tokenizer, tokenizer_spec, word_parts
+from neurolap.llm.workers import Memo, byte_signs, kept, load_tokenizer, return_memory, tokenizer_spec, word_parts
 from neurolap.sources.tables import read_table
 
 PIECES = (
@@ -143,6 +143,7 @@ def pack_documents(
     """
 
     def run(batches):
+        return_memory()  # of earlier jobs and tasks, before the cache grows
         encoder = kept("word_encoder_%d_%d" % (cache_bytes, hash(spec)), lambda: WordEncoder(spec, cache_bytes))
         end = np.array([end_id], "<u4").tobytes()
         base = TaskContext.get().partitionId() << 33

@@ -364,6 +364,18 @@ def test_array_work_drops_caches_of_earlier_jobs():
     list(by_size([], 0))
 
 
+def test_dropped_caches_leave_the_process():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    kept("large_cache_of_a_test", lambda: [bytes([k % 251]) * 2000 for k in range(50_000)])
+    behind = [bytes([k % 251]) * 2000 for k in range(100)]  # still in use, so the C library cannot shrink its heap by itself
+    before = held()
+    list(by_size([], 0))
+    assert before - held() > 50_000_000 and len(behind) == 100
+
+
 def test_distinct_events_need_little_memory_besides_the_tokens():
     rng = np.random.default_rng(5)
     line, learned = rng.integers(1, 3000, 1_000_001).astype(np.uint64), rng.random(1_000_000) < 0.8
