@@ -7,11 +7,14 @@ and one unknown word, so an unknown word gets the share of a single word. Tables
 sweeps: all customers of a dish leave and are seated anew one after the other, given the tables
 elsewhere. The predictive probabilities are averaged over the sweeps.
 
-Each stretch of documents is stored as numbers of its distinct events (word and word before it), and
+Each stretch of documents is kept as numbers of its distinct events (word and word before it), and
 asks the shards for their counts and probabilities; a shard gets each event once per stretch, however
 frequent it is. Shards are dealt by word, and the events of very frequent words over all shards. The
 customers and dishes of a restaurant are summed in buckets dealt by restaurant, which tell each shard
-those it asks for.
+those it asks for. One more bucket sums what all shards share.
+
+All of this is one query whose steps read the same shuffle of events and texts, so these are written to
+disk once.
 """
 
 from __future__ import annotations
@@ -148,10 +151,31 @@ def distinct_events(line: np.ndarray, learned: np.ndarray, split: np.ndarray, sh
     return *(np.concatenate(x) for x in zip(*found)), event
 
 
+def _smaller(parts) -> list[bytes]:
+    """Byte strings compressed, each behind its length."""
+    return [len(x).to_bytes(8, "little") + pa.compress(x, "zstd", asbytes=True) for x in parts]
+
+
+def _whole(rows: pd.DataFrame, *columns: str) -> pd.DataFrame:
+    """The rows with what ``_smaller`` made in these columns as it was."""
+    return rows.assign(**{c: [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in rows[c]] for c in columns})
+
+
 def _discount(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
+def _totals(numbers: np.ndarray, places: np.ndarray, split: np.ndarray) -> Totals:
+    """From sums over all shards: of whole words the tokens, the words learned, once and twice; the events
+    learned, once and twice; then the tokens and events of each split word."""
+    tokens, words, once, twice, distinct, single, double = numbers[:7].tolist()
+    spread = numbers[7:]
+    return Totals(
+        tokens + int(spread.sum()), words + int((spread > 0).sum()), distinct, _discount(single, double),
+        _discount(once + int((spread == 1).sum()), twice + int((spread == 2).sum())), split, spread, places[7:],
+    )
+
+
 def _gather(rows: pd.DataFrame, buckets: int):
     """A shard's distinct events, in order of word and restaurant: words, training counts and places of
     their restaurants; for every event asked for, which of them it is; and the restaurants, in order of
@@ -188,36 +212,35 @@ def frequent_words(docs: DataFrame, above: int) -> np.ndarray:
 def language_scores(docs: DataFrame, folder: str, training, strength: float = 1.0, sweeps: int = 4, burn_in: int = 2, stretch_tokens: int = 4_000_000, docs_per_shard: int = 2000, split_above: int = 100_000, seed: int = 1) -> DataFrame:
     """Log10 probability of every text under a model learned from the rows where ``training`` holds.
 
-    ``docs`` has ``doc_id`` (long) and ``text``. Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens
-    seen in training), ``train_tokens``, ``base_score`` (log10 probability under smoothed word counts)
-    and ``score``. A null or empty text is one end token. Repeated rows and null ids are scored as they
-    come; other columns are left out. ``folder`` is a new shared folder for the encoded corpus. The
-    events of words with more than ``split_above`` tokens are dealt over all shards.
+    ``docs`` has ``doc_id`` (long) and ``text``, and reads the same when it is read again, as a stored table
+    does. Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
+    ``base_score`` (log10 probability under smoothed word counts) and ``score``. A null or empty text is one
+    end token. Repeated rows and null ids are scored as they come; other columns are left out. ``folder`` is
+    a new shared folder for the scores. The events of words with more than ``split_above`` tokens are dealt
+    over all shards.
     """
     shards = max(16, docs.count() // docs_per_shard)
     buckets = max(16, shards // 16)
     split = frequent_words(docs, split_above)
-    names = ["shard", "stretch", "doc_id", "n_tokens", *_ASKS, "codes"]
+    names = ["task", "stretch", "doc_id", "n_tokens", *_ASKS, "codes"]
 
     def encode(batches):
         made, waiting, held = 0, [], 0
 
         def flush():
             nonlocal made
-            stretch = TaskContext.get().partitionId() << 24 | made
+            stretch = -1 - (TaskContext.get().partitionId() << 24 | made)  # shards have the numbers from 0
             made += 1
             tokens, numbers, learned, ids = (np.concatenate(x) for x in zip(*waiting))
             waiting.clear()
             # Every text ends with the end token, so the token before is that of the whole stretch.
             shard, words, before, counts, code = distinct_events(np.r_[END, tokens], np.repeat(learned, numbers), split, shards)
             ends = np.cumsum(np.r_[0, numbers])
-            steps = [np.diff(np.sort(code[a:b]), prepend=0).astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])]
-            none = pa.nulls(len(ids), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(ids), pa.int64()), pa.array(np.full(len(ids), stretch)), pa.array(ids, from_pandas=True).cast(pa.int64()), pa.array(numbers), none, none, none, pa.array(steps, pa.binary())], names=names
-            )
+            steps = _smaller(np.diff(np.sort(code[a:b]), prepend=0).astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:]))
+            own, none = pa.array(np.full(len(ids), stretch)), pa.nulls(len(ids), pa.binary())
+            yield pa.RecordBatch.from_arrays([own, own, pa.array(ids, from_pandas=True).cast(pa.int64()), pa.array(numbers), none, none, none, pa.array(steps, pa.binary())], names=names)
             number, *parts = to_buckets(shard, *(x.astype(kind) for x, kind in zip((words, before, counts), _ASKS.values())))
-            none = pa.nulls(len(number), pa.int64())
+            parts, none = [pa.array(_smaller(p.to_pylist()), pa.binary()) for p in parts], pa.nulls(len(number), pa.int64())
             yield pa.RecordBatch.from_arrays([number, pa.array(np.full(len(number), stretch)), none, none, *parts, pa.nulls(len(number), pa.binary())], names=names)
 
         for batch in by_size(batches, 1):
@@ -233,77 +256,77 @@ def language_scores(docs: DataFrame, folder: str, training, strength: float = 1.
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)))
     binary = ", ".join(f"{c} binary" for c in [*_ASKS, "codes"])
-    encoded = rows.mapInArrow(encode, f"shard long, stretch long, doc_id long, n_tokens long, {binary}")
-    encoded.write.option("compression", "zstd").parquet(f"{folder}/encoded")
-    stored = docs.sparkSession.read.parquet(f"{folder}/encoded")
-    asked = stored.where("shard is not null").select("shard", "stretch", *_ASKS)
+    # Every step below takes all rows and columns and leaves out the groups that are not its own: with a filter or
+    # a selection of its own, Spark would encode and shuffle the texts for each step anew.
+    dealt = rows.mapInArrow(encode, f"task long, stretch long, doc_id long, n_tokens long, {binary}").groupBy("task")
 
     def summarise(rows: pd.DataFrame) -> pd.DataFrame:
-        word, count, room, _, keys = _gather(rows, buckets)
+        if rows["task"].iat[0] < 0:
+            return pd.DataFrame({"shard": [], "bucket": [], "contexts": [], "customers": [], "dishes": []})
+        word, count, room, _, keys = _gather(_whole(rows, *_ASKS), buckets)
         learned = count > 0
         sums = [np.bincount(room, x, minlength=len(keys)).astype("<i8") for x in (count, learned)]
-        parts = to_buckets((keys % np.uint64(buckets)).astype(np.int64), *sums, keys)
-        out = pd.DataFrame(dict(zip(("bucket", "customers", "dishes", "contexts"), (p.to_pylist() for p in parts))))
+        number, *parts = to_buckets((keys % np.uint64(buckets)).astype(np.int64), keys, *sums)
         starts = run_starts(word)
-        totals, places = np.add.reduceat(count, starts), np.add.reduceat(learned, starts, dtype=np.int64)
+        tokens, places = np.add.reduceat(count, starts), np.add.reduceat(learned, starts, dtype=np.int64)
         spread, which = _places(word[starts], split)
-        whole = totals[~spread]
-        numbers = [whole.sum(), (whole > 0).sum(), (whole == 1).sum(), (whole == 2).sum(), learned.sum(), (count == 1).sum(), (count == 2).sum()]
-        more = pd.DataFrame({"total": np.r_[np.arange(7), 7 + which], "number": np.r_[numbers, totals[spread]], "places": np.r_[np.zeros(7, np.int64), places[spread]]})
-        out = pd.concat([out.assign(total=None, number=None, places=None), more.assign(bucket=None, customers=None, dishes=None, contexts=None)])
-        return out.assign(shard=rows["shard"].iat[0]).astype({c: "Int64" for c in ("bucket", "total", "number", "places")})
-
-    kinds = "shard long, bucket long, contexts binary, customers binary, dishes binary, total long, number long, places long"
-    summed = asked.groupBy("shard").applyInPandas(lambda rows: summarise(rows)[[k.split()[0] for k in kinds.split(", ")]], kinds)
-    summed.write.option("compression", "zstd").parquet(f"{folder}/restaurants")
-    summed = docs.sparkSession.read.parquet(f"{folder}/restaurants")
-    sums = np.zeros((7 + len(split), 2), np.int64)
-    for row in summed.where("total is not null").groupBy("total").agg(F.sum("number"), F.sum("places")).collect():
-        sums[row[0]] = row[1:]
-    tokens, words, once, twice, distinct, single, double = sums[:7, 0].tolist()
-    spread = sums[7:, 0]
-    totals = Totals(
-        tokens + int(spread.sum()), words + int((spread > 0).sum()), distinct, _discount(single, double),
-        _discount(once + int((spread == 1).sum()), twice + int((spread == 2).sum())), split, spread, sums[7:, 1],
-    )
+        whole, shared = tokens[~spread], np.zeros((2, 7 + len(split)), "<i8")
+        shared[0, :7] = whole.sum(), (whole > 0).sum(), (whole == 1).sum(), (whole == 2).sum(), learned.sum(), (count == 1).sum(), (count == 2).sum()
+        shared[:, 7 + which] = tokens[spread], places[spread]
+        parts = [[*p.to_pylist(), x.tobytes()] for p, x in zip(parts, (keys[:1], *shared))]
+        return pd.DataFrame({"shard": rows["task"].iat[0], "bucket": [*number.to_pylist(), buckets], **dict(zip(("contexts", "customers", "dishes"), map(_smaller, parts)))})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = _whole(rows, "contexts", "customers", "dishes")
         contexts, customers, dishes = gathered(rows, contexts="<u8", customers="<i8", dishes="<i8")
-        _, place = np.unique(contexts, return_inverse=True)
-        cuts = np.cumsum([len(c) // 8 for c in rows["contexts"]])[:-1]
-        whole = [np.split(np.bincount(place, x).astype("<i8")[place], cuts) for x in (customers, dishes)]
-        return pd.DataFrame({"shard": rows["shard"].to_numpy(), "bucket": rows["bucket"].to_numpy(), **{c: [x.tobytes() for x in parts] for c, parts in zip(("customers", "dishes"), whole)}})
-
-    restaurants = summed.where("bucket is not null").select("shard", "bucket", "contexts", "customers", "dishes")
+        if rows["bucket"].iat[0] == buckets:
+            sums = [[x.reshape(len(rows), -1).sum(axis=0)] * len(rows) for x in (customers, dishes)]
+        else:
+            _, place = np.unique(contexts, return_inverse=True)
+            cuts = np.cumsum([len(c) // 8 for c in rows["contexts"]])[:-1]
+            sums = [np.split(np.bincount(place, x).astype("<i8")[place], cuts) for x in (customers, dishes)]
+        return pd.DataFrame({"shard": rows["shard"].to_numpy(), "bucket": rows["bucket"].to_numpy(), **{c: _smaller(x.tobytes() for x in parts) for c, parts in zip(("customers", "dishes"), sums)}})
+
+    restaurants = dealt.applyInPandas(summarise, "shard long, bucket long, contexts binary, customers binary, dishes binary")
     restaurants = restaurants.groupBy("bucket").applyInPandas(add_up, "shard long, bucket long, customers binary, dishes binary")
 
     def answer(rows: pd.DataFrame, restaurants: pd.DataFrame) -> pd.DataFrame:
+        if rows["task"].iat[0] < 0:
+            return pd.DataFrame({"stretch": [], "shard": [], "tokens": [], "distinct": [], "known": [], "logs": []})
+        rows, restaurants = _whole(rows, *_ASKS), _whole(restaurants.sort_values("bucket"), "customers", "dishes")
         word, count, room, event, _ = _gather(rows, buckets)
-        customers, dishes = gathered(restaurants.sort_values("bucket"), customers="<i8", dishes="<i8")
-        known, logs = predict(word, count, room, customers, dishes, totals, strength, sweeps, burn_in, seed + int(rows["shard"].iat[0]))
+        totals = _totals(*gathered(restaurants[-1:], customers="<i8", dishes="<i8"), split)
+        customers, dishes = gathered(restaurants[:-1], customers="<i8", dishes="<i8")
+        known, logs = predict(word, count, room, customers, dishes, totals, strength, sweeps, burn_in, seed + int(rows["task"].iat[0]))
         cuts = np.cumsum([len(c) // 8 for c in rows["words"]])[:-1]
         return pd.DataFrame({
             "stretch": rows["stretch"].to_numpy(),
-            "shard": rows["shard"].to_numpy(),
-            "known": [x.tobytes() for x in np.split(known[event].astype("<i8"), cuts)],
-            "logs": [x.tobytes() for x in np.split(logs[event].astype("<f4"), cuts)],
+            "shard": rows["task"].to_numpy(),
+            "tokens": totals.tokens,
+            "distinct": totals.words,
+            "known": _smaller(x.tobytes() for x in np.split(known[event].astype("<i8"), cuts)),
+            "logs": _smaller(x.tobytes() for x in np.split(logs[event].astype("<f4"), cuts)),
         })
 
-    answers = asked.groupBy("shard").cogroup(restaurants.groupBy("shard")).applyInPandas(answer, "stretch long, shard long, known binary, logs binary")
+    answers = dealt.cogroup(restaurants.groupBy("shard")).applyInPandas(answer, "stretch long, shard long, tokens long, distinct long, known binary, logs binary")
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        known, logs = gathered(answers.sort_values("shard"), known="<i8", logs="<f4")
-        table = np.array([known > 0, np.log10((known + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))), logs])
-        sums = np.array([table[:, np.cumsum(np.frombuffer(c, "<u4"), dtype=np.int64)].sum(axis=1) for c in texts["codes"]]).reshape(-1, 3)
+        if texts["task"].iat[0] >= 0:
+            return pd.DataFrame({"doc_id": [], "n_tokens": [], "n_known": [], "train_tokens": [], "base_score": [], "score": []})
+        known, logs = gathered(_whole(answers.sort_values("shard"), "known", "logs"), known="<i8", logs="<f4")
+        tokens, words = (int(answers[c].iat[0]) for c in ("tokens", "distinct"))
+        table = np.array([known > 0, np.log10((known + 0.5) / (tokens + 0.5 * (words + 1))), logs])
+        sums = np.array([table[:, np.cumsum(np.frombuffer(c, "<u4"), dtype=np.int64)].sum(axis=1) for c in _whole(texts, "codes")["codes"]]).reshape(-1, 3)
         return pd.DataFrame({
             "doc_id": texts["doc_id"].astype("Int64"), "n_tokens": texts["n_tokens"], "n_known": sums[:, 0].astype(np.int64),
-            "train_tokens": totals.tokens, "base_score": sums[:, 1], "score": sums[:, 2],
+            "train_tokens": tokens, "base_score": sums[:, 1], "score": sums[:, 2],
         })
 
-    texts = stored.where("shard is null").select("stretch", "doc_id", "n_tokens", "codes")
-    return texts.groupBy("stretch").cogroup(answers.groupBy("stretch")).applyInPandas(
+    scores = dealt.cogroup(answers.groupBy("stretch")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
+    scores.write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -247,6 +247,22 @@ def test_unknown_words_are_improbable(spark, scratch):
     assert found[1001].n_known == 1 and found[1001].score < found[1000].score - 20
 
 
+def test_language_model_keeps_events_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame([(k, _text(200)) for k in range(300)], "doc_id long, text string")
+    scores = pitman_yor.language_scores(docs.mapInArrow(count, docs.schema), f"{scratch}/once", F.lit(True))
+    assert scores.count() == 300
+    assert read.value == 3 * 300  # to count them, to find frequent words and to encode them
+    stored = sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(f"{scratch}/once") for f in files)
+    assert stored < 100_000  # scores only; the events take five times that
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(k, rng.integers(-9, 9, 6).tolist()) for k in range(300)] + [(300, [0] * 6), (301, None), (302, [1, None, 1, 1, 1, 1])]
