@@ -62,9 +62,14 @@ def races_with_samples(samples: DataFrame) -> DataFrame:
     return samples.select("session_id").distinct()
 
 
-def trusted_timeline(samples: DataFrame, events: DataFrame) -> DataFrame:
-    """Union of samples and the events of races that have samples, with the validity flag."""
-    kept_events = events.join(races_with_samples(samples), "session_id", "left_semi")
+def trusted_timeline(samples: DataFrame, events: DataFrame, sampled: DataFrame | None = None) -> DataFrame:
+    """Union of samples and the events of races that have samples, with the validity flag.
+
+    ``sampled``: a small table that names every race with samples and no other, where there is one; without
+    it, the samples are read a second time to find these races.
+    """
+    races = races_with_samples(samples if sampled is None else sampled)
+    kept_events = events.join(races, "session_id", "left_semi")
     merged = _sample_rows(samples).unionByName(_event_rows(kept_events))
     return merged.withColumn("is_signal_valid", is_signal_valid(F.col("poorSignalLevel"))).select(*TIMELINE_COLUMNS)
 

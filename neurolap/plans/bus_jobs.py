@@ -121,11 +121,18 @@ def restate_late_races(spark: SparkSession, folder: str, store: str | None = Non
     """
     bus, control = _gate_inputs(spark, folder)
     root = run_dir(spark, "restated")
-    restate.race_messages(gate.gate_states(bus, control=control)).write.parquet(f"{root}/messages")
-    messages = spark.read.parquet(f"{root}/messages")
-    published = restate.published_kpis(messages).checkpoint()
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    messages = stored(restate.race_messages(gate.gate_states(bus, control=control), control), "messages")
+    # Spark knows the size of a stored table: joins send these small ones to the messages and leave those in place.
+    counts = stored(restate.sample_counts(messages), "sample_counts")
+    late = stored(counts.where("late_samples > 0"), "late")
+    published = restate.published_kpis(messages, counts).checkpoint()
     table = KeyedTable(spark, store or f"{root}/kpis", published.schema, ["session_id"])
     table.add_missing(published)
-    restated = restate.restated_kpis(messages, published).checkpoint()
-    table.replace(restated.select(published.columns), of=messages.where("is_late").select("session_id"))
+    restated = restate.restated_kpis(messages, late, published).checkpoint()
+    table.replace(restated.select(published.columns), of=late.select("session_id"))
     return restated
