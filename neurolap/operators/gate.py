stream_global_stats: the gate reads a batch of bus messages three times

Symptom: every batch was read five times, and the first one was also shuffled by rig before its messages were parsed.
Evidence: on 0.04 GB the query read 9,860,658 rows with 372 MB of shuffle. The blocks of each rig were found anew for every step, and Spark took the still empty table of rigs for a large one; a busy rig's messages all met in one task of that join.
Fix: the blocks are found once, with the last message of each, and kept in a small table for all steps. The empty table is now known to be empty, so the joins with it go.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 967 -> 962 s, shuffle 3.68 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.90 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4030 -> 3589 s, shuffle 21.92 -> 15.54 GB, spill 0.61 -> 0.54 GB, read 26.54 -> 17.34 GB, longest task 70 -> 37 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1005 -> 915 s, shuffle 3.68 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.90 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -71,19 +71,20 @@ def control_messages(bus: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame
     return control.filter(F.col("is_start") | F.col("is_end")).dropDuplicates(["rig_id", "seq"])
 
 
-def _carried_starts(bus: DataFrame, control: DataFrame, block: int) -> DataFrame:
-    """(rig_id, block, carry): the latest start before each block of the rig's log.
+def carried_starts(bus: DataFrame, control: DataFrame, block: int = params.SEQ_BLOCK) -> DataFrame:
+    """(rig_id, block, carry, last_seq): the latest start before each block of the rig's log, and the block's last message.
 
     The blocks come from (rig_id, seq) alone, so no payload is read for them; the starts come
-    from the small control table.
+    from the small control table. Jobs that use the gate several times can checkpoint this table
+    too, one row per block, and pass it to the functions below.
     """
-    blocks = bus.select("rig_id", F.floor(F.col("seq") / F.lit(block)).alias("block")).distinct()
+    blocks = bus.groupBy("rig_id", F.floor(F.col("seq") / F.lit(block)).alias("block")).agg(F.max("seq").alias("last_seq"))
     starts = control.filter("is_start").groupBy("rig_id", "block").agg(F.max("start_key").alias("last_start"))
     earlier = Window.partitionBy("rig_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return (
         blocks.join(starts, ["rig_id", "block"], "left")
         .withColumn("carry", F.max("last_start").over(earlier))
-        .select("rig_id", "block", "carry")
+        .select("rig_id", "block", "carry", "last_seq")
     )
 
 
@@ -118,14 +119,16 @@ def _openings(control: DataFrame, carried: DataFrame) -> DataFrame:
     )
 
 
-def race_openings(bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None) -> DataFrame:
+def race_openings(
+    bus: DataFrame, block: int = params.SEQ_BLOCK, control: DataFrame | None = None, carried: DataFrame | None = None
+) -> DataFrame:
     """One row per accepted start: (rig_id, opened_seq, session_id, close_seq, close_recv_ms,
     opened_recv_ms).
 
     ``close_seq`` is the first end signal naming the race before the next start, or NULL.
     """
     control = control_messages(bus, block) if control is None else control
-    return _openings(control, _carried_starts(bus, control, block))
+    return _openings(control, carried_starts(bus, control, block) if carried is None else carried)
 
 
 def gate_states(
@@ -133,6 +136,7 @@ def gate_states(
     block: int = params.SEQ_BLOCK,
     control: DataFrame | None = None,
     channels: Sequence[str] = GATED_CHANNELS,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Every distinct parsable gameEvent, eSense and hasFinished message with the gate's view; with more
     ``channels``, also their messages, which never change the gate's state and are never kept.
@@ -145,7 +149,7 @@ def gate_states(
     """
     control = control_messages(bus, block) if control is None else control
     messages = gate_messages(bus, block, channels)
-    carried = _carried_starts(bus, control, block)
+    carried = carried_starts(bus, control, block) if carried is None else carried
     openings = _openings(control, carried)
     # Every opening travels as one row in front of its start, and the race carried into a block as one row
     # in front of the block: a message never holds more than its own race, however many a block has.

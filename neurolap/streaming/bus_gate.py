@@ -30,7 +30,8 @@ class GatedBus:
         self.root = root.rstrip("/")
         self.rows = BatchTable(spark, f"{self.root}/gated")
         self.rigs = SnapshotTable(spark, f"{self.root}/rigs")
-        self.no_rigs = spark.createDataFrame([], "rig_id long, last_seq long, open_race string")
+        # With the limit, Spark knows that it is empty and drops the joins with it, which would shuffle the first batch.
+        self.no_rigs = spark.createDataFrame([], "rig_id long, last_seq long, open_race string").limit(0)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rigs = self.rigs.read(before=batch_id)
@@ -50,14 +51,15 @@ class GatedBus:
         )
         messages = fresh.select(*carried.columns).unionByName(carried)
         control = gate.control_messages(messages).checkpoint()
-        self.rows.write(self._kept(messages, control), batch_id)
+        carried = gate.carried_starts(messages, control).checkpoint()
+        self.rows.write(self._kept(messages, control, carried), batch_id)
         kept = self.rows.of_batch(batch_id)
         write_raw_layer(kept.filter(F.col("kind") != "trigger"), f"{self.root}/raw", batch_id)
-        self.rigs.write(self._next_rigs(rigs, messages, control), batch_id)
+        self.rigs.write(self._next_rigs(rigs, messages, control, carried), batch_id)
 
-    def _kept(self, messages: DataFrame, control: DataFrame) -> DataFrame:
+    def _kept(self, messages: DataFrame, control: DataFrame, carried: DataFrame) -> DataFrame:
         is_trigger = (F.col("channel") == "hasFinished") & (F.col("msg_session") != "")
-        states = gate.gate_states(messages, control=control).filter(F.col("recv_ms").isNotNull())
+        states = gate.gate_states(messages, control=control, carried=carried).filter(F.col("recv_ms").isNotNull())
         rows = states.withColumn("kind", F.when(is_trigger, F.lit("trigger")).otherwise(F.col("kind"))).withColumn(
             "session_id", F.when(is_trigger, F.col("msg_session")).otherwise(F.col("open_session"))
         )
@@ -65,10 +67,10 @@ class GatedBus:
         return rows.filter(F.col("kind").isNotNull()).select(*GATED).sortWithinPartitions("session_id", "seq")
 
     @staticmethod
-    def _next_rigs(rigs: DataFrame, messages: DataFrame, control: DataFrame) -> DataFrame:
-        seen = messages.groupBy("rig_id").agg(F.max("seq").alias("last_seq"))
+    def _next_rigs(rigs: DataFrame, messages: DataFrame, control: DataFrame, carried: DataFrame) -> DataFrame:
+        seen = carried.groupBy("rig_id").agg(F.max("last_seq").alias("last_seq"))
         still_open = F.when(F.col("close_seq").isNull(), F.col("session_id"))
-        last = gate.race_openings(messages, control=control).groupBy("rig_id").agg(
+        last = gate.race_openings(messages, control=control, carried=carried).groupBy("rig_id").agg(
             F.max_by(still_open, "opened_seq").alias("open_race")
         )
         return seen.join(last, "rig_id", "left").unionByName(rigs.join(seen, "rig_id", "left_anti"))

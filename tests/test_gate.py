@@ -6,6 +6,7 @@ import pytest
 
 from neurolap import schemas
 from neurolap.operators.gate import collect_race_raw, gate_states, race_openings, unclosed_races
+from neurolap.streaming.bus_gate import GatedBus
 from tests import brute
 
 
@@ -93,3 +94,23 @@ def test_gate_matches_sequential_scan(spark, data_dir, table):
         assert sorted((o.rig_id, o.opened_seq, o.session_id, o.close_seq) for o in openings) == sorted(
             (o["rig_id"], o["opened_seq"], o["session_id"], o["close_seq"]) for o in want_open
         )
+
+
+def test_a_batch_is_read_three_times(spark, scratch):
+    """Once each for the control messages, the blocks of each rig, and the messages themselves."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    messages = [("gameEvent", _start("A")), ("eSense", _sample()), ("hasFinished", _end("A")), ("gameEvent", _start("B"))]
+    gated = GatedBus(spark, scratch)
+    for batch in range(2):  # the second one starts from the rigs' state after the first
+        rows = [(rig, 4 * batch + k, k, *message) for rig in (1, 2) for k, message in enumerate(messages)]
+        read.value = 0
+        gated(_bus(spark, rows).mapInArrow(counted, schemas.BUS_LOG), batch)
+        assert read.value == 3 * len(rows)
+    rigs = gated.rigs.read().collect()
+    assert sorted((r.rig_id, r.last_seq, r.open_race) for r in rigs) == [(1, 7, "B"), (2, 7, "B")]
