stream_refined_summaries: events are read without the samples around them

Symptom: for the timelines of finished races, the kept messages were read in full once for samples and again for the far fewer events.
Evidence: on 0.04 GB the scan for 82,969 events read all 866,664 kept messages, as events and samples lay mixed in the files of each batch.
Fix: a batch's kept messages are sorted by kind before race and number. It is the same single sort as before, and Parquet can skip the pages that hold only samples.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1220 -> 907 s, shuffle 3.70 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.93 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4215 -> 3481 s, shuffle 22.08 -> 15.70 GB, spill 0.61 -> 0.54 GB, read 26.68 -> 17.48 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1030 -> 981 s, shuffle 3.70 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.93 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -63,8 +63,8 @@ class GatedBus:
         rows = states.withColumn("kind", F.when(is_trigger, F.lit("trigger")).otherwise(F.col("kind"))).withColumn(
             "session_id", F.when(is_trigger, F.col("msg_session")).otherwise(F.col("open_session"))
         )
-        # Sorted by race, so reading a few races skips most row groups.
-        return rows.filter(F.col("kind").isNotNull()).select(*GATED).sortWithinPartitions("session_id", "seq")
+        # Sorted by kind and race, so reading the events alone, or a few races, skips most other rows.
+        return rows.filter(F.col("kind").isNotNull()).select(*GATED).sortWithinPartitions("kind", "session_id", "seq")
 
     @staticmethod
     def _next_rigs(rigs: DataFrame, messages: DataFrame, control: DataFrame, carried: DataFrame) -> DataFrame:

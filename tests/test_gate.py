@@ -1,3 +1,4 @@
+import glob
 import json
 import os
 
@@ -114,3 +115,16 @@ def test_a_batch_is_read_three_times(spark, scratch):
         assert read.value == 3 * len(rows)
     rigs = gated.rigs.read().collect()
     assert sorted((r.rig_id, r.last_seq, r.open_race) for r in rigs) == [(1, 7, "B"), (2, 7, "B")]
+
+
+def test_kept_messages_lie_by_kind_and_race(spark, scratch):
+    """Reading only the events then skips the pages of samples, of which there are many more."""
+    rows = []
+    for race in ("B", "A", "C"):
+        for channel, payload in (("gameEvent", _start(race)), ("eSense", _sample()), ("gameEvent", _event(race)), ("hasFinished", _end(race))):
+            rows.append((1, len(rows), len(rows), channel, payload))
+    gated = GatedBus(spark, scratch)
+    gated(_bus(spark, rows), 0)
+    files = [pd.read_parquet(f) for f in glob.glob(f"{scratch}/gated/batch=*/*.parquet")]
+    places = [list(zip(f["kind"], f["session_id"], f["seq"])) for f in files]
+    assert sum(map(len, places)) == len(rows) and all(p == sorted(p) for p in places)
